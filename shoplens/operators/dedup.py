@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import is_blank
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.operators.claims import greedy_claims
 
 
 def order_key(columns: Sequence[str | tuple[str, str]]) -> list[Column]:
@@ -49,69 +49,24 @@ def count_distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).distinct().agg(F.count(F.lit(1)).alias("keys"))
 
 
-class GreedyDualKey:
-    """Sequential dual-key deduplication computed as a distributed fix-point."""
-
-    def __init__(self, id_col: str, natural: Sequence[str], order: Sequence[str | tuple[str, str]],
-                 max_rounds: int = 10_000):
-        self.id_col = id_col
-        self.natural = list(natural)
-        self.order = list(order)
-        self.max_rounds = max_rounds
-        self.rounds = 0
-
-    def _prepare(self, df: DataFrame) -> DataFrame:
-        rest = [c for c in df.columns if c not in {c if isinstance(c, str) else c[0] for c in self.order}]
-        seq = F.struct(*order_key(self.order), *[F.col(c).alias(f"_r_{c}") for c in rest])
-        ident = F.when(~is_blank(self.id_col), F.col(self.id_col))
-        # The natural key as text so that a null part still compares equal in joins.
-        nat = F.to_json(F.struct(*[F.col(c) for c in self.natural]))
-        return df.dropDuplicates().select("*", seq.alias("_seq"), ident.alias("_id"), nat.alias("_nat"))
-
-    @staticmethod
-    def _earliest(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_seq").alias(name))
-
-    def run(self, df: DataFrame) -> DataFrame:
-        spark = df.sparkSession
-        ensure_checkpoint_dir(spark)
-        rows = self._prepare(df)
-        # Rows whose natural key and id are unique among all rows are kept outright.
-        nat_n = rows.groupBy("_nat").agg(F.count(F.lit(1)).alias("_nn"))
-        id_n = rows.where(F.col("_id").isNotNull()).groupBy("_id").agg(F.count(F.lit(1)).alias("_in"))
-        sized = rows.join(nat_n, "_nat").join(id_n, "_id", "left")
-        alone = (F.col("_nn") == 1) & F.coalesce(F.col("_in") == 1, F.lit(True))
-        kept = sized.where(alone).drop("_nn", "_in")
-        undecided = sized.where(~alone).drop("_nn", "_in").checkpoint()
-        kept_parts = [kept]
-        while not undecided.isEmpty():
-            if self.rounds >= self.max_rounds:
-                raise RuntimeError("dual-key deduplication did not converge")
-            self.rounds += 1
-            nat_min = self._earliest(undecided, "_nat", "_nat_min")
-            id_min = self._earliest(undecided, "_id", "_id_min")
-            marked = undecided.join(nat_min, "_nat").join(id_min, "_id", "left")
-            winner = (F.col("_seq") == F.col("_nat_min")) & (
-                F.col("_id").isNull() | (F.col("_seq") == F.col("_id_min"))
-            )
-            marked = marked.withColumn("_win", winner).drop("_nat_min", "_id_min").checkpoint()
-            won = marked.where("_win").drop("_win")
-            kept_parts.append(won)
-            lost = marked.where(~F.col("_win")).drop("_win")
-            blocked_nat = won.select("_nat").distinct()
-            blocked_id = won.where(F.col("_id").isNotNull()).select("_id").distinct()
-            undecided = (
-                lost.join(blocked_nat, "_nat", "left_anti")
-                .join(blocked_id, "_id", "left_anti")
-                .checkpoint()
-            )
-        result = kept_parts[0]
-        for part in kept_parts[1:]:
-            result = result.unionByName(part)
-        return result.select(*df.columns)
-
-
 def greedy_dual_key(df: DataFrame, id_col: str, natural: Sequence[str],
                     order: Sequence[str | tuple[str, str]]) -> DataFrame:
-    """Rows kept by the sequential dual-key rule, in the delivery order given by ``order``."""
-    return GreedyDualKey(id_col, natural, order).run(df)
+    """Rows kept by the sequential dual-key rule, in the delivery order given by ``order``.
+
+    Fully equal rows count once.  A row is dropped when its natural key or its non-blank
+    id equals that of an earlier kept row; dropped rows block nothing.
+    """
+    ordered = {c if isinstance(c, str) else c[0] for c in order}
+    rest = [c for c in df.columns if c not in ordered]
+    rows = df.dropDuplicates()
+    seq = F.struct(*order_key(order), *[F.col(c).alias(f"_r_{c}") for c in rest])
+    # Text forms of the row and of its keys, so that null parts still compare equal.
+    natural_token = F.concat(F.lit("n:"), F.to_json(F.struct(*[F.col(c) for c in natural])))
+    id_token = F.when(~is_blank(id_col), F.concat(F.lit("i:"), F.col(id_col)))
+    keyed = rows.select("*", seq.alias("_seq"), F.to_json(seq).alias("_row"))
+    claims = keyed.select(
+        F.col("_row").alias("item"), F.col("_seq").alias("seq"),
+        F.explode(F.array(natural_token, id_token)).alias("token"),
+    )
+    kept = greedy_claims(claims)
+    return keyed.join(kept.select(F.col("item").alias("_row")), "_row", "left_semi").select(*df.columns)
