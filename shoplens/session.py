@@ -68,4 +68,21 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     folder = ensure_checkpoint_dir(spark)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return os.path.join(folder, *parts)
+    return "/".join([folder.rstrip("/"), *parts])
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on whatever file system it names (local, HDFS, object store)."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

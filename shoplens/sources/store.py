@@ -8,13 +8,13 @@ smallest batch is kept).
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.contracts import STORED_TABLES
+from shoplens.session import path_exists
 
 MANIFEST = "import_batch"
 BATCH_COLUMN = "import_batch_id"
@@ -29,12 +29,15 @@ class Store:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        self._present: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, f"{name}.parquet")
+        return "/".join([self.root.rstrip("/"), f"{name}.parquet"])
 
     def has(self, name: str) -> bool:
-        return os.path.exists(self.path(name))
+        if name not in self._present:
+            self._present[name] = path_exists(self.spark, self.path(name))
+        return self._present[name]
 
     def raw(self, name: str) -> DataFrame:
         """Every stored row of a table, whatever its batch."""
