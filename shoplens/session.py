@@ -31,6 +31,7 @@ def build_session(
     ``checkpoint_dir`` is only used when the cluster has not named one in
     ``spark.checkpoint.dir``.
     """
+    _expose_package_to_workers()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -47,6 +48,18 @@ def build_session(
     return spark
 
 
+def _expose_package_to_workers() -> None:
+    """Let Python workers started by this process import the package (pandas UDFs).
+
+    On a cluster the package is shipped with ``--py-files``; for sessions started from a
+    source checkout, the checkout is added to the ``PYTHONPATH`` the workers inherit.
+    """
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = os.environ.get("PYTHONPATH", "")
+    if package_root not in current.split(os.pathsep):
+        os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (package_root, current) if p)
+
+
 def configured_checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the cluster, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
