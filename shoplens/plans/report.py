@@ -89,9 +89,9 @@ def _ranking_available(tables: Tables) -> bool:
     return all(t in tables for t in ("payment_info", "order_item"))
 
 
-def availability(spark: SparkSession, tables: Tables, start, end) -> DataFrame:
+def availability(spark: SparkSession, tables: Tables, start, end, metrics: DataFrame | None = None) -> DataFrame:
     """Which report sections can be drawn: sales, traffic, ads, product ranking."""
-    metrics = all_metric_rows(spark, tables, start, end)
+    metrics = metrics if metrics is not None else all_metric_rows(spark, tables, start, end)
     flags = metrics.agg(
         F.max(F.when(F.col("domain") == "sales", F.col("available"))).alias("sales_overview"),
         F.max(F.when(F.col("metric") == "uv", F.col("available"))).alias("traffic_overview"),
@@ -115,9 +115,10 @@ def availability(spark: SparkSession, tables: Tables, start, end) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, tables: Tables, start, end,
-                    config: MetricConfig = MetricConfig()) -> DataFrame:
+                    config: MetricConfig = MetricConfig(), metrics: DataFrame | None = None) -> DataFrame:
     """The four recommendation rules and whether each fires."""
-    metrics = all_metric_rows(spark, tables, start, end).where(F.col("available"))
+    metrics = metrics if metrics is not None else all_metric_rows(spark, tables, start, end)
+    metrics = metrics.where(F.col("available"))
     values = metrics.agg(
         F.max(F.when(F.col("metric") == "net_sales", F.col("value"))).alias("net_sales"),
         F.max(F.when(F.col("metric") == "cart_rate", F.col("value"))).alias("cart_rate"),
@@ -143,11 +144,15 @@ def recommendations(spark: SparkSession, tables: Tables, start, end,
     ])))
 
 
-def findings(spark: SparkSession, tables: Tables, start, end) -> DataFrame:
+def findings(spark: SparkSession, tables: Tables, start, end, metrics: DataFrame | None = None) -> DataFrame:
     """Key findings as rows: gmv, net_sales, day_change, top_uv_channel, top_revenue_product."""
     schema = "finding string, subject string, value decimal(38,4)"
     parts = []
-    money = sales.compute_sales_metrics(spark, tables, start, end).where(
+    sales_rows = (
+        metrics.where(F.col("domain") == "sales") if metrics is not None
+        else sales.compute_sales_metrics(spark, tables, start, end)
+    )
+    money = sales_rows.where(
         F.col("metric").isin("gmv", "net_sales") & F.col("available")
     ).select(F.col("metric").alias("finding"), F.lit(None).cast("string").alias("subject"), "value")
     parts.append(money)
@@ -209,7 +214,7 @@ def analysis_report_rows(spark: SparkSession, tables: Tables, start, end,
     """The whole report as one long table: section, item, subject, value, flag, note."""
     schema = "section string, item string, subject string, value decimal(38,4), flag boolean, note string"
     parts = [spark.createDataFrame([], schema)]
-    metrics = all_metric_rows(spark, tables, start, end)
+    metrics = all_metric_rows(spark, tables, start, end).cache()
     parts.append(metrics.select(F.concat(F.lit("metric:"), F.col("domain")).alias("section"),
                                 F.col("metric").alias("item"), F.lit(None).cast("string").alias("subject"),
                                 "value", F.col("available").alias("flag"), F.col("reason").alias("note")))
@@ -232,18 +237,18 @@ def analysis_report_rows(spark: SparkSession, tables: Tables, start, end,
             F.coalesce(F.col("day").cast("string"), F.col("baseline")).alias("subject"),
             F.coalesce(F.col("gmv").cast(METRIC_VALUE), F.col("change")).alias("value"),
             F.lit(True).alias("flag"), F.col("evidences").alias("note")))
-    parts.append(availability(spark, tables, start, end).select(
+    parts.append(availability(spark, tables, start, end, metrics).select(
         F.lit("chart").alias("section"), F.col("chart").alias("item"), F.lit(None).cast("string").alias("subject"),
         F.lit(None).cast(METRIC_VALUE).alias("value"), F.col("available").alias("flag"),
         F.lit(None).cast("string").alias("note")))
     parts.append(quality_warnings(spark, tables, start, end).select(
         F.lit("warning").alias("section"), F.col("warning").alias("item"), F.col("domain").alias("subject"),
         F.lit(None).cast(METRIC_VALUE).alias("value"), F.lit(True).alias("flag"), F.col("value").alias("note")))
-    parts.append(recommendations(spark, tables, start, end, config).select(
+    parts.append(recommendations(spark, tables, start, end, config, metrics).select(
         F.lit("recommendation").alias("section"), F.col("rule").alias("item"),
         F.lit(None).cast("string").alias("subject"), F.lit(None).cast(METRIC_VALUE).alias("value"),
         F.col("fired").alias("flag"), F.lit(None).cast("string").alias("note")))
-    parts.append(findings(spark, tables, start, end).select(
+    parts.append(findings(spark, tables, start, end, metrics).select(
         F.lit("finding").alias("section"), F.col("finding").alias("item"), "subject", "value",
         F.lit(True).alias("flag"), F.lit(None).cast("string").alias("note")))
     result = parts[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +24,15 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
 
 
-def job_folder(spark: SparkSession, job: str, root: str) -> str:
-    """State folder of one streaming job over one store, under the shared checkpoint folder.
+def job_folder(spark: SparkSession, job: str, root: str, run_id: str | None = None) -> str:
+    """State folder of one streaming run over one store, under the shared checkpoint folder.
 
-    Re-running the job on the same store resumes from its checkpoint, so a stopped run
-    continues where it stopped and a finished one adds nothing twice.
+    Starting again with the same ``run_id`` resumes from that run's checkpoint, so a
+    stopped run continues where it stopped and a finished one adds nothing twice; without
+    a ``run_id`` every call is a new run that reads the input from the beginning.
     """
     digest = hashlib.sha256(str(root).rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return work_path(spark, "streams", job, digest)
+    return work_path(spark, "streams", job, digest, run_id or uuid.uuid4().hex)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

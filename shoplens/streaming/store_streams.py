@@ -58,9 +58,9 @@ def daily_gmv_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, f"{folder}/daily_gmv", "gmv decimal(38,2), day date").select("day", "gmv")
 
 
-def stream_daily_gmv(spark: SparkSession, root: str) -> DataFrame:
-    """Run (or resume) the daily GMV stream to the end of the input and return the totals."""
-    folder = job_folder(spark, "daily_gmv", root)
+def stream_daily_gmv(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Run (or, with the same ``run_id``, resume) the daily GMV stream to the end of the input."""
+    folder = job_folder(spark, "daily_gmv", root, run_id)
     start_daily_gmv(spark, root, folder).awaitTermination()
     return daily_gmv_table(spark, folder)
 
@@ -87,9 +87,9 @@ def start_event_dedup(spark: SparkSession, root: str, folder: str, available_now
     return writer.start()
 
 
-def stream_event_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Run (or resume) the event dedup stream and return the deduplicated events."""
-    folder = job_folder(spark, "event_dedup", root)
+def stream_event_dedup(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Run (or, with the same ``run_id``, resume) the event dedup stream; return the events."""
+    folder = job_folder(spark, "event_dedup", root, run_id)
     start_event_dedup(spark, root, folder).awaitTermination()
     schema = ("event_id string, event_type string, occurred_at timestamp_ntz, user_id string, "
               "product_id string, visit_id string, import_batch_id bigint, epoch bigint")

@@ -78,6 +78,8 @@ def test_stream_jobs_equal_batch_jobs(spark, small_store):
 
 
 def test_stream_rerun_adds_nothing(spark, small_store):
-    first = sorted(tuple(r) for r in store_streams.stream_daily_gmv(spark, small_store).collect())
-    again = sorted(tuple(r) for r in store_streams.stream_daily_gmv(spark, small_store).collect())
+    first = sorted(tuple(r) for r in store_streams.stream_daily_gmv(spark, small_store, "rerun").collect())
+    again = sorted(tuple(r) for r in store_streams.stream_daily_gmv(spark, small_store, "rerun").collect())
     assert first == again
+    events = store_streams.stream_event_dedup(spark, small_store, "rerun").count()
+    assert store_streams.stream_event_dedup(spark, small_store, "rerun").count() == events
