@@ -15,7 +15,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.contracts import MetricConfig, PERIOD_END, PERIOD_START, REPORT_CHANNELS, STORED_TABLES
+from shoplens.contracts import (
+    PERIOD_END,
+    PERIOD_START,
+    REPORT_CHANNELS,
+    STORED_TABLES,
+    TIME_COLUMNS,
+    MetricConfig,
+)
 from shoplens.functions.columns import METRIC_VALUE
 from shoplens.functions.metrics import METRIC_SCHEMA
 from shoplens.operators.windows import check_period, fmt
@@ -260,37 +267,65 @@ def analysis_report_rows(spark: SparkSession, tables: Tables, start, end,
 # -- jobs over a store folder ------------------------------------------------------------
 
 
-def _tables(spark: SparkSession, root: str, exclude=()) -> dict[str, DataFrame]:
-    return {k: v for k, v in Store(spark, root).tables(STORED_TABLES).items() if k not in set(exclude)}
+HISTORY_DAYS = 365
+LOOKAHEAD_DAYS = 8
+
+
+def report_tables(spark: SparkSession, root: str, start, end, exclude=()) -> dict[str, DataFrame]:
+    """The report's working set, read and deduplicated once.
+
+    Every part of the report reads only the period, its 365-day history and the seven-day
+    attribution lookahead (refunds: everything before the period end, since full refunds
+    count whenever they happened).  Those rows of each copy-free committed table are
+    materialised once with ``checkpoint``, so the dozen report parts read them instead of
+    re-running the scan and the copy-collapsing aggregate each time.
+    """
+    s, e = check_period(start, end)
+    lower = fmt(s - timedelta(days=HISTORY_DAYS))
+    upper = fmt(e + timedelta(days=LOOKAHEAD_DAYS))
+    store = Store(spark, root)
+    out = {}
+    for name, df in store.tables(STORED_TABLES).items():
+        if name in set(exclude):
+            continue
+        column = TIME_COLUMNS.get(name)
+        if name == "refund_info":
+            df = df.where(F.col(column) < F.lit(fmt(e)).cast("timestamp_ntz"))
+        elif column is not None:
+            df = df.where(
+                (F.col(column) >= F.lit(lower).cast("timestamp_ntz")) & (F.col(column) < F.lit(upper).cast("timestamp_ntz"))
+            )
+        out[name] = df.checkpoint()
+    return out
 
 
 def analysis_report(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """The period analysis report over the committed store, as one long table."""
-    return analysis_report_rows(spark, _tables(spark, root), start, end)
+    return analysis_report_rows(spark, report_tables(spark, root, start, end), start, end)
 
 
 def report_missing_dependencies(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END,
                                 exclude=()) -> DataFrame:
     """Dependencies whose absence disabled report metrics (tables listed in ``exclude`` are left out)."""
-    return missing_dependencies(all_metric_rows(spark, _tables(spark, root, exclude), start, end))
+    return missing_dependencies(all_metric_rows(spark, report_tables(spark, root, start, end, exclude), start, end))
 
 
 def report_availability(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Which report sections can be drawn for the period."""
-    return availability(spark, _tables(spark, root), start, end)
+    return availability(spark, report_tables(spark, root, start, end), start, end)
 
 
 def report_recommendations(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """The four recommendation rules of the period and whether each fires."""
-    return recommendations(spark, _tables(spark, root), start, end)
+    return recommendations(spark, report_tables(spark, root, start, end), start, end)
 
 
 def report_findings(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Key findings of the period as rows."""
-    return findings(spark, _tables(spark, root), start, end)
+    return findings(spark, report_tables(spark, root, start, end), start, end)
 
 
 def report_quality_warnings(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Data-quality warnings per domain for the period."""
-    return quality_warnings(spark, _tables(spark, root), start, end)
+    return quality_warnings(spark, report_tables(spark, root, start, end), start, end)
 

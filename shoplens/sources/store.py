@@ -81,6 +81,24 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*content).agg(F.min(BATCH_COLUMN).alias(BATCH_COLUMN)).select(*rows.columns)
 
 
-def period_bounds_check(start: str, end: str) -> None:
-    if str(start) >= str(end):
-        raise ValueError(f"start must be before end: {start} >= {end}")
+def align_to_contract(rows: DataFrame, columns: Iterable[str], types: Mapping[str, str] | None = None) -> DataFrame:
+    """Add missing contract columns as nulls so that old and new batches read alike.
+
+    Columns added to a table later (additive schema evolution) are null in older files;
+    ``unionByName(allowMissingColumns=True)`` does the same when batches are combined.
+    """
+    types = types or {}
+    out = rows
+    for c in columns:
+        if c not in out.columns:
+            out = out.withColumn(c, F.lit(None).cast(types.get(c, "string")))
+    return out
+
+
+def read_batches(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Several batch folders of one table as one DataFrame, whatever columns each adds."""
+    frames = [spark.read.parquet(p) for p in paths]
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f, allowMissingColumns=True)
+    return result

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -78,8 +80,9 @@ def test_stream_jobs_equal_batch_jobs(spark, small_store):
 
 
 def test_stream_rerun_adds_nothing(spark, small_store):
-    first = sorted(tuple(r) for r in store_streams.stream_daily_gmv(spark, small_store, "rerun").collect())
-    again = sorted(tuple(r) for r in store_streams.stream_daily_gmv(spark, small_store, "rerun").collect())
+    run = uuid.uuid4().hex
+    first = sorted(tuple(r) for r in store_streams.stream_daily_gmv(spark, small_store, run).collect())
+    again = sorted(tuple(r) for r in store_streams.stream_daily_gmv(spark, small_store, run).collect())
     assert first == again
-    events = store_streams.stream_event_dedup(spark, small_store, "rerun").count()
-    assert store_streams.stream_event_dedup(spark, small_store, "rerun").count() == events
+    events = store_streams.stream_event_dedup(spark, small_store, run).count()
+    assert store_streams.stream_event_dedup(spark, small_store, run).count() == events
