@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import strip
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.store import Store
 
 HEADING = r"^#{1,3}\s+"
@@ -89,14 +90,17 @@ def rank_chunks(chunks: DataFrame, questions: DataFrame, k: int = TOP_K,
     """Top-k chunks per question by term overlap: item_id, rank, chunk_id, source, title, score."""
     q = questions.select("item_id", F.col("text").alias("question"), terms(F.col("text")).alias("q_terms"))
     q_terms = q.select("item_id", F.size("q_terms").alias("n_q"), F.explode("q_terms").alias("term"))
-    c = chunks.select(
-        "chunk_id",
-        terms(F.concat_ws("\n", "title", "content")).alias("c_terms"),
-        terms(F.col("title")).alias("t_terms"),
+    # One pass over the chunks: content terms flagged in_c, title terms flagged in_t.
+    flagged = F.concat(
+        F.transform(terms(F.concat_ws("\n", "title", "content")), lambda t: F.struct(t.alias("term"), F.lit(1).alias("in_c"), F.lit(0).alias("in_t"))),
+        F.transform(terms(F.col("title")), lambda t: F.struct(t.alias("term"), F.lit(0).alias("in_c"), F.lit(1).alias("in_t"))),
     )
-    chunk_terms = c.select("chunk_id", F.explode("c_terms").alias("term"), F.lit(1).alias("in_c"), F.lit(0).alias("in_t")).unionByName(
-        c.select("chunk_id", F.explode("t_terms").alias("term"), F.lit(0).alias("in_c"), F.lit(1).alias("in_t"))
-    ).groupBy("chunk_id", "term").agg(F.max("in_c").alias("in_c"), F.max("in_t").alias("in_t"))
+    # Only terms that some question asks for can score: drop the rest right after the
+    # explode, before anything is shuffled.
+    asked = broadcast_if_small(q_terms.select("term").distinct(), max_broadcast_terms)
+    chunk_terms = chunks.select("chunk_id", F.inline(flagged)).join(asked, "term", "left_semi").groupBy(
+        "chunk_id", "term"
+    ).agg(F.max("in_c").alias("in_c"), F.max("in_t").alias("in_t"))
     hits = chunk_terms.join(broadcast_if_small(q_terms, max_broadcast_terms), "term")
     overlap = hits.groupBy("item_id", "n_q", "chunk_id").agg(
         F.sum("in_c").alias("n_c"), F.sum("in_t").alias("n_t")
@@ -195,14 +199,20 @@ def knowledge_chunks(spark: SparkSession, root: str) -> DataFrame:
 def retrieval_topk(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """The three best chunks per benchmark question by term overlap."""
     store = Store(spark, root)
-    chunks = split_sections(markdown_body(store.raw("documents")))
-    return rank_chunks(chunks, store.raw("benchmark"), k)
+    return rank_chunks(chunk_table(store), store.raw("benchmark"), k)
+
+
+def chunk_table(store: Store) -> DataFrame:
+    """The chunks of the store's documents, materialised once (ranking reads them twice:
+    for their terms and, for candidate pairs, for their text)."""
+    ensure_checkpoint_dir(store.spark)
+    return split_sections(markdown_body(store.raw("documents"))).checkpoint()
 
 
 def retrieval_eval(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Hit rate and mean reciprocal rank of the top chunks over the benchmark questions."""
     store = Store(spark, root)
     documents, questions = store.raw("documents"), store.raw("benchmark")
-    ranked = rank_chunks(split_sections(markdown_body(documents)), questions, k)
+    ranked = rank_chunks(chunk_table(store), questions, k)
     expected = passages_in_documents(documents, questions)
     return evaluate(ranked, expected, questions)
