@@ -125,18 +125,19 @@ def rank_chunks(chunks: DataFrame, questions: DataFrame, k: int = TOP_K,
     )
 
 
-def _round4(scores: pd.Series) -> pd.Series:
-    return scores.map(lambda v: None if pd.isna(v) else round(float(v), 4))
-
-
 def round_binary(score: Column) -> Column:
     """Round to four places by the exact binary value of each double (nearest, ties to even).
 
     Spark's ``round`` rounds the shortest decimal text of a double half-up, which differs
     when that text ends in a 5 at the fifth place (0.91875 is stored as 0.918749999…).
-    An Arrow-batched pandas UDF, applied to the k ranked rows per question only.
+    An Arrow-batched pandas UDF, applied to the k ranked rows per question only; the
+    function is defined here so that it travels to the workers by value.
     """
-    return F.pandas_udf(_round4, "double")(score)
+
+    def round4(scores: pd.Series) -> pd.Series:
+        return scores.map(lambda v: None if pd.isna(v) else round(float(v), 4))
+
+    return F.pandas_udf(round4, "double")(score)
 
 
 # -- expected sources of benchmark passages -------------------------------------------------

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.contracts import PAYMENT_SUCCESS, REFUND_SUCCESS
-from shoplens.functions.columns import METRIC_VALUE, MONEY, is_blank, money, ratio, status_in, ts_literal, zero_if_null
+from shoplens.functions.columns import MONEY, is_blank, money, ratio, status_in, ts_literal, zero_if_null
 from shoplens.functions.metrics import Metric, metric_rows
 from shoplens.operators.windows import WindowSet, fmt
 from shoplens.contracts import PERIOD_END, PERIOD_START, SERIES_END, SERIES_START
@@ -168,7 +168,8 @@ class SalesPlan:
             F.coalesce(F.sum("status_rows"), F.lit(0)).alias("rel_status_rows"),
         )
 
-    def _order_totals(self) -> DataFrame | None:
+    def _order_totals(self) -> tuple[DataFrame, DataFrame] | None:
+        """(per-window order totals, per-window paid orders), or None without payments."""
         paid = self._paid_orders()
         if paid is None:
             return None
