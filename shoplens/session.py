@@ -16,6 +16,11 @@ JOB_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of DataFrames that are no longer referenced are removed by Spark.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (dedup of re-delivered rows) can grow large: keep it in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
