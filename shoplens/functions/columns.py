@@ -105,3 +105,8 @@ def sorted_joined(values: Column, sep: str = ",") -> Column:
 def label_missing(c: Column) -> Column:
     """Replace null/blank normalised values with the '<missing>' label."""
     return F.when(c.isNull() | (c == ""), F.lit(MISSING_LABEL)).otherwise(c)
+
+
+def money_text(c: Column) -> Column:
+    """Money as display text with thousands separators and two decimals (1,234.50)."""
+    return F.format_number(c, 2)

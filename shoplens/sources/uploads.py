@@ -194,3 +194,57 @@ def with_fields(lines: DataFrame, positions: DataFrame, fields: list[str]) -> Da
         for f in fields
     ]
     return joined.select("upload_id", "line_no", "table_name", *cols)
+
+
+# Row granularity of each canonical table and the identifiers that prove two rows are the
+# same entity (payments and refunds by their own id; the natural key is a separate rule).
+PROFILE_KEYS: dict[str, tuple[str, ...]] = {
+    "user_info": ("user_id",),
+    "product_info": ("product_id",),
+    "order_info": ("order_id",),
+    "order_item": ("order_id", "product_id"),
+    "traffic_visit": ("visit_id",),
+    "behavior_info": ("event_id",),
+    "ads_info": ("ad_id", "ad_date"),
+    "ad_attribution": ("order_id", "ad_id", "attributed_at"),
+    "payment_info": ("payment_id",),
+    "refund_info": ("refund_id",),
+}
+GRANULARITY: dict[str, str] = {
+    "user_info": "user snapshot",
+    "product_info": "product snapshot",
+    "order_info": "order",
+    "order_item": "order line",
+    "traffic_visit": "visit session",
+    "behavior_info": "behaviour event",
+    "ads_info": "ad day",
+    "ad_attribution": "attribution",
+    "payment_info": "payment",
+    "refund_info": "refund",
+    "behavior_funnel": "anonymous funnel visitor",
+}
+
+
+def dataset_profiles(mapping: DataFrame) -> DataFrame:
+    """Per detected upload: row granularity, entity key, dedup policy and confidence.
+
+    A table whose identifying fields are mapped is deduplicated by business key
+    (confidence 0.95); without them every row is kept (0.55).  Funnel exports carry no
+    stable identifier and always keep every row (0.95).
+    """
+    fields = mapping.where(F.col("field").isNotNull()).groupBy("upload_id", "table_name").agg(
+        F.collect_set("field").alias("fields")
+    )
+    keys = F.create_map(*[x for t, ks in PROFILE_KEYS.items() for x in (F.lit(t), F.array(*[F.lit(k) for k in ks]))])
+    labels = F.create_map(*[x for t, g in GRANULARITY.items() for x in (F.lit(t), F.lit(g))])
+    present = F.filter(F.coalesce(keys[F.col("table_name")], F.array().cast("array<string>")),
+                       lambda k: F.array_contains(F.col("fields"), k))
+    funnel = F.col("table_name") == "behavior_funnel"
+    keyed = ~funnel & (F.size(present) > 0)
+    return fields.select(
+        "upload_id", "table_name",
+        labels[F.col("table_name")].alias("row_granularity"),
+        F.when(funnel, F.array().cast("array<string>")).otherwise(present).alias("entity_key"),
+        F.when(keyed, F.lit("business_key")).otherwise(F.lit("preserve_rows")).alias("deduplication_policy"),
+        F.when(funnel | keyed, F.lit(0.95)).otherwise(F.lit(0.55)).alias("confidence"),
+    )

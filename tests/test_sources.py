@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import adhoc, funnel, retrieval
+from shoplens.plans import adhoc, funnel, ingest, retrieval
+from shoplens.sources.csv_landing import land_csv_files
 from shoplens.sources.markdown import markdown_files
 from shoplens.sources.platform import PAGE_SCHEMA, landed_rows, resume_cursor
 from shoplens.sources.store import align_to_contract, read_batches
@@ -68,3 +69,41 @@ def test_funnel_summary(spark, small_store):
     confirmation = [r for r in stages.collect() if r["stage"] == "confirmation_page"][0]
     assert summary["confirmation_visitors"] == confirmation["visitors"]
     assert summary["visitors"] == confirmation["total_lines"]
+
+
+def test_csv_files_land_as_upload_rows(spark, tmp_path):
+    # Made-up order and member exports; one has a quoted newline, text nulls and a short line.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "orders.csv").write_text(
+        'order_id,user_id,order_time,channel,order_amount\n'
+        '00123,u1,2025-03-04 10:00:00,seo,12.30\n'
+        '00124,u2,2025-03-05,"direct, ""web""\nline",NA\n'
+        '00125,u3\n',
+        encoding="utf-8",
+    )
+    (landing / "users.csv").write_text("用户id,年龄\nu9,30\n", encoding="utf-8")
+    rows = land_csv_files(spark, str(landing))
+    by_file = {}
+    for r in rows.collect():
+        by_file.setdefault(r["source_name"], {})[r["line_no"]] = list(r["cells"])
+    orders = by_file["orders.csv"]
+    assert orders[1] == ["order_id", "user_id", "order_time", "channel", "order_amount"]
+    assert orders[2][0] == "00123"
+    assert orders[3][3] == 'direct, "web"\nline' and orders[3][4] == "NA"
+    assert orders[4] == ["00125", "u3"]
+    assert by_file["users.csv"] == {1: ["用户id", "年龄"], 2: ["u9", "30"]}
+    detected = {r["upload_id"]: r["table_name"] for r in ingest.upload_table_detection_of(rows).collect()}
+    assert sorted(detected.values()) == ["order_info", "user_info"]
+
+
+def test_dataset_profiles(spark, small_store):
+    from shoplens.sources.store import Store
+    from shoplens.sources.uploads import column_mapping, dataset_profiles
+
+    uploads = Store(spark, small_store).raw("upload_rows")
+    profiles = {r["table_name"]: r for r in dataset_profiles(column_mapping(uploads)).collect()}
+    assert profiles["order_info"]["entity_key"] == ["order_id"]
+    assert profiles["order_info"]["deduplication_policy"] == "business_key"
+    assert profiles["behavior_funnel"]["deduplication_policy"] == "preserve_rows"
+    assert profiles["behavior_funnel"]["confidence"] == 0.95
