@@ -151,7 +151,13 @@ class SalesPlan:
         r = self.tables["refund_info"]
         good = status_in("refund_status", REFUND_SUCCESS)
         # One row per order and refund time; the window-end test needs the time.
-        by_time = r.where(F.col("refunded_at") < ts_literal(fmt(self.windows.latest_end()))).groupBy("order_id", "refunded_at").agg(
+        # Refunds of any earlier time count, so only the paid orders bound the scan: keep
+        # refunds of paid orders (a semi join) before aggregating them.
+        paid_ids = paid.select("order_id").distinct()
+        relevant = r.where(F.col("refunded_at") < ts_literal(fmt(self.windows.latest_end()))).join(
+            paid_ids, "order_id", "left_semi"
+        )
+        by_time = relevant.groupBy("order_id", "refunded_at").agg(
             F.sum(F.when(good, F.col("refund_amount"))).alias("good_amount"),
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~is_blank("refund_status")).alias("status_rows"),
@@ -186,7 +192,10 @@ class SalesPlan:
     def _sold_quantity(self, paid: DataFrame) -> DataFrame | None:
         if self.item_reason or paid is None:
             return None
-        per_order = self.tables["order_item"].groupBy("order_id").agg(F.sum("quantity").alias("qty"))
+        paid_ids = paid.select("order_id").distinct()
+        per_order = self.tables["order_item"].join(paid_ids, "order_id", "left_semi").groupBy("order_id").agg(
+            F.sum("quantity").alias("qty")
+        )
         return paid.select("wid", "order_id").join(per_order, "order_id").groupBy("wid").agg(
             F.sum("qty").alias("sold_quantity")
         )
