@@ -16,21 +16,18 @@ size is the vocabulary's.
 from __future__ import annotations
 
 import os
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import load, texts_of
-from shoplens.llm.text_blocks import mix, signed, text_blocks
+from shoplens.llm.word_groups import unpack_numbers, word_groups
 
-GROUP_BYTES = 24 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _IDS = "doc_id bigint, n_tokens bigint, ids binary"
@@ -52,58 +49,8 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-class _Group:
-    """Distinct words of consecutive texts, and for every text the numbers of its words."""
-
-    def __init__(self, blocks: list[tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]], number: int):
-        names = np.concatenate([b[1] for b in blocks])
-        self.names, first, slots, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-        # Frequent words get small numbers, which pack well.
-        order = np.argsort(-counts, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        self.slots = rank[slots].astype(np.uint32)
-        self.first = first[order]
-        self.blocks = blocks
-        place = np.uint64((TaskContext.get().partitionId() << 24) + number + 1)
-        content = np.add.reduce(mix(self.names), dtype=np.uint64)
-        self.key = int(signed(mix(np.array([mix(np.array([place]))[0] + content], np.uint64)))[0])
-
-    def words(self) -> pa.Array:
-        return pa.chunked_array([b[3] for b in self.blocks]).take(pa.array(self.first)).combine_chunks()
-
-
-def _groups(batches: Iterator[pa.RecordBatch], with_words: bool) -> Iterator[_Group]:
-    warnings.simplefilter("ignore", RuntimeWarning)  # 64-bit names wrap around by design
-    held, size, number = [], 0, 0
-    for batch in batches:
-        for block in text_blocks(batch.column(1)):
-            starts, ends, first = block.words()
-            words = None
-            if with_words:
-                words = _slices(block.data, starts, ends)
-            held.append((batch.column(0).slice(block.first, len(block)), block.byte_names(starts, ends), first, words))
-            size += len(block.data)
-            if size >= GROUP_BYTES:
-                yield _Group(held, number)
-                held, size, number = [], 0, number + 1
-    if held:
-        yield _Group(held, number)
-
-
-def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The words as a string array: the text's bytes without the white space between words."""
-    lengths = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[starts] += 1
-    inside[ends] -= 1
-    kept = np.ascontiguousarray(data[np.cumsum(inside[:-1], dtype=np.int8) > 0])
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(kept))
-
-
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in _groups(batches, True):
+    for group in word_groups(batches, with_words=True):
         words = group.words()
         for at in range(0, len(words), 50_000):
             part = words.slice(at, 50_000)
@@ -116,21 +63,15 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The packed word numbers of every text."""
-    pack = zstandard.ZstdCompressor(level=1)
-    for group in _groups(batches, False):
-        at = 0
-        for ids, _, first, _ in group.blocks:
-            packed = []
-            for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                numbers = group.slots[at + a : at + b]
-                packed.append(pack.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes()))
-            at += int(first[-1])
+    for group in word_groups(batches):
+        for rows, packed in group.packed_texts():
+            count = len(packed)
             yield pa.record_batch(
                 [
-                    pa.array(np.full(len(ids), group.key)),
-                    ids,
-                    pa.array(packed, pa.binary()),
-                    pa.array(np.full(len(ids), len(group.names), np.int32)),
+                    pa.array(np.full(count, group.key)),
+                    rows.column(0),
+                    packed,
+                    pa.array(np.full(count, len(group.names), np.int32)),
                 ],
                 names=["part", "doc_id", "numbers", "n_words"],
             )
@@ -186,8 +127,7 @@ def _put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
     unpack = zstandard.ZstdDecompressor()
     counts, ids = [], []
     for packed in texts["numbers"]:
-        numbers = np.frombuffer(unpack.decompress(packed.as_buffer()), np.uint8).reshape(4, -1).T
-        numbers = np.ascontiguousarray(numbers).view(np.uint32).ravel()
+        numbers = unpack_numbers(packed, unpack)
         length = lengths[numbers]
         total = int(length.sum())
         at = np.repeat(begins[numbers] - (np.cumsum(length) - length), length) + np.arange(total)
