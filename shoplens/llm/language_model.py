@@ -32,7 +32,7 @@ from shoplens.llm.text_blocks import TextBlock, column_bytes, signed, text_block
 from shoplens.llm.word_groups import unpack_numbers, word_groups
 from shoplens.session import ensure_checkpoint_dir
 
-CLASSES = 64
+CLASSES = 32
 END = CLASSES - 1
 BUCKETS = 2048
 ROUNDS = 2

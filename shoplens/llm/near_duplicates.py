@@ -22,11 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.tables import load, texts_of
+from shoplens.llm.tables import free_name, load, texts_of
 from shoplens.llm.text_blocks import TextBlock, mix, signed, text_blocks
 from shoplens.session import ensure_checkpoint_dir
 
@@ -251,6 +251,21 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
     )
 
 
+def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near copies: of each component the smallest id stays.
+
+    Repeated rows of a kept document stay once.  Rows without a doc_id cannot be told apart and
+    all stay.
+    """
+    found = near_duplicate_components(documents, shingle_words, percent)
+    dropped = found.where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    key, turn = documents["doc_id"].cast("bigint"), free_name(documents, "turn")
+    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    named = documents.where("doc_id is not null").join(dropped, key == dropped["dropped"], "left_anti")
+    named = named.withColumn(turn, F.row_number().over(order)).where(F.col(turn) == 1).drop(turn)
+    return named.unionByName(documents.where("doc_id is null"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share four fifths of their four-word shingles."""
     return near_duplicate_components(load(spark, folder, "documents"), shingle_words=4)

@@ -322,6 +322,33 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -
     return joined.mapInArrow(_rename(_remove(min_bytes, documents.columns.index("text")), schema.names), schema)
 
 
+def without_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """The documents with the repeated passages cut from ``text``, columns unchanged.
+
+    A character of which a cut left only some bytes goes too.  ``n_chars``, where there is such
+    a column, is the new length of texts that were cut.
+    """
+    cleaned = remove_repeated_passages(documents, min_bytes)
+    kept, removed, _ = cleaned.columns[-3:]
+    text_at, kept_at = documents.columns.index("text"), len(documents.columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.columns[: kept_at + 3]
+            texts = [
+                raw.decode(errors="ignore") if cut else text
+                for text, raw, cut in zip(*(columns[i].to_pylist() for i in (text_at, kept_at, kept_at + 1)), strict=True)
+            ]
+            columns[text_at] = pa.array(texts, columns[text_at].type)
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    cut = cleaned.mapInArrow(run, cleaned.schema)
+    if "n_chars" in documents.columns:
+        length = F.char_length("text").cast(documents.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(F.col(removed) > 0, length).otherwise(F.col("n_chars")))
+    return cut.select(*documents.columns)
+
+
 def _rename(run, names: list[str]):
     def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in run(batches):
