@@ -155,10 +155,10 @@ def train_weights(texts: DataFrame, class_tokens: np.ndarray) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training count of every distinct word of every group, with the word's kind."""
     for group in word_groups(batches, fold_case=True, with_words=True):
-        learned = np.concatenate(
-            [np.repeat(~b[0].column(1).to_numpy(zero_copy_only=False), np.diff(b[2])) for b in group.blocks]
-        )
-        counts = np.bincount(group.slots[learned], minlength=len(group.names))
+        counts = np.zeros(len(group.names), np.int64)
+        for block in group.blocks:
+            learned = np.repeat(~block.rows.column(1).to_numpy(zero_copy_only=False), np.diff(block.first))
+            counts[block.in_group] += np.bincount(block.numbers[learned], minlength=len(block.names))
         words = TextBlock(0, *column_bytes(group.words()))
         ends, starts = words.offsets[1:], words.offsets[:-1]
         low = words.lowered()

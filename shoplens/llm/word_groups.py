@@ -8,17 +8,41 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 
-from shoplens.llm.text_blocks import mix, signed, text_blocks
+from shoplens.llm.text_blocks import TextBlock, mix, signed, text_blocks
 
 GROUP_BYTES = 24 << 20
 
 
+@dataclass
+class NumberedBlock:
+    """A block's rows without the text, its distinct words, and the words of its texts by number.
+
+    ``numbers`` count within the block; ``in_group`` has the group's number of each.
+    """
+
+    rows: pa.RecordBatch
+    names: np.ndarray
+    numbers: np.ndarray
+    first: np.ndarray
+    words: pa.Array | None
+    in_group: np.ndarray | None = None
+
+
+def _numbered(rows: pa.RecordBatch, block: TextBlock, fold_case: bool, with_words: bool) -> tuple[NumberedBlock, np.ndarray]:
+    starts, ends, first = block.words()
+    names = block.word_names(starts, ends) if fold_case else block.byte_names(starts, ends)
+    distinct, at, numbers, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    words = _slices(block.data, starts, ends).take(pa.array(at)) if with_words else None
+    return NumberedBlock(rows, distinct, numbers.astype(np.uint32), first, words), counts
+
+
 class WordGroup:
     """Distinct words of consecutive texts, and for every text the numbers of its words.
 
@@ -26,33 +50,35 @@ class WordGroup:
     so two readings of the same texts agree on it only if they saw them in the same order.
     """
 
-    def __init__(self, blocks: list[tuple], number: int):
-        names = np.concatenate([b[1] for b in blocks])
-        distinct, first, slots, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    def __init__(self, blocks: list[tuple[NumberedBlock, np.ndarray]], number: int):
+        self.blocks = [b for b, _ in blocks]
+        names = np.concatenate([b.names for b in self.blocks])
+        distinct, first, numbers = np.unique(names, return_index=True, return_inverse=True)
+        counts = np.bincount(numbers, weights=np.concatenate([c for _, c in blocks]), minlength=len(distinct))
         # Frequent words get small numbers, which pack well.
         order = np.argsort(-counts, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order), dtype=np.uint32)
+        bounds = np.cumsum([len(b.names) for b in self.blocks])[:-1]
+        for block, in_group in zip(self.blocks, np.split(rank[numbers], bounds), strict=True):
+            block.in_group = in_group
         self.names = distinct[order]
-        self.slots = rank[slots].astype(np.uint32)
         self.first = first[order]
-        self.blocks = blocks
         place = np.array([(TaskContext.get().partitionId() << 24) + number + 1], np.uint64)
         self.key = int(signed(mix(mix(place) + np.add.reduce(mix(distinct), dtype=np.uint64)))[0])
 
     def words(self) -> pa.Array:
         """The distinct words themselves, in the order of their numbers."""
-        return pa.chunked_array([b[3] for b in self.blocks]).take(pa.array(self.first)).combine_chunks()
+        return pa.chunked_array([b.words for b in self.blocks]).take(pa.array(self.first)).combine_chunks()
 
     def packed_texts(self) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         """The rows of each block (without the text) and the packed word numbers of its texts."""
-        pack, at = zstandard.ZstdCompressor(level=1), 0
-        for rows, _, first, _ in self.blocks:
-            packed = []
-            for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                packed.append(pack.compress(self.slots[at + a : at + b].view(np.uint8).reshape(-1, 4).T.tobytes()))
-            at += int(first[-1])
-            yield rows, pa.array(packed, pa.binary())
+        pack = zstandard.ZstdCompressor(level=1)
+        for block in self.blocks:
+            numbers, packed = block.in_group[block.numbers], []
+            for a, b in zip(block.first[:-1].tolist(), block.first[1:].tolist(), strict=True):
+                packed.append(pack.compress(numbers[a:b].view(np.uint8).reshape(-1, 4).T.tobytes()))
+            yield block.rows, pa.array(packed, pa.binary())
 
 
 def unpack_numbers(packed: pa.Scalar, unpack: zstandard.ZstdDecompressor) -> np.ndarray:
@@ -68,10 +94,7 @@ def word_groups(batches: Iterator[pa.RecordBatch], fold_case: bool = False, with
     for batch in batches:
         keys = batch.select(list(range(batch.num_columns - 1)))
         for block in text_blocks(batch.column(batch.num_columns - 1)):
-            starts, ends, first = block.words()
-            names = block.word_names(starts, ends) if fold_case else block.byte_names(starts, ends)
-            words = _slices(block.data, starts, ends) if with_words else None
-            held.append((keys.slice(block.first, len(block)), names, first, words))
+            held.append(_numbered(keys.slice(block.first, len(block)), block, fold_case, with_words))
             size += len(block.data)
             if size >= GROUP_BYTES:
                 yield WordGroup(held, number)
