@@ -4,12 +4,12 @@ Words are split at ASCII white space, which no token reaches across, so the ids
 ids of its words in order.  A corpus has far fewer distinct words than words:
 
 1. Tasks read texts in groups of some megabytes and number each group's distinct words.
-2. The distinct words of all groups are sorted by Spark, and the tokenizer encodes each once.
+2. Spark brings equal words of all groups together, and the tokenizer encodes each once.
 3. The ids return to their groups, where every text looks them up by the word numbers at its
    positions.
 
-What moves between tasks is one row for each distinct word of a group and the packed word numbers
-of the texts, not a row for each word.  Decoding joins ids with the id-to-piece table, whose
+What moves between tasks are the distinct words of the groups and the packed word numbers of the
+texts, not a row for each word.  Decoding joins ids with the id-to-piece table, whose
 size is the vocabulary's.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import load, texts_of
-from shoplens.llm.word_groups import unpack_numbers, word_groups
+from shoplens.llm.word_groups import pack_numbers, unpack_numbers, word_groups
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Encoded words that a task remembers; beyond it the memory starts afresh and words repeat work.
+KNOWN_WORDS = 400_000
 
 _IDS = "doc_id bigint, n_tokens bigint, ids binary"
 
@@ -49,16 +52,28 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in word_groups(batches, with_words=True):
-        words = group.words()
-        for at in range(0, len(words), 50_000):
-            part = words.slice(at, 50_000)
-            slots = np.arange(at, at + len(part), dtype=np.int32)
-            yield pa.record_batch(
-                [part.cast(pa.string()), pa.array(np.full(len(part), group.key)), pa.array(slots)],
-                names=["word", "part", "slot"],
-            )
+def _distinct_words(shares: int):
+    """The distinct words of every group, dealt into shares by their names, a row for each share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3)
+        for group in word_groups(batches, with_words=True):
+            share = (group.names % np.uint64(shares)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            words = group.words().take(pa.array(order))
+            cuts = np.searchsorted(share[order], np.arange(shares + 1)).tolist()
+            rows = []
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                if b > a:
+                    text = " ".join(words.slice(a, b - a).to_pylist()).encode()
+                    slots = np.diff(order[a:b], prepend=0)
+                    rows.append((i, group.key, pack.compress(text), pack_numbers(slots)))
+            if rows:
+                types = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.record_batch(columns, names=["share", "part", "words", "slots"])
+
+    return run
 
 
 def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,38 +92,28 @@ def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _encode_sorted(content: str):
-    """Encode words that arrive sorted, each one once; return the ids in packs by group."""
+def _encode_once(content: str):
+    """Encode the words of a share as they stream in, each distinct word when it first comes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(content)
-        last_word, last_ids = None, None
+        tokenizer, unpack = _tokenizer(content), zstandard.ZstdDecompressor()
+        known: dict[str, list[int]] = {}
         for batch in batches:
-            runs = pc.run_end_encode(batch.column(0).cast(pa.string()))
-            words = runs.values.to_pylist()
-            fresh = words[1:] if words and words[0] == last_word else words
-            ids = [e.ids for e in tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            ids = [last_ids, *ids] if len(fresh) < len(words) else ids
-            if not words:
-                continue
-            last_word, last_ids = words[-1], ids[-1]
-            ends = runs.run_ends.to_numpy()
-            which = np.repeat(np.arange(len(words)), np.diff(np.append(0, ends)))
-            parts, slots = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            rows = []
-            order = np.argsort(parts, kind="stable")
-            cuts = np.flatnonzero(np.append(True, parts[order][1:] != parts[order][:-1])).tolist() + [len(order)]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                chosen = order[a:b]
-                found = [ids[w] for w in which[chosen]]
-                lengths = np.fromiter(map(len, found), np.int32, len(found))
-                flat = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
-                rows.append((int(parts[order[a]]), slots[chosen].tobytes(), lengths.tobytes(), flat.tobytes()))
-            columns = zip(*rows, strict=True)
-            types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.record_batch(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["part", "slots", "lengths", "ids"]
-            )
+            for row in range(batch.num_rows):
+                words = unpack.decompress(batch.column(2)[row].as_buffer()).decode().split(" ")
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                fresh = [w for w in words if w not in known]
+                for word, found in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
+                    known[word] = found.ids
+                ids = [known[w] for w in words]
+                lengths = np.fromiter(map(len, ids), np.uint32, len(ids))
+                flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+                packed = [pa.array([pack_numbers(x)], pa.binary()) for x in (lengths, flat)]
+                slots = batch.slice(row, 1)
+                yield pa.record_batch(
+                    [slots.column(1), slots.column(3), *packed], names=["part", "slots", "lengths", "ids"]
+                )
 
     return run
 
@@ -116,18 +121,20 @@ def _encode_sorted(content: str):
 def _put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of every text of one group, from its word numbers and the group's encoded words."""
     expected = texts["n_words"][0].as_py() if len(texts) else 0
-    slots = np.frombuffer(b"".join(words["slots"].to_pylist()), np.int32)
+
+    def joined(column: str, change=lambda x: x) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int64), *(change(unpack_numbers(x.as_buffer())) for x in words[column])])
+
+    slots = joined("slots", np.cumsum).astype(np.int64)
     if len(slots) != expected:
         raise RuntimeError("the texts were read in another order the second time; write them to a table first")
-    lengths = np.zeros(expected, np.int64)
-    lengths[slots] = np.frombuffer(b"".join(words["lengths"].to_pylist()), np.int32)
-    arrived = np.frombuffer(b"".join(words["ids"].to_pylist()), np.uint32)
-    begins = np.zeros(expected, np.int64)
+    arrived = joined("ids").astype(np.uint32)
+    lengths, begins = np.zeros(expected, np.int64), np.zeros(expected, np.int64)
+    lengths[slots] = joined("lengths")
     begins[slots] = np.cumsum(lengths[slots]) - lengths[slots]
-    unpack = zstandard.ZstdDecompressor()
     counts, ids = [], []
     for packed in texts["numbers"]:
-        numbers = unpack_numbers(packed, unpack)
+        numbers = unpack_numbers(packed.as_buffer())
         length = lengths[numbers]
         total = int(length.sum())
         at = np.repeat(begins[numbers] - (np.cumsum(length) - length), length) + np.arange(total)
@@ -145,11 +152,11 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     both times, as files do; otherwise the job stops with an error.
     """
     texts = texts_of(documents)
+    shares = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = (
-        texts.mapInArrow(_distinct_words, "word string, part bigint, slot int")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(_encode_sorted(tokenizer), "part bigint, slots binary, lengths binary, ids binary")
+        texts.mapInArrow(_distinct_words(shares), "share int, part bigint, words binary, slots binary")
+        .repartition("share")
+        .mapInArrow(_encode_once(tokenizer), "part bigint, slots binary, lengths binary, ids binary")
     )
     numbers = texts.mapInArrow(_word_numbers, "part bigint, doc_id bigint, numbers binary, n_words int")
     return numbers.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(_put_back, _IDS)

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -233,8 +232,7 @@ def _score(sent):
         room = counts.tokens + 0.5 * (counts.words + 1)
         inside = np.log10((totals + 0.5) / room[kinds % CLASSES])
         inside_end = np.log10((counts.tokens[END] + 0.5) / room[END])
-        unpack = zstandard.ZstdDecompressor()
-        numbers = [unpack_numbers(x, unpack) for x in texts["numbers"]]
+        numbers = [unpack_numbers(x.as_buffer()) for x in texts["numbers"]]
         sizes = np.array([len(n) for n in numbers], np.int64)
         known, base_scores, scores = (np.zeros(len(numbers)) for _ in range(3))
         at = 0

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 
 from shoplens.llm.text_blocks import TextBlock, mix, signed, text_blocks
 
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 32 << 20
 
 
 @dataclass
@@ -73,18 +73,22 @@ class WordGroup:
 
     def packed_texts(self) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         """The rows of each block (without the text) and the packed word numbers of its texts."""
-        pack = zstandard.ZstdCompressor(level=1)
         for block in self.blocks:
-            numbers, packed = block.in_group[block.numbers], []
-            for a, b in zip(block.first[:-1].tolist(), block.first[1:].tolist(), strict=True):
-                packed.append(pack.compress(numbers[a:b].view(np.uint8).reshape(-1, 4).T.tobytes()))
-            yield block.rows, pa.array(packed, pa.binary())
+            numbers = block.in_group[block.numbers]
+            bounds = zip(block.first[:-1].tolist(), block.first[1:].tolist(), strict=True)
+            yield block.rows, pa.array([pack_numbers(numbers[a:b]) for a, b in bounds], pa.binary())
 
 
-def unpack_numbers(packed: pa.Scalar, unpack: zstandard.ZstdDecompressor) -> np.ndarray:
-    """The word numbers of one text."""
-    numbers = np.frombuffer(unpack.decompress(packed.as_buffer()), np.uint8).reshape(4, -1).T
-    return np.ascontiguousarray(numbers).view(np.uint32).ravel()
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers, their bytes ordered by significance and compressed."""
+    planes = np.ascontiguousarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack_numbers(packed: bytes | pa.Buffer) -> np.ndarray:
+    """The integers that ``pack_numbers`` packed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1).T
+    return np.ascontiguousarray(planes).view(np.uint32).ravel()
 
 
 def word_groups(batches: Iterator[pa.RecordBatch], fold_case: bool = False, with_words: bool = False) -> Iterator[WordGroup]:
