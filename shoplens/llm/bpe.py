@@ -30,6 +30,8 @@ from shoplens.llm.tables import load, texts_of
 from shoplens.llm.word_groups import pack_numbers, unpack_numbers, word_groups
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Text bytes of a group: the ids of a whole group are in memory at once.
+GROUP_BYTES = 10 << 20
 #: Encoded words that a task remembers; beyond it the memory starts afresh and words repeat work.
 KNOWN_WORDS = 400_000
 
@@ -57,7 +59,7 @@ def _distinct_words(shares: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3)
-        for group in word_groups(batches, with_words=True):
+        for group in word_groups(batches, with_words=True, group_bytes=GROUP_BYTES):
             share = (group.names % np.uint64(shares)).astype(np.int64)
             order = np.argsort(share, kind="stable")
             words = group.words().take(pa.array(order))
@@ -78,7 +80,7 @@ def _distinct_words(shares: int):
 
 def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The packed word numbers of every text."""
-    for group in word_groups(batches):
+    for group in word_groups(batches, group_bytes=GROUP_BYTES):
         for rows, packed in group.packed_texts():
             count = len(packed)
             yield pa.record_batch(

@@ -8,20 +8,23 @@
    estimates high similarities well, and Spark compares sketches inside the join itself.
 3. What the sketches let pass is compared on the full sets.  Links found join documents to
    components; a pair whose ends already are in one component needs no comparison any more.
-   A crowded band therefore costs about one comparison a member (with the band's first
-   member), not one a pair: only documents that are still apart are compared pairwise.
+   A crowded band therefore costs a few comparisons a member (each with the closest of some
+   pivots), not one a pair.  Documents that are still apart then meet pair by pair, but only in
+   a bitmap of the whole set, whose differing bits prove most pairs to be too different.
 
 With 32 bands of 4 samples, two sets of similarity 0.8 share no band with a probability of
-5e-8.  The sketches' cut lies seven standard deviations below a similarity of 0.8.
+5e-8.  The sketches' cut lies five standard deviations below a similarity of 0.8.
 """
 
 from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +36,14 @@ from shoplens.session import ensure_checkpoint_dir
 BANDS = 32
 BAND_SAMPLES = 4
 SKETCH_BITS = 512
+PARITY_BITS = 2048
 #: Sketches of sets with similarity 0.8 differ in 46 bits on average, 8 standard deviation.
-MAX_SKETCH_DISTANCE = 102
-#: Rounds in which each document meets only the first member of its bands.
-PIVOT_ROUNDS = 2
+MAX_SKETCH_DISTANCE = 86
+#: Rounds in which each document meets only its closest pivot, and pivots of a band.
+PIVOT_ROUNDS = 3
+PIVOTS = 4
+#: Members of a crowded band that meet as many others in one task.
+BLOCK_MEMBERS = 500
 
 _RANDOM = np.random.Generator(np.random.PCG64(77))
 _FACTORS = _RANDOM.integers(1, 2**62, BANDS * BAND_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,10 +102,8 @@ def _signatures(size: int):
                 for i in range(BAND_SAMPLES):
                     bands = bands * _WORD_FACTOR + samples[:, i::BAND_SAMPLES]
                 bands = mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64) * _FACTORS[0])
-                bit = mix(samples + np.arange(len(_FACTORS), dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-                bit = bit.astype(np.int64) + np.arange(len(block))[:, None] * SKETCH_BITS
-                flips = np.bincount(bit.ravel(), minlength=len(block) * SKETCH_BITS)
-                sketch = np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(len(block), -1)
+                named = mix(samples + np.arange(len(_FACTORS), dtype=np.uint64)).ravel()
+                sketch = _parities(named, np.arange(len(block) + 1) * len(_FACTORS), SKETCH_BITS)
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(block.first, len(block)),
@@ -114,6 +119,14 @@ def _signatures(size: int):
     return run
 
 
+def _parities(names: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
+    """One bitmap for each group of names, in which every name has flipped one bit."""
+    texts = len(offsets) - 1
+    at = (mix(names) % np.uint64(bits)).astype(np.int64) + np.repeat(np.arange(texts), np.diff(offsets)) * bits
+    flips = np.bincount(at, minlength=texts * bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(texts, -1)
+
+
 def _lists(rows: np.ndarray) -> pa.Array:
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
@@ -129,18 +142,17 @@ def _shingle_lists(size: int):
                     [
                         batch.column(0).slice(block.first, len(block)),
                         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(signed(shingles))),
+                        _lists(_parities(shingles, offsets, PARITY_BITS)),
                     ],
-                    names=["id", "shingles"],
+                    names=["id", "shingles", "parity"],
                 )
 
     return run
 
 
-def _sketches_are_close(a: str, b: str) -> Column:
-    """Whether two sketches differ in few enough bits; plain integer arithmetic in the join."""
-    words = range(SKETCH_BITS // 64)
-    differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words), F.lit(0))
-    return differ <= MAX_SKETCH_DISTANCE
+def _sketch_distance(a: str, b: str, bits: int = SKETCH_BITS) -> Column:
+    """Number of bits in which two sketches differ; plain integer arithmetic inside the join."""
+    return reduce(Column.__add__, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(bits // 64)))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,44 +169,91 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _bands_apart(placed: DataFrame, step: int) -> DataFrame:
-    """The bands whose members are not all in one component, each with one member as pivot."""
-    turn = F.xxhash64("id", F.lit(step))
-    return (
-        placed.groupBy("band")
-        .agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.min_by(F.struct(F.col("id"), F.col("component")), turn).alias("pivot"),
-        )
-        .where("low < high")
-    )
+def _placed(candidates: DataFrame, labels: DataFrame, active: DataFrame) -> DataFrame:
+    """The members of the bands whose members are not all in one component yet."""
+    placed = candidates.join(labels, "id")
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(apart.where("low < high").select("band"), "band").join(active, "id")
 
 
 def _pairs_with_pivots(placed: DataFrame, step: int) -> DataFrame:
-    """One pair for each document that has a pivot of another component in its bands."""
+    """For each document the closest pivot, by sketch, that is in another component.
+
+    A band has at most PIVOTS pivots, drawn anew in each step.
+    """
+    turn = F.xxhash64("id", F.lit(step))
+    pivots = placed.groupBy("band", F.pmod(turn, F.lit(PIVOTS)).alias("slot")).agg(
+        F.min_by(F.struct("id", "component", "sketch"), turn).alias("pivot")
+    )
+    met = placed.join(pivots, "band").where("component <> pivot.component")
+    near = F.struct(_sketch_distance("sketch", "pivot.sketch").alias("distance"), F.col("pivot.id").alias("b"))
     return (
-        placed.join(_bands_apart(placed, step), "band")
-        .where("component <> pivot.component")
-        .groupBy(F.col("id").alias("a"))
-        .agg(F.min_by("pivot.id", F.xxhash64("pivot.id", F.lit(step))).alias("b"))
+        met.groupBy(F.col("id").alias("a"))
+        .agg(F.min(near).alias("near"))
+        .where(F.col("near.distance") <= MAX_SKETCH_DISTANCE)
+        .select("a", "near.b")
     )
 
 
-def _close(pairs: DataFrame, active: DataFrame) -> DataFrame:
-    """The pairs whose sketches are close."""
-    a = active.select(F.col("id").alias("a"), F.col("sketch").alias("a_sketch"))
-    b = active.select(F.col("id").alias("b"), F.col("sketch").alias("b_sketch"))
-    return pairs.join(a, "a").join(b, "b").where(_sketches_are_close("a_sketch", "b_sketch")).select("a", "b")
+def _compare_blocks(percent: int):
+    """Similar enough pairs of two blocks of one band's members, which come as one table."""
 
+    def run(members: pa.Table) -> pa.Table:
+        first, second = members.filter(pc.field("side") != 2), members.filter(pc.field("side") != 1)
+        parity = [_matrix(t["parity"]) for t in (first, second)]
+        size, component, ids = ([t[c].to_numpy() for t in (first, second)] for c in ("size", "component", "id"))
+        found = []
+        for row in range(len(first)):
+            differ = np.bitwise_count(parity[1] ^ parity[0][row]).sum(axis=1, dtype=np.int64)
+            close = differ * (100 + percent) <= (size[1].astype(np.int64) + size[0][row]) * (100 - percent)
+            other = ids[1][close & (component[1] != component[0][row])]
+            found.append(np.stack([np.minimum(other, ids[0][row]), np.maximum(other, ids[0][row])]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
 
-def _pairs_still_apart(placed: DataFrame, active: DataFrame) -> DataFrame:
-    """All pairs of one band that are in different components and have close sketches."""
-    apart = placed.join(_bands_apart(placed, 0).select("band"), "band").join(active, "id")
-    a = apart.select("band", F.col("id").alias("a"), F.col("component").alias("a_in"), F.col("sketch").alias("a_sketch"))
-    b = apart.select("band", F.col("id").alias("b"), F.col("component").alias("b_in"), F.col("sketch").alias("b_sketch"))
-    near = (a["band"] == b["band"]) & (F.col("a_in") < F.col("b_in")) & _sketches_are_close("a_sketch", "b_sketch")
-    return a.join(b, near).select("a", "b").distinct()
+    return run
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_BITS // 64)
+
+
+def _pairs_still_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of one band that are in different components and may be similar enough.
+
+    The parity bitmaps of two sets differ in no more bits than the sets differ in shingles, so
+    no linked pair is lost here, and hardly any other pair is left.  Small bands are joined
+    with themselves; the members of crowded ones are dealt into blocks, and every two blocks
+    meet in a task of their own.
+    """
+    members = placed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    placed = placed.join(members, "band").select("band", "blocks", "id", "component", "parity", "size")
+
+    small = placed.where("blocks = 1")
+    a = small.select("band", *(F.col(c).alias(f"a_{c}") for c in ("id", "component", "parity", "size")))
+    b = small.select("band", *(F.col(c).alias(f"b_{c}") for c in ("id", "component", "parity", "size")))
+    differ = _sketch_distance("a_parity", "b_parity", PARITY_BITS)
+    close = differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    apart = F.col("a_component") < F.col("b_component")
+    few = a.join(b, (a["band"] == b["band"]) & apart & close).select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    meetings = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.struct(
+            F.least(other, F.col("own")).alias("low"),
+            F.greatest(other, F.col("own")).alias("high"),
+            F.when(other == F.col("own"), 0).when(F.col("own") < other, 1).otherwise(2).alias("side"),
+        ),
+    )
+    many = (
+        placed.where("blocks > 1")
+        .withColumn("own", own)
+        .select("band", "id", "component", "parity", "size", F.inline(meetings))
+        .groupBy("band", "low", "high")
+        .applyInArrow(_compare_blocks(percent), "a bigint, b bigint")
+    )
+    return few.unionByName(many).distinct()
 
 
 def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -226,17 +285,19 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
     active = active.checkpoint()
     sets = (
         texts.join(active.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        .mapInArrow(_shingle_lists(shingle_words), "id bigint, shingles array<bigint>")
+        .mapInArrow(_shingle_lists(shingle_words), "id bigint, shingles array<bigint>, parity array<bigint>")
         .groupBy("id")
-        .agg(F.min("shingles").alias("shingles"))
+        .agg(F.min(F.struct("shingles", "parity")).alias("s"))
+        .select("id", "s.*")
         .checkpoint()
     )
+    parities = sets.select("id", "parity", F.size("shingles").alias("size"))
 
     labels = active.select("id", F.col("id").alias("component"))
     for step in range(PIVOT_ROUNDS):
-        pairs = _pairs_with_pivots(candidates.join(labels, "id"), step)
-        labels = connected_components(_linked(_close(pairs, active), sets, percent), labels)
-    pairs = _pairs_still_apart(candidates.join(labels, "id"), active)
+        pairs = _pairs_with_pivots(_placed(candidates, labels, active), step)
+        labels = connected_components(_linked(pairs, sets, percent), labels)
+    pairs = _pairs_still_apart(_placed(candidates, labels, parities), percent)
     labels = connected_components(_linked(pairs, sets, percent), labels)
 
     by_set = (

@@ -91,7 +91,12 @@ def unpack_numbers(packed: bytes | pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(planes).view(np.uint32).ravel()
 
 
-def word_groups(batches: Iterator[pa.RecordBatch], fold_case: bool = False, with_words: bool = False) -> Iterator[WordGroup]:
+def word_groups(
+    batches: Iterator[pa.RecordBatch],
+    fold_case: bool = False,
+    with_words: bool = False,
+    group_bytes: int = GROUP_BYTES,
+) -> Iterator[WordGroup]:
     """Read (key columns..., text) batches as word groups; the text is the last column."""
     warnings.simplefilter("ignore", RuntimeWarning)  # 64-bit names wrap around by design
     held, size, number = [], 0, 0
@@ -100,7 +105,7 @@ def word_groups(batches: Iterator[pa.RecordBatch], fold_case: bool = False, with
         for block in text_blocks(batch.column(batch.num_columns - 1)):
             held.append(_numbered(keys.slice(block.first, len(block)), block, fold_case, with_words))
             size += len(block.data)
-            if size >= GROUP_BYTES:
+            if size >= group_bytes:
                 yield WordGroup(held, number)
                 held, size, number = [], 0, number + 1
     if held:
