@@ -43,7 +43,7 @@ MAX_SKETCH_DISTANCE = 86
 PIVOT_ROUNDS = 3
 PIVOTS = 4
 #: Members of a crowded band that meet as many others in one task.
-BLOCK_MEMBERS = 500
+BLOCK_MEMBERS = 2_500
 
 _RANDOM = np.random.Generator(np.random.PCG64(77))
 _FACTORS = _RANDOM.integers(1, 2**62, BANDS * BAND_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
