@@ -6,7 +6,7 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -110,3 +110,12 @@ def label_missing(c: Column) -> Column:
 def money_text(c: Column) -> Column:
     """Money as display text with thousands separators and two decimals (1,234.50)."""
     return F.format_number(c, 2)
+
+
+def key_text(columns: Sequence[str | Column]) -> Column:
+    """One text for a tuple of values: equal for equal tuples only, nulls and microseconds included."""
+    full_times = {
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    }
+    return F.to_json(F.struct(*columns), full_times)

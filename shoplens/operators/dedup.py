@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import is_blank
+from shoplens.functions.columns import is_blank, key_text
 from shoplens.operators.claims import greedy_claims
 
 
@@ -61,9 +61,9 @@ def greedy_dual_key(df: DataFrame, id_col: str, natural: Sequence[str],
     rows = df.dropDuplicates()
     seq = F.struct(*order_key(order), *[F.col(c).alias(f"_r_{c}") for c in rest])
     # Text forms of the row and of its keys, so that null parts still compare equal.
-    natural_token = F.concat(F.lit("n:"), F.to_json(F.struct(*[F.col(c) for c in natural])))
+    natural_token = F.concat(F.lit("n:"), key_text(natural))
     id_token = F.when(~is_blank(id_col), F.concat(F.lit("i:"), F.col(id_col)))
-    keyed = rows.select("*", seq.alias("_seq"), F.to_json(seq).alias("_row"))
+    keyed = rows.select("*", seq.alias("_seq"), key_text([seq]).alias("_row"))
     claims = keyed.select(
         F.col("_row").alias("item"), F.col("_seq").alias("seq"),
         F.explode(F.array(natural_token, id_token)).alias("token"),

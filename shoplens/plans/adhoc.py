@@ -21,6 +21,8 @@ from shoplens.sources.store import Store
 MAX_ROWS = 1000
 MAX_FILE_BYTES = 100 * 1024 * 1024
 READ_ONLY = re.compile(r"^\s*\(*\s*(select|with)\b", re.IGNORECASE)
+#: Functions that call any Java method, and so could write.
+CALLS_JAVA = re.compile(r"\b(reflect|try_reflect|java_method)\b", re.IGNORECASE)
 
 EXAMPLE_QUESTION = """
 SELECT o.channel, count(*) AS orders, sum(o.order_amount) AS gmv
@@ -39,6 +41,8 @@ def check_read_only(sql: str) -> str:
         raise ValueError("only one statement is allowed")
     if not READ_ONLY.match(text):
         raise ValueError("only SELECT or WITH queries are allowed")
+    if CALLS_JAVA.search(text):
+        raise ValueError("functions that call Java methods are not allowed")
     return text
 
 
@@ -49,14 +53,17 @@ def read_only_session(spark: SparkSession, root: str) -> SparkSession:
     store = Store(session, root)
     for name in STORED_TABLES:
         if store.has(name):
-            store.committed(name).drop("import_batch_id").createOrReplaceTempView(name)
+            store.committed_once(name).drop("import_batch_id").createOrReplaceTempView(name)
     return session
 
 
 def run_read_only(spark: SparkSession, root: str, sql: str = EXAMPLE_QUESTION, max_rows: int = MAX_ROWS) -> DataFrame:
-    """Answer one read-only SQL question over the committed tables, at most ``max_rows`` rows."""
+    """Answer one read-only SQL question over the committed tables, at most ``max_rows`` rows.
+
+    The question runs as a subquery, where the parser accepts nothing that writes.
+    """
     text = check_read_only(sql)
-    return read_only_session(spark, root).sql(text).limit(max_rows)
+    return read_only_session(spark, root).sql(f"SELECT * FROM (\n{text}\n) LIMIT {int(max_rows)}")
 
 
 def adhoc_readonly_query(spark: SparkSession, root: str) -> DataFrame:

@@ -281,7 +281,8 @@ def report_tables(spark: SparkSession, root: str, start, end, exclude=()) -> dic
     re-running the scan and the copy-collapsing aggregate each time.
     """
     s, e = check_period(start, end)
-    lower = fmt(s - timedelta(days=HISTORY_DAYS))
+    # The day baseline reaches back by the length of the period, which may exceed a year.
+    lower = fmt(min(s - timedelta(days=HISTORY_DAYS), s - (e - s)))
     upper = fmt(e + timedelta(days=LOOKAHEAD_DAYS))
     store = Store(spark, root)
     out = {}

@@ -80,13 +80,7 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.concat(bigrams, latin))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def rank_chunks(chunks: DataFrame, questions: DataFrame, k: int = TOP_K,
-                max_broadcast_terms: int = 1_000_000) -> DataFrame:
+def rank_chunks(chunks: DataFrame, questions: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top-k chunks per question by term overlap: item_id, rank, chunk_id, source, title, score."""
     q = questions.select("item_id", F.col("text").alias("question"), terms(F.col("text")).alias("q_terms"))
     q_terms = q.select("item_id", F.size("q_terms").alias("n_q"), F.explode("q_terms").alias("term"))
@@ -97,11 +91,11 @@ def rank_chunks(chunks: DataFrame, questions: DataFrame, k: int = TOP_K,
     )
     # Only terms that some question asks for can score: drop the rest right after the
     # explode, before anything is shuffled.
-    asked = broadcast_if_small(q_terms.select("term").distinct(), max_broadcast_terms)
+    asked = q_terms.select("term").distinct()
     chunk_terms = chunks.select("chunk_id", F.inline(flagged)).join(asked, "term", "left_semi").groupBy(
         "chunk_id", "term"
     ).agg(F.max("in_c").alias("in_c"), F.max("in_t").alias("in_t"))
-    hits = chunk_terms.join(broadcast_if_small(q_terms, max_broadcast_terms), "term")
+    hits = chunk_terms.join(q_terms, "term")
     overlap = hits.groupBy("item_id", "n_q", "chunk_id").agg(
         F.sum("in_c").alias("n_c"), F.sum("in_t").alias("n_t")
     ).where(F.col("n_c") > 0)

@@ -257,33 +257,15 @@ class SalesPlan:
             return F.lit(reason).cast("string")
 
         zero = F.lit(0)
-        pay_empty = F.when(
-            (zero_if_null(c("pay_rows")) > 0) & (zero_if_null(c("pay_status_rows")) == 0),
-            F.lit("empty_payment_status"),
-        )
-        refund_empty = F.when(
-            (zero_if_null(c("refund_rows")) > 0) & (zero_if_null(c("refund_status_rows")) == 0),
-            F.lit("empty_refund_status"),
-        )
-        rel_refund_empty = F.when(
-            (zero_if_null(c("rel_rows")) > 0) & (zero_if_null(c("rel_status_rows")) == 0),
-            F.lit("empty_refund_status"),
-        )
-
-        def chain(static: str | None, *dynamic: Column) -> Column:
-            if static:
-                return lit_reason(static)
-            return F.coalesce(*dynamic, lit_reason(None)) if dynamic else lit_reason(None)
-
         gmv_value = money(zero_if_null(c("gmv")))
         gmv = Metric("gmv", gmv_value, lit_reason(self.gmv_reason))
 
-        pay_reason = chain(self.payment_amount_reason, pay_empty)
-        actual_reason = F.coalesce(pay_reason, chain(self.cumulative_refund_reason, rel_refund_empty))
+        pay_reason = lit_reason(self.payment_amount_reason)
+        actual_reason = F.coalesce(pay_reason, lit_reason(self.cumulative_refund_reason))
         actual_value = money(zero_if_null(c("actual")))
         actual = Metric("actual_sales", actual_value, actual_reason)
 
-        refund_reason = chain(self.refund_amount_reason, refund_empty)
+        refund_reason = lit_reason(self.refund_amount_reason)
         refund_value = money(zero_if_null(c("refund_amount")))
         refund = Metric("refund_amount", refund_value, refund_reason)
 
@@ -301,8 +283,8 @@ class SalesPlan:
         ))
 
         paid_orders = zero_if_null(c("paid_orders"))
-        pay_order_reason = chain(self.payment_order_reason, pay_empty)
-        refund_order_reason = chain(self.refund_order_reason, refund_empty)
+        pay_order_reason = lit_reason(self.payment_order_reason)
+        refund_order_reason = lit_reason(self.refund_order_reason)
         rate_reason = F.coalesce(pay_order_reason, refund_order_reason)
         refund_rate = Metric("refund_rate", ratio(zero_if_null(c("refunded_orders")), paid_orders), F.coalesce(
             rate_reason, F.when(paid_orders == zero, F.lit("zero_denominator"))

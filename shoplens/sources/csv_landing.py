@@ -11,19 +11,41 @@ of every file come from the ``binaryFile`` source and give the upload its identi
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_COLUMNS = 512
 
+def widest_record(files: DataFrame) -> int:
+    """The most cells that any record of the files (a ``content`` column) has."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            texts = (io.StringIO(raw.decode(errors="replace"), newline="") for raw in batch.column(0).to_pylist())
+            widths = [max(map(len, csv.reader(text)), default=0) for text in texts]
+            yield pa.record_batch([pa.array(widths, pa.int32())], names=["width"])
+
+    widest = files.select("content").mapInArrow(measure, "width int").agg(F.max("width")).first()[0]
+    return max(widest or 0, 1)
 
-def land_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv", max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Upload rows of every CSV file under ``folder`` (one upload per file)."""
+
+def land_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Upload rows of every CSV file under ``folder`` (one upload per file), however wide."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(folder)
+    )
+    max_columns = widest_record(files)
     schema = ", ".join(f"_c{i} string" for i in range(max_columns))
     records = (
         spark.read.schema(schema)
         .option("header", False)
         .option("multiLine", True)
+        .option("maxColumns", max_columns + 1)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
@@ -46,11 +68,7 @@ def land_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv", max_co
         "path", "uploaded_at", cells.alias("cells"),
         F.row_number().over(Window.partitionBy("path").orderBy("_read_order")).cast("bigint").alias("line_no"),
     )
-    identity = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-        .load(folder)
-        .select("path", F.sha2("content", 256).alias("file_hash"))
-    )
+    identity = files.select("path", F.sha2("content", 256).alias("file_hash"))
     landed = numbered.join(identity, "path")
     upload_id = F.conv(F.substring(F.sha2(F.concat_ws(":", "path", "file_hash"), 256), 1, 15), 16, 10).cast("bigint")
     return landed.select(

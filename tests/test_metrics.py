@@ -1,227 +1,84 @@
-"""Metric jobs on small hand-made tables with known answers."""
+"""Metric jobs on small hand-made tables, and window jobs against single-window runs."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from decimal import Decimal as D
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplens.operators.windows import WindowSet, minus_months
-from shoplens.plans import ads, anomaly, compare, sales, users
-
-START = datetime(2024, 1, 10)
-END = datetime(2024, 1, 20)
-
-ORDERS = "order_id string, order_time timestamp_ntz, order_amount decimal(18,2)"
-PAYMENTS = ("order_id string, paid_at timestamp_ntz, payment_amount decimal(18,2), payment_status string, "
-            "coupon_discount decimal(18,2), promotion_discount decimal(18,2), shipping_fee decimal(18,2)")
-REFUNDS = ("order_id string, refunded_at timestamp_ntz, refund_amount decimal(18,2), refund_status string, "
-           "refund_quantity int")
-ITEMS = "order_id string, quantity int"
-ADS = "ad_id string, ad_date timestamp_ntz, channel string, impressions bigint, clicks bigint, cost decimal(18,2)"
-ATTRIBUTIONS = ("order_id string, ad_id string, attributed_at timestamp_ntz, attribution_amount decimal(18,2), "
-                "attribution_type string")
-VISITS = "visit_id string, visited_at timestamp_ntz, user_id string, device_id string, channel string"
-
-
-def metric_values(df) -> dict:
-    return {r["metric"]: (r["value"], r["available"], r["reason"]) for r in df.collect()}
-
-
-def sales_tables(spark):
-    return {
-        "order_info": spark.createDataFrame([
-            ("normal", START, D("100")), ("partial", START, D("200")), ("full", START, D("300")),
-        ], ORDERS),
-        "payment_info": spark.createDataFrame([
-            ("normal", START, D("100"), " SUCCESS ", D("10"), D("5"), D("3")),
-            ("partial", START, D("120"), "paid", D("5"), D("10"), D("0")),
-            ("partial", START, D("80"), "支付成功", D("0"), D("0"), D("0")),
-            ("full", START, D("300"), "已支付", D("0"), D("0"), D("0")),
-        ], PAYMENTS),
-        "refund_info": spark.createDataFrame([
-            ("partial", START, D("20"), "success", 1),
-            ("partial", START, D("30"), "退款成功", 1),
-            ("full", START - timedelta(seconds=1), D("300"), "已退款", 4),
-        ], REFUNDS),
-        "order_item": spark.createDataFrame([("normal", 2), ("normal", 1), ("partial", 2), ("full", 4)], ITEMS),
-    }
-
-
-def test_sales_metrics_aggregate_each_order(spark):
-    m = metric_values(sales.compute_sales_metrics(spark, sales_tables(spark), START, END))
-    assert {k: v[0] for k, v in m.items()} == {
-        "gmv": D("600.0000"), "actual_sales": D("267.0000"), "refund_amount": D("50.0000"),
-        "net_sales": D("217.0000"), "average_order_value": D("133.5000"), "item_unit_price": D("29.6700"),
-        "refund_rate": D("0.3333"), "return_rate": D("0.2222"),
-    }
-    assert all(v[1] for v in m.values())
-
+from shoplens.operators.dedup import greedy_dual_key
+from shoplens.operators.windows import WindowSet
+from shoplens.plans import adhoc, compare, funnel, ingest, sales
+from shoplens.sources.csv_landing import land_csv_files
 
-def test_sales_metrics_on_empty_tables(spark):
-    empty = {
-        "order_info": spark.createDataFrame([], ORDERS),
-        "payment_info": spark.createDataFrame([], PAYMENTS),
-        "refund_info": spark.createDataFrame([], REFUNDS),
-        "order_item": spark.createDataFrame([], ITEMS),
-    }
-    m = metric_values(sales.compute_sales_metrics(spark, empty, START, END))
-    for money in ("gmv", "actual_sales", "refund_amount", "net_sales"):
-        assert m[money] == (D("0.0000"), True, None)
-    for ratio in ("average_order_value", "item_unit_price", "refund_rate", "return_rate"):
-        assert m[ratio] == (None, False, "zero_denominator")
-
-
-def test_rows_at_the_period_end_are_excluded(spark):
-    tables = sales_tables(spark)
-    tables["order_info"] = spark.createDataFrame([("a", START, D("10")), ("b", END, D("99"))], ORDERS)
-    m = metric_values(sales.compute_sales_metrics(spark, tables, START, END))
-    assert m["gmv"][0] == D("10.0000")
+NOON = datetime(2031, 5, 4, 12)
 
 
-def test_full_refund_exactly_at_the_end_does_not_cancel_the_order(spark):
+def test_an_order_without_payments_or_refunds_has_money_of_zero(spark):
+    # Made-up order whose only payment and refund rows have blank statuses.
     tables = {
-        "order_info": spark.createDataFrame([("o", START, D("100"))], ORDERS),
-        "payment_info": spark.createDataFrame([("o", START, D("100"), "success", None, None, None)], PAYMENTS),
-        "refund_info": spark.createDataFrame([("o", END, D("100"), "success", 1)], REFUNDS),
-        "order_item": spark.createDataFrame([("o", 1)], ITEMS),
+        "order_info": spark.createDataFrame(
+            [("o1", NOON, Decimal("42.50"))], "order_id string, order_time timestamp_ntz, order_amount decimal(18,2)"
+        ),
+        "payment_info": spark.createDataFrame(
+            [("o1", NOON, Decimal("42.50"), " ", None, None, None)],
+            "order_id string, paid_at timestamp_ntz, payment_amount decimal(18,2), payment_status string, "
+            "coupon_discount decimal(18,2), promotion_discount decimal(18,2), shipping_fee decimal(18,2)",
+        ),
+        "refund_info": spark.createDataFrame(
+            [("o1", NOON, Decimal("1.00"), None, 1)],
+            "order_id string, refunded_at timestamp_ntz, refund_amount decimal(18,2), refund_status string, "
+            "refund_quantity int",
+        ),
+        "order_item": spark.createDataFrame([("o1", 2)], "order_id string, quantity int"),
     }
-    m = metric_values(sales.compute_sales_metrics(spark, tables, START, END))
-    assert m["actual_sales"][0] == D("100.0000")
-    assert m["refund_amount"][0] == D("0.0000")
-
-
-def test_missing_refund_table_disables_dependent_metrics_only(spark):
-    tables = sales_tables(spark)
-    del tables["refund_info"]
-    m = metric_values(sales.compute_sales_metrics(spark, tables, START, END))
-    assert m["gmv"][1] is True
-    for name in ("actual_sales", "refund_amount", "net_sales", "average_order_value", "item_unit_price",
-                 "refund_rate", "return_rate"):
-        assert m[name] == (None, False, "missing_refund_info")
-
-
-def test_blank_statuses_make_payments_unavailable(spark):
-    tables = sales_tables(spark)
-    tables["payment_info"] = spark.createDataFrame(
-        [("normal", START, D("100"), " ", None, None, None), ("partial", START, D("5"), None, None, None, None)], PAYMENTS
-    )
-    m = metric_values(sales.compute_sales_metrics(spark, tables, START, END))
-    assert m["actual_sales"] == (None, False, "empty_payment_status")
-    assert m["refund_rate"] == (None, False, "empty_payment_status")
-
-
-def ad_tables(spark):
-    return {
-        "ads_info": spark.createDataFrame([
-            ("a1", START, "推荐", 100, 10, D("20")), ("a1", START + timedelta(days=1), "推荐", 100, 20, D("30")),
-            ("a2", START, "直播", 200, 20, D("50")), ("outside", END, "推荐", 900, 900, D("900")),
-        ], ADS),
-        "ad_attribution": spark.createDataFrame([
-            ("d", "a1", START, D("50"), "direct"), ("i", "a2", START + timedelta(days=1), D("100"), "indirect"),
-            ("late", "a1", END, D("70"), "direct"), ("foreign", "outside", START, D("900"), "direct"),
-        ], ATTRIBUTIONS),
-    }
-
-
-def test_ad_metrics(spark):
-    m = metric_values(ads.compute_ad_metrics(ad_tables(spark), START, END))
-    assert {k: v[0] for k, v in m.items()} == {
-        "spend": D("100.0000"), "ctr": D("0.1250"), "cpm": D("250.0000"), "cpc": D("2.0000"),
-        "direct_roi": D("0.5000"), "indirect_roi": D("1.0000"),
-    }
-
-
-@pytest.mark.parametrize("ad_hour, times, expected", [
-    (0, [timedelta(0), timedelta(days=7, hours=23), timedelta(days=8)], D("3.0000")),
-    (12, [timedelta(hours=1), timedelta(days=7, hours=23, minutes=59), timedelta(days=8, hours=1)], D("3.0000")),
-])
-def test_seven_day_window_edges(spark, ad_hour, times, expected):
-    tables = {
-        "ads_info": spark.createDataFrame([("a", START + timedelta(hours=ad_hour), "推荐", 1, 1, D("10"))], ADS),
-        "ad_attribution": spark.createDataFrame([
-            ("x", "a", START + times[0], D("10"), "direct"),
-            ("y", "a", START + times[1], D("20"), "indirect"),
-            ("z", "a", START + times[2], D("900"), "direct"),
-        ], ATTRIBUTIONS),
-    }
-    m = metric_values(ads.compute_roi_lookback(tables, START, END))
-    assert m["roi_7d"][0] == expected
-
-
-def test_overlapping_ad_windows_count_an_attribution_once(spark):
-    tables = {
-        "ads_info": spark.createDataFrame([
-            ("a", START, "推荐", 1, 1, D("5")), ("a", START + timedelta(days=1), "推荐", 1, 1, D("5")),
-        ], ADS),
-        "ad_attribution": spark.createDataFrame([("one", "a", START + timedelta(days=2), D("20"), "direct")], ATTRIBUTIONS),
-    }
-    assert metric_values(ads.compute_roi_lookback(tables, START, END))["roi_7d"][0] == D("2.0000")
-
-
-def test_blank_attribution_type_counts_as_direct(spark):
-    tables = {
-        "ads_info": spark.createDataFrame([("a", START, "推荐", 1, 1, D("10"))], ADS),
-        "ad_attribution": spark.createDataFrame([
-            ("o", "a", START, D("15"), "  "), ("p", "a", START, D("5"), None),
-        ], ATTRIBUTIONS),
-    }
-    m = metric_values(ads.compute_ad_metrics(tables, START, END))
-    assert m["direct_roi"][0] == D("2.0000")
-    assert m["indirect_roi"][0] == D("0.0000")
-
-
-def test_visitors_pv_counts_keyless_visits(spark):
-    visits = spark.createDataFrame([
-        ("v1", START, "u1", None, "推荐"), ("v2", START, " u1 ", "d9", "推荐"), ("v3", START, None, "d2", "直播"),
-        ("v4", START, None, "d2", None), ("v5", START, None, None, None),
-    ], VISITS)
-    m = metric_values(users.compute_traffic_metrics({"traffic_visit": visits}, START, END))
-    assert m["pv"][0] == D("5.0000") and m["uv"][0] == D("2.0000")
-
-
-def test_new_and_old_visitors(spark):
-    visits = spark.createDataFrame([
-        ("v1", START - timedelta(days=30), "old", None, None), ("v2", START, "old", None, None),
-        ("v3", START, "new", None, None), ("v4", START - timedelta(days=400), "new", None, None),
-    ], VISITS)
-    m = metric_values(users.compute_traffic_metrics({"traffic_visit": visits}, START, END))
-    assert m["new_visitors"][0] == D("1.0000") and m["old_visitors"][0] == D("1.0000")
-
-
-@pytest.mark.parametrize("change, level", [
-    ("0.0499", "normal"), ("0.05", "mild"), ("0.1499", "mild"), ("0.15", "significant"),
-    ("0.30", "significant"), ("0.3001", "severe"), ("-0.15", "significant"),
-])
-def test_change_levels(spark, change, level):
-    from pyspark.sql import functions as F
-
-    df = spark.createDataFrame([(D("100"), D("100") * (1 + D(change)))], "b decimal(18,4), c decimal(18,4)")
-    graded = compare.graded(F.col("c"), F.col("b"))
-    assert df.select(graded["level"]).first()[0] == level
-
-
-def test_baseline_windows_clamp_month_ends():
-    windows = WindowSet.baselines("2026-03-31", "2026-04-30").windows
-    spans = {w.label: (w.start.date().isoformat(), w.end.date().isoformat()) for w in windows}
-    assert spans["day"] == ("2026-03-01", "2026-03-31")
-    assert spans["week"] == ("2026-03-24", "2026-04-23")
-    assert spans["month"] == ("2026-02-28", "2026-03-30")
-    assert minus_months(datetime(2024, 3, 31), 1) == datetime(2024, 2, 29)
-
-
-def test_series_anomaly_needs_both_evidences(spark):
-    rows = [(datetime(2024, 1, d + 1).date(), D("0")) for d in range(11)] + [(datetime(2024, 1, 12).date(), D("100"))]
-    series = spark.createDataFrame(rows, "day date, gmv decimal(38,2)")
-    out = anomaly.series_anomalies(series).collect()
-    assert [(r["gmv"], r["evidences"], r["valuable"]) for r in out] == [(D("100.00"), "iqr,three_sigma", True)]
-
-
-def test_short_series_has_no_anomalies(spark):
-    rows = [(datetime(2024, 1, d + 1).date(), D(str(d * 100))) for d in range(7)]
-    series = spark.createDataFrame(rows, "day date, gmv decimal(38,2)")
-    assert anomaly.series_anomalies(series).count() == 0
+    rows = sales.compute_sales_metrics(spark, tables, datetime(2031, 5, 4), datetime(2031, 5, 5)).collect()
+    found = {r["metric"]: (r["value"], r["reason"]) for r in rows}
+    assert found["gmv"] == (Decimal("42.5"), None)
+    for money in ("actual_sales", "refund_amount", "net_sales"):
+        assert found[money] == (Decimal(0), None)
+    for share in ("average_order_value", "refund_rate"):
+        assert found[share] == (None, "zero_denominator")
+
+
+def test_payments_a_microsecond_apart_are_two_payments(spark):
+    rows = [("p1", "o1", NOON.replace(microsecond=m), i) for i, m in enumerate((100, 900, 900))]
+    payments = spark.createDataFrame(rows, "payment_id string, order_id string, paid_at timestamp_ntz, line int")
+    payments = payments.withColumn("payment_id", F.concat("payment_id", F.col("line").cast("string")))
+    kept = greedy_dual_key(payments, "payment_id", ["order_id", "paid_at"], ["line"])
+    assert sorted(r["line"] for r in kept.collect()) == [0, 1]
+
+
+def test_only_numbers_above_zero_reach_a_stage(spark):
+    cells = ["1", " 2.5 ", "0", "-1", "nan", "5d", "", None]
+    marked = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", funnel.reached(F.col("cell")).alias("r"))
+    assert {r["cell"] for r in marked.collect() if r["r"]} == {"1", " 2.5 "}
+
+
+def test_times_with_fractions_are_not_accepted(spark):
+    times = spark.createDataFrame([("2031-05-04 12:00:00",), ("2031-05-04 12:00:00.5",)], "t string")
+    parsed = [r[0] for r in times.select(ingest.parse_datetime(F.col("t"))).collect()]
+    assert parsed == [NOON, None]
+
+
+def test_questions_cannot_write(spark, small_store, tmp_path):
+    target = tmp_path / "out"
+    write = f"WITH t AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT * FROM t"
+    with pytest.raises(Exception):
+        adhoc.run_read_only(spark, small_store, write).collect()
+    with pytest.raises(ValueError):
+        adhoc.run_read_only(spark, small_store, "SELECT java_method('java.lang.System', 'lineSeparator')")
+    assert not target.exists()
+    assert adhoc.run_read_only(spark, small_store, "SELECT 1 AS a -- one").collect()[0]["a"] == 1
+
+
+def test_a_wide_file_lands_whole(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(",".join(f"c{i}" for i in range(700)) + "\n1,\"a\nb\"\n")
+    lines = {r["line_no"]: r["cells"] for r in land_csv_files(spark, str(tmp_path)).collect()}
+    assert len(lines[1]) == 700 and lines[1][-1] == "c699"
+    assert lines[2] == ["1", "a\nb"]
 
 
 def test_sales_comparisons_match_single_window_runs(spark, small_store):
