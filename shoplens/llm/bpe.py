@@ -120,7 +120,7 @@ def _encode_once(content: str):
     return run
 
 
-def _put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _ids_of_texts(texts: pa.Table, words: pa.Table) -> list[bytes]:
     """The ids of every text of one group, from its word numbers and the group's encoded words."""
     expected = texts["n_words"][0].as_py() if len(texts) else 0
 
@@ -134,24 +134,52 @@ def _put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
     lengths, begins = np.zeros(expected, np.int64), np.zeros(expected, np.int64)
     lengths[slots] = joined("lengths")
     begins[slots] = np.cumsum(lengths[slots]) - lengths[slots]
-    counts, ids = [], []
+    ids = []
     for packed in texts["numbers"]:
         numbers = unpack_numbers(packed.as_buffer())
         length = lengths[numbers]
         total = int(length.sum())
         at = np.repeat(begins[numbers] - (np.cumsum(length) - length), length) + np.arange(total)
-        counts.append(total)
         ids.append(arrived[at].tobytes())
-    return pa.table({"doc_id": texts["doc_id"], "n_tokens": pa.array(counts, pa.int64()), "ids": pa.array(ids, pa.binary())})
+    return ids
+
+
+def _join_pieces(ids: list[bytes], pieces: pa.Array) -> pa.Array:
+    """The text that each list of ids stands for, by looking every id up among the pieces."""
+    texts = []
+    for at in range(0, len(ids), 256):
+        part = ids[at : at + 256]
+        offsets = np.cumsum([0] + [len(x) // 4 for x in part], dtype=np.int32)
+        found = pieces.take(pa.array(np.frombuffer(b"".join(part), np.uint32)))
+        texts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), found), " "))
+    return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+
+
+def _put_back(pieces: list[str] | None):
+    """Encoded rows of one group, with the decoded text where there are pieces."""
+
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        ids = _ids_of_texts(texts, words)
+        columns = {
+            "doc_id": texts["doc_id"],
+            "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
+            "ids": pa.array(ids, pa.binary()),
+        }
+        if pieces is not None:
+            columns["decoded"] = _join_pieces(ids, pa.array(pieces, pa.string()))
+        return pa.table(columns)
+
+    return run
 
 
-def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids) of every row; ``ids`` are little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the JSON of a tokenizer that drops white space.  The ids are those of encoding
     the whole text without special tokens.  Null and blank texts have no ids; repeated rows and
     null doc_ids come back as they are.  The texts are read twice and must come in the same order
-    both times, as files do; otherwise the job stops with an error.
+    both times, as files do; otherwise the job stops with an error.  With ``decode`` the column
+    ``decoded`` follows, as from ``decode_documents`` but without a second pass over the ids.
     """
     texts = texts_of(documents)
     shares = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -161,7 +189,15 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
         .mapInArrow(_encode_once(tokenizer), "part bigint, slots binary, lengths binary, ids binary")
     )
     numbers = texts.mapInArrow(_word_numbers, "part bigint, doc_id bigint, numbers binary, n_words int")
-    return numbers.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(_put_back, _IDS)
+    return numbers.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(
+        _put_back(id_to_piece(tokenizer) if decode else None), _IDS + (", decoded string" if decode else "")
+    )
+
+
+def id_to_piece(tokenizer: str) -> list[str]:
+    """The piece of every id; as long as the vocabulary."""
+    pieces_of = _tokenizer(tokenizer)
+    return [pieces_of.id_to_token(i) or "" for i in range(pieces_of.get_vocab_size(with_added_tokens=True))]
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -170,23 +206,14 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Ids are joined with the id-to-piece table in each task.  Tokenizers without a decoder of their
     own join pieces with blanks, and so does this.
     """
-    pieces_of = _tokenizer(tokenizer)
-    table = [pieces_of.id_to_token(i) or "" for i in range(pieces_of.get_vocab_size(with_added_tokens=True))]
-    sent = encoded.sparkSession.sparkContext.broadcast(table)
+    sent = encoded.sparkSession.sparkContext.broadcast(id_to_piece(tokenizer))
     ids_at = encoded.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(sent.value, pa.string())
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                packed = [x.as_buffer() for x in batch.column(ids_at)]
-                offsets = np.cumsum([0] + [x.size // 4 for x in packed], dtype=np.int32)
-                ids = np.frombuffer(b"".join(packed), np.uint32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pieces.take(pa.array(ids)))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pc.binary_join(lists, " ")], names=[*batch.schema.names, "decoded"]
-                )
+        for batch in batches:
+            decoded = _join_pieces(batch.column(ids_at).to_pylist(), pieces)
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     schema = encoded.select("*", F.lit("").alias("decoded")).schema
     return encoded.mapInArrow(run, schema)
@@ -194,8 +221,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the ids of every document and of the text they decode to."""
-    tokenizer = read_tokenizer()
-    decoded = decode_documents(encode_documents(load(spark, folder, "documents"), tokenizer), tokenizer)
+    decoded = encode_documents(load(spark, folder, "documents"), read_tokenizer(), decode=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
