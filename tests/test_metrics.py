@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -16,6 +16,11 @@ from shoplens.sources.csv_landing import land_csv_files
 NOON = datetime(2031, 5, 4, 12)
 
 
+def metric_values(rows) -> dict:
+    """Value, availability and reason of each metric."""
+    return {r["metric"]: (r["value"], r["available"], r["reason"]) for r in rows.collect()}
+
+
 def test_an_order_without_payments_or_refunds_has_money_of_zero(spark):
     # Made-up order whose only payment and refund rows have blank statuses.
     tables = {

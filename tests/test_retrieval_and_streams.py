@@ -16,7 +16,7 @@ from shoplens.streaming import store_streams, upload_streams
 def test_sections_and_ranking_of_made_up_documents(spark):
     # Two made-up documents with three sections; scores are worked out by hand.
     bodies = spark.createDataFrame(
-        [("a", "# Tea\nGreen leaves\n## Water\nboil it"), ("b", "# Coffee\nroast beans")], "source string, body string"
+        [("a", "# Tea\nGreen leaves\n## Water\n: boil it"), ("b", "# Coffee\nroast beans")], "source string, body string"
     )
     chunks = retrieval.split_sections(bodies)
     assert {(r["source"], r["title"], r["position"]) for r in chunks.collect()} == {
