@@ -32,8 +32,6 @@ from shoplens.llm.word_groups import pack_numbers, unpack_numbers, word_groups
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Text bytes of a group: the ids of a whole group are in memory at once.
 GROUP_BYTES = 10 << 20
-#: Encoded words that a task remembers; beyond it the memory starts afresh and words repeat work.
-KNOWN_WORDS = 400_000
 
 _IDS = "doc_id bigint, n_tokens bigint, ids binary"
 
@@ -95,15 +93,17 @@ def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _encode_once(content: str):
-    """Encode the words of a share as they stream in, each distinct word when it first comes."""
+    """Encode the words of each share when they first come; shares follow one another."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, unpack = _tokenizer(content), zstandard.ZstdDecompressor()
         known: dict[str, list[int]] = {}
+        share = None
         for batch in batches:
             for row in range(batch.num_rows):
                 words = unpack.decompress(batch.column(2)[row].as_buffer()).decode().split(" ")
-                if len(known) > KNOWN_WORDS:
+                if batch.column(0)[row].as_py() != share:
+                    share = batch.column(0)[row].as_py()
                     known.clear()
                 fresh = [w for w in words if w not in known]
                 for word, found in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
@@ -186,6 +186,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, decode: bool = False)
     words = (
         texts.mapInArrow(_distinct_words(shares), "share int, part bigint, words binary, slots binary")
         .repartition("share")
+        .sortWithinPartitions("share")
         .mapInArrow(_encode_once(tokenizer), "part bigint, slots binary, lengths binary, ids binary")
     )
     numbers = texts.mapInArrow(_word_numbers, "part bigint, doc_id bigint, numbers binary, n_words int")
