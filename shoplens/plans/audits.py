@@ -8,8 +8,9 @@ audit is a single Spark job whose stages run side by side.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -110,24 +111,30 @@ def dataset_identity_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compute_orphans(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for child, ccol, parent, pcol in RELATIONS:
-        if child not in tables or parent not in tables:
-            continue
-        # Pre-aggregate child values so a hot reference value is one row before the join.
-        values = tables[child].where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("v")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        parents = tables[parent].select(F.col(pcol).alias("v")).where(F.col("v").isNotNull()).distinct()
-        found = values.join(parents.withColumn("_hit", F.lit(True)), "v", "left")
-        parts.append(found.agg(
-            F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("n"))), F.lit(0)).alias("missing_parent"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("checked_rows"),
-        ).select(F.lit(f"{child}.{ccol}").alias("relation"), "missing_parent", "checked_rows"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    """Rows checked and rows without a parent, per relation.
+
+    Each table is read once, whatever the number of its references.  Equal references are
+    counted before the join, so a hot value is one row there.
+    """
+    known = [r for r in RELATIONS if r[0] in tables and r[2] in tables]
+    references, parents = [], []
+    for child in dict.fromkeys(r[0] for r in known):
+        own = [
+            F.struct(F.lit(f"{child}.{ccol}").alias("relation"), F.lit(parent).alias("parent"), F.col(ccol).alias("v"))
+            for name, ccol, parent, _ in known if name == child
+        ]
+        references.append(tables[child].select(F.inline(F.array(*own))))
+    for parent, pcol in dict.fromkeys(r[2:] for r in known):
+        parents.append(tables[parent].select(F.lit(parent).alias("parent"), F.col(pcol).alias("v")))
+    values = reduce(DataFrame.unionByName, references).where("v is not null").groupBy("relation", "parent", "v").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    found = reduce(DataFrame.unionByName, parents).distinct().withColumn("hit", F.lit(True))
+    counts = values.join(found, ["parent", "v"], "left").groupBy("relation").agg(
+        F.sum(F.when(F.col("hit").isNull(), F.col("n"))).alias("missing_parent"), F.sum("n").alias("checked_rows")
+    )
+    names = values.sparkSession.createDataFrame([(f"{r[0]}.{r[1]}",) for r in known], "relation string")
+    return names.join(counts, "relation", "left").na.fill(0)
 
 
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -181,6 +188,33 @@ def cross_batch_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return compute_cross_batch_duplicates(committed)
 
 
+# -- redundant batches ---------------------------------------------------------------------
+
+
+def compute_redundant_batches(committed: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each batch, and how many of them an earlier batch of the table delivered."""
+    parts = []
+    for table, rows in committed.items():
+        content = [F.col(c) for c in rows.columns if c != BATCH_COLUMN]
+        copies = rows.groupBy(*content, BATCH_COLUMN).agg(F.count(F.lit(1)).alias("n_copies"))
+        first = F.min(BATCH_COLUMN).over(Window.partitionBy(*content))
+        parts.append(
+            copies.select(BATCH_COLUMN, "n_copies", (F.col(BATCH_COLUMN) > first).alias("repeated"))
+            .groupBy(F.lit(table).alias("table_name"), BATCH_COLUMN)
+            .agg(
+                F.sum("n_copies").alias("row_count"),
+                F.sum(F.when(F.col("repeated"), F.col("n_copies")).otherwise(0)).alias("repeated_rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts).withColumn("redundant", F.col("repeated_rows") == F.col("row_count"))
+
+
+def redundant_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Committed batches, marked where earlier batches delivered every row; deletes nothing."""
+    store = Store(spark, root)
+    return compute_redundant_batches({t: store.committed(t) for t in STORED_TABLES if store.has(t)})
+
+
 # -- column profile ------------------------------------------------------------------------
 
 

@@ -25,7 +25,6 @@ from shoplens.sources.store import Store
 HEADING = r"^#{1,3}\s+"
 TOP_K = 3
 BUCKETS = 64
-SHORT_PASSAGE_LIMIT = 10_000
 
 
 def markdown_body(documents: DataFrame) -> DataFrame:
@@ -155,17 +154,30 @@ def passages_in_documents(documents: DataFrame, passages: DataFrame) -> DataFram
     # an inner word no document holds (df 0), and then it has no candidates at all.
     scored = anchors_all.join(df, "word", "left").select("item_id", "word", F.coalesce("df", F.lit(0)).alias("df"))
     anchor = scored.groupBy("item_id").agg(F.min(F.struct("df", "word"))["word"].alias("word"))
-    candidates = doc_words.join(anchor, "word").select("item_id", "source")
+    short = p.where(F.size("words").between(1, 2))
+    candidates = doc_words.join(anchor, "word").select("item_id", "source").unionByName(_holding_part(doc_words, short))
     verified = candidates.join(p.select("item_id", "p_text"), "item_id").join(d, "source").where(
         F.col("d_text").contains(F.col("p_text"))
     ).select("item_id", "source")
-    # Passages of one or two words have no inner word: check them against every document,
-    # after proving that they are few enough to broadcast.
-    short = inner.where(F.size("inner") == 0).select("item_id", "p_text")
-    if short.limit(SHORT_PASSAGE_LIMIT + 1).count() > SHORT_PASSAGE_LIMIT:
-        raise ValueError("too many passages without an inner word to check by broadcast")
-    short_hits = d.join(F.broadcast(short), F.col("d_text").contains(F.col("p_text"))).select("item_id", "source")
-    return verified.unionByName(short_hits).distinct()
+    # Passages without any word, such as a row of dots, can only be looked for in every text.
+    wordless = p.where(F.size("words") == 0).select("item_id", "p_text")
+    marks = d.join(wordless, F.col("d_text").contains(F.col("p_text"))).select("item_id", "source")
+    return verified.unionByName(marks).distinct()
+
+
+def _holding_part(doc_words: DataFrame, short: DataFrame) -> DataFrame:
+    """(item_id, source) of documents with a word that contains the longest word of the passage.
+
+    A passage of one or two words may begin and end inside words of a document.  Pieces of up to
+    three characters lead from the passage's word to the distinct words of the corpus.
+    """
+    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
+    asked = short.select("item_id", longest.alias("part")).withColumn("piece", F.substring("part", 1, 3))
+    places = F.sequence(F.lit(1), F.length("word"))
+    pieces = F.flatten(F.transform(places, lambda i: F.array(*[F.substring(F.col("word"), i, F.lit(n)) for n in (1, 2, 3)])))
+    held = doc_words.select("word").distinct().select("word", F.explode(F.array_distinct(pieces)).alias("piece"))
+    words = held.join(asked, "piece").where(F.col("word").contains(F.col("part"))).select("item_id", "word")
+    return doc_words.join(words, "word").select("item_id", "source")
 
 
 def evaluate(ranked: DataFrame, expected: DataFrame, cases: DataFrame) -> DataFrame:

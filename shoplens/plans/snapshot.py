@@ -56,12 +56,15 @@ def snapshot_lines(uploads: DataFrame) -> DataFrame:
     return kept.withColumn("estimated_sales", F.col("price") * F.col("sale_count"))
 
 
-def totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("upload_id").agg(
+def totals(uploads: DataFrame) -> DataFrame:
+    """Kept lines and their sums for every snapshot file; zeros for one without a kept line."""
+    sums = snapshot_lines(uploads).groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("estimated_sales").alias("estimated_sales"),
         F.floor(F.sum("sale_count")).cast("bigint").alias("total_sales_count"),
     )
+    files = snapshot_positions(uploads).select("upload_id")
+    return files.join(sums, "upload_id", "left").na.fill(0)
 
 
 def top_products(lines: DataFrame, limit: int = TOP_N) -> DataFrame:
@@ -90,7 +93,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_totals(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows, estimated sales and units sold of each uploaded sales snapshot."""
-    return totals(_lines(spark, root))
+    return totals(Store(spark, root).raw("upload_rows"))
 
 
 def snapshot_top_products(spark: SparkSession, root: str) -> DataFrame:

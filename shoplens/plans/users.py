@@ -155,6 +155,7 @@ def compute_cart_rate(tables: Tables, start, end) -> DataFrame:
     by_user = (
         events.where(F.col("uid").isNotNull())
         .select(F.concat(F.lit("user:"), F.col("uid")).alias("key"))
+        .distinct()
         .join(keys, "key", "left_semi")
     )
     by_visit = (
@@ -307,13 +308,13 @@ def traffic_metrics(spark: SparkSession, root: str, start=PERIOD_START, end=PERI
 
 def conversion_metrics(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Order, payment and overall conversion of the period."""
-    tables = Store(spark, root).tables(["traffic_visit", "order_info", "payment_info"])
+    tables = Store(spark, root).tables_with_copies(["traffic_visit", "order_info", "payment_info"])
     return compute_conversion_metrics(tables, start, end)
 
 
 def cart_rate(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Share of the period's unique visitors who added something to the cart."""
-    return compute_cart_rate(Store(spark, root).tables(["traffic_visit", "behavior_info"]), start, end)
+    return compute_cart_rate(Store(spark, root).tables_with_copies(["traffic_visit", "behavior_info"]), start, end)
 
 
 def customer_metrics(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:

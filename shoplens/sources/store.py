@@ -63,6 +63,10 @@ class Store:
         """The committed, copy-free tables that exist in the folder."""
         return {n: self.committed_once(n) for n in names if self.has(n)}
 
+    def tables_with_copies(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The committed tables as delivered, for jobs that count distinct keys only."""
+        return {n: self.committed(n) for n in names if self.has(n)}
+
 
 def only_committed(rows: DataFrame, completed: DataFrame) -> DataFrame:
     """Keep rows whose batch completed (a semi join on the small manifest)."""

@@ -68,11 +68,12 @@ def test_snapshot_totals_from_handmade_upload(spark):
     rows = [(9, "snap.csv", "h9", None, 1, header)] + [
         (9, "snap.csv", "h9", None, i + 2, cells) for i, cells in enumerate(lines)
     ]
+    # Another snapshot whose only line has no usable price.
+    rows += [(10, "bad.csv", "h10", None, 1, header), (10, "bad.csv", "h10", None, 2, lines[1])]
     df = spark.createDataFrame(
         rows, "upload_id bigint, source_name string, file_hash string, uploaded_at timestamp, line_no bigint, cells array<string>"
     )
     kept = snapshot.snapshot_lines(df)
-    totals = snapshot.totals(kept).first()
-    assert (totals["row_count"], totals["estimated_sales"], totals["total_sales_count"]) == (3, 40.0, 14)
+    assert sorted(map(tuple, snapshot.totals(df).collect())) == [(9, 3, 40.0, 14), (10, 0, 0.0, 0)]
     stores = [(r["rank"], r["store"], r["estimated_sales"]) for r in snapshot.top_stores(kept).collect()]
     assert stores == [(1, "S1", 30.0), (2, "", 10.0), (3, "S2", 0.0)]
