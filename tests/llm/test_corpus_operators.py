@@ -190,6 +190,20 @@ def test_main_text_leaves_the_frame_of_a_page(spark):
     assert found == {1: "A & B\none two\nthree", 2: "only here", 3: "only there", 4: "", 5: ""}
 
 
+def test_main_text_is_the_same_without_article_tags(spark):
+    phrase = "as far as we can tell from here"
+    bodies = [[f"{sentence(200 + i, 40)} {phrase} {sentence(300 + i, 20)}", sentence(400 + i, 3)] for i in range(20)]
+    bodies.append([bodies[0][0], "another version"])
+    pages = []
+    for i, body in enumerate(bodies):
+        text = "".join(f"<p>{b}</p>" for b in body)
+        frame = f"<div>Home</div><div>{{}}</div><div>All rights reserved</div><div>{sentence(500, 30)} {i}</div>"
+        pages.append((i, "http://a.example/", frame.format(text)))
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["text"].split("\n") for r in main_text.extract_main_text(table).collect()}
+    assert found == {i: [*body, str(i)] for i, body in enumerate(bodies)}
+
+
 def test_digests_are_those_of_the_kept_bytes(odd_rows):
     row = repeated_passages.remove_repeated_passages(odd_rows).where("doc_id = 1").first()
     assert hashlib.sha256(row["kept_"]).hexdigest() == hashlib.sha256(row["text"].encode()).hexdigest()
