@@ -1,13 +1,20 @@
 """Log probabilities of texts under a hashed maximum-entropy model, next to a word-count base.
 
-The model predicts each word in two steps.  A softmax over word classes uses features of the
-words before it: the previous word, the one before that (a skip), and the pair of their classes.
-Features are hashed into a weight table of fixed size.  Within its class a word has its smoothed
-share of the training counts.  Words are classed by their last letters, so unseen words have a
-class too, and the probabilities of all words and one unknown word for each class add up to 1.
+The model predicts each word in two steps, a softmax over word classes and one over the words of
+the class.  Both use features of the words before it: the previous word, the one before that (a
+skip), and the pair of their classes.  A class may hold very many words, so its softmax is taken
+along a tree: the hash of a word leads from branch to branch, and each branch has a small softmax of
+its own.  Every softmax starts from the training counts below its branches, so without learned
+weights a word has its smoothed share of the counts.  Words are classed by their last letters, so
+unseen words have a class too, and the probabilities of all words and one unknown word for each
+class add up to 1.
+
+The trees have twice as many leaves as the training texts have distinct words, and the hashed
+weight tables grow with that number too, up to what a task can hold (``MOST_WORDS``).  The few words
+that meet in a leaf share its probability by their counts.
 
 Training runs in rounds of distributed gradient updates.  In a round every task starts from the
-same weights, takes gradient steps over its texts, and returns its weights; Spark averages them
+same weights, takes gradient steps over its texts, and returns the changes; Spark averages them
 by the number of words seen.  Each round uses its own share of the training texts, all rounds
 together every text once.
 
@@ -17,35 +24,47 @@ groups of ``word_groups``: one row for each distinct word of a group, not one fo
 
 from __future__ import annotations
 
+import math
+import pickle
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import held_out, load, texts_of
-from shoplens.llm.text_blocks import TextBlock, column_bytes, signed, text_blocks
+from shoplens.llm.text_blocks import TextBlock, column_bytes, mix, signed, text_blocks
 from shoplens.llm.word_groups import unpack_numbers, word_groups
 from shoplens.session import ensure_checkpoint_dir
 
 CLASSES = 32
 END = CLASSES - 1
-BUCKETS = 2048
 ROUNDS = 2
 STEP_WORDS = 4096
 RATE = 0.7
 CHUNKS = 16
+#: Trees and weight tables stop growing at this number of distinct words.
+MOST_WORDS = 1 << 22
+#: Branches of a tree node at most.
+MOST_BRANCHES = 20
+#: Log count of a branch without words.
+EMPTY = -1e4
 
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def _kinds(names: np.ndarray, last: np.ndarray, before_last: np.ndarray) -> np.ndarray:
-    """Class and feature bucket of words, in one integer each: class + CLASSES * bucket."""
+    """Names of words with their class in the lowest bits."""
     ending = (last.astype(np.uint32) * 257 + before_last) * np.uint32(2654435761) >> np.uint32(16)
-    return (ending % END + CLASSES * (names >> np.uint64(40)).astype(np.uint32) % (CLASSES * BUCKETS)).astype(np.uint32)
+    return names & ~np.uint64(CLASSES - 1) | (ending % END).astype(np.uint64)
+
+
+def _classes(kinds: np.ndarray) -> np.ndarray:
+    return (kinds & kinds.dtype.type(CLASSES - 1)).astype(np.int64)
 
 
 def _block_kinds(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -56,99 +75,204 @@ def _block_kinds(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return _kinds(block.word_names(starts, ends), low[ends - 1], before), first
 
 
+@dataclass
+class Counts:
+    """Training tokens and distinct words of each class; the end of a text is a word of its own."""
+
+    tokens: np.ndarray
+    words: np.ndarray
+
+
 def _context(kinds: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token and its three feature rows; every text gets an end token."""
+    """Kind of each token and its three features; every text gets an end token."""
     texts = len(first) - 1
     at = np.arange(len(kinds)) + np.repeat(np.arange(texts), np.diff(first))
     opens = first[:-1] + np.arange(texts)
     size = len(kinds) + texts
-    classes, buckets = np.full(size, END), np.zeros(size, np.int64)
-    classes[at], buckets[at] = kinds % CLASSES, kinds // CLASSES
+    tokens = np.full(size, END, np.uint64)
+    tokens[at] = kinds
     places = np.arange(size) - np.repeat(opens, np.diff(np.append(opens, size)))
-    one, two = np.roll(buckets, 1), np.roll(buckets, 2)
-    class_one, class_two = np.roll(classes, 1), np.roll(classes, 2)
-    one[places < 1], class_one[places < 1] = 0, END
-    two[places < 2], class_two[places < 2] = 0, END
-    pair = (class_one * CLASSES + class_two) * 40503 % BUCKETS
-    return classes, np.stack([one, BUCKETS + two, 2 * BUCKETS + pair])
-
-
-def _class_log_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log probabilities of all classes for some tokens."""
-    scores = weights[features[0]]
-    scores += weights[features[1]]
-    scores += weights[features[2]]
-    scores += weights[-1]
+    one, two = np.roll(tokens, 1), np.roll(tokens, 2)
+    one[places < 1], two[places < 2] = END, END
+    pair = (_classes(one) * CLASSES + _classes(two)).astype(np.uint64)
+    return tokens, np.stack([mix(one + np.uint64(1)), mix(two + np.uint64(2)), mix(pair + np.uint64(3))])
+
+
+@dataclass
+class Model:
+    """Log counts and weights of the softmax over classes and of those in the word trees.
+
+    ``log_counts`` has one row for each node of a level; the first level is the classes.
+    """
+
+    log_counts: list[np.ndarray]
+    class_weights: np.ndarray
+    word_weights: np.ndarray
+
+    def steps(self, tokens: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The choices that lead to each token: which tokens make one, weights, their rows, log counts, branch."""
+        classes = _classes(tokens)
+        rows = (features >> np.uint64(20)) % np.uint64(len(self.class_weights))
+        yield np.arange(len(tokens)), self.class_weights, rows.astype(np.int64), self.log_counts[0], classes
+        words = np.flatnonzero(classes != END)
+        features, node = features[:, words], classes[words]
+        branches, levels = self.word_weights.shape[1], len(self.log_counts) - 1
+        leaf = _leaves(tokens[words], branches**levels)
+        for level in range(1, levels + 1):
+            branch = leaf // branches ** (levels - level) % branches
+            rows = mix(features + (node * MOST_BRANCHES + level).astype(np.uint64)) % np.uint64(len(self.word_weights))
+            yield words, self.word_weights, rows.astype(np.int64), self.log_counts[level][node], branch
+            node = node * branches + branch
+
+
+def _leaves(kinds: np.ndarray, size: int) -> np.ndarray:
+    """Leaf of each word in the tree of its class."""
+    return ((kinds >> np.uint64(8)) % np.uint64(size)).astype(np.int64)
+
+
+def _log_odds(weights: np.ndarray, rows: np.ndarray, log_counts: np.ndarray) -> np.ndarray:
+    """Log probabilities of all branches for some tokens."""
+    scores = weights[rows[0]]
+    scores += weights[rows[1]]
+    scores += weights[rows[2]]
+    scores += log_counts
     scores -= scores.max(axis=1, keepdims=True)
     scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
     return scores
 
 
+def _pack(value: object) -> bytes:
+    """A value to broadcast; log counts repeat and new weights are zero, so they pack well."""
+    return zstandard.compress(pickle.dumps(value, protocol=5), 1)
+
+
+def _unpack(packed: bytes) -> object:
+    return pickle.loads(zstandard.decompress(packed))
+
+
 def _train(sent):
-    """Gradient steps over a task's texts; the new weights leave in chunks."""
+    """Gradient steps over a task's texts; the changes of the weights leave in chunks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         warnings.simplefilter("ignore", RuntimeWarning)
-        weights, seen = sent.value.copy(), 0
+        start, seen = _unpack(sent.value), 0
+        model = Model(start.log_counts, start.class_weights.copy(), start.word_weights.copy())
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                classes, features = _context(*_block_kinds(block))
-                for at in range(0, len(classes), STEP_WORDS):
-                    wanted, rows = classes[at : at + STEP_WORDS], features[:, at : at + STEP_WORDS]
-                    slope = np.exp(_class_log_odds(weights, rows))
-                    slope[np.arange(len(wanted)), wanted] -= 1.0
-                    for row in rows:
-                        order = np.argsort(row, kind="stable")
-                        opens = np.flatnonzero(np.append(True, row[order][1:] != row[order][:-1]))
-                        count = np.diff(np.append(opens, len(row)))[:, None]
-                        weights[row[order[opens]]] -= RATE * np.add.reduceat(slope[order], opens, axis=0) / (count + 4)
-                seen += len(classes)
+                tokens, features = _context(*_block_kinds(block))
+                for at in range(0, len(tokens), STEP_WORDS):
+                    part = slice(at, at + STEP_WORDS)
+                    for _, weights, rows, log_counts, wanted in model.steps(tokens[part], features[:, part]):
+                        if not len(wanted):
+                            continue
+                        slope = np.exp(_log_odds(weights, rows, log_counts))
+                        slope[np.arange(len(wanted)), wanted] -= 1.0
+                        for row in rows:
+                            order = np.argsort(row)
+                            placed = row[order]
+                            opens = np.flatnonzero(np.append(True, placed[1:] != placed[:-1]))
+                            count = np.diff(np.append(opens, len(row)))[:, None].astype(np.float32)
+                            weights[placed[opens]] -= RATE * np.add.reduceat(slope[order], opens, axis=0) / (count + 4)
+                seen += len(tokens)
         if seen:
-            weighted = np.array_split(weights.astype(np.float64) * seen, CHUNKS)
-            yield pa.record_batch(
-                [
-                    pa.array(range(CHUNKS), pa.int32()),
-                    pa.array([w.astype(np.float32).tobytes() for w in weighted], pa.binary()),
-                    pa.array([seen] * CHUNKS, pa.int64()),
-                ],
-                names=["chunk", "weights", "seen"],
-            )
+            changes = [model.class_weights - start.class_weights, model.word_weights - start.word_weights]
+            yield _chunks(np.concatenate([c.ravel() for c in changes]).astype(np.float16), seen)
 
     return run
 
 
-def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the weights of each chunk as they stream in."""
-    sums: dict[int, np.ndarray] = {}
-    seen: dict[int, int] = {}
-    for batch in batches:
-        for chunk, packed, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            sums[chunk] = sums.get(chunk, 0.0) + np.frombuffer(packed, np.float32).astype(np.float64)
-            seen[chunk] = seen.get(chunk, 0) + n
-    yield pa.record_batch(
+def _chunks(values: np.ndarray, seen: int) -> pa.RecordBatch:
+    return pa.record_batch(
         [
-            pa.array(list(sums), pa.int32()),
-            pa.array([s.tobytes() for s in sums.values()], pa.binary()),
-            pa.array(list(seen.values()), pa.int64()),
+            pa.array(range(CHUNKS), pa.int32()),
+            pa.array([v.tobytes() for v in np.array_split(values, CHUNKS)], pa.binary()),
+            pa.array([seen] * CHUNKS, pa.int64()),
         ],
-        names=["chunk", "weights", "seen"],
+        names=["chunk", "packed", "seen"],
     )
 
 
-def train_weights(texts: DataFrame, class_tokens: np.ndarray) -> np.ndarray:
-    """The class weights after all rounds, from (doc_id, text) rows to learn from."""
-    spark = texts.sparkSession
-    weights = np.zeros((3 * BUCKETS + 1, CLASSES), np.float32)
-    weights[-1] = np.log((class_tokens + 0.5) / (class_tokens + 0.5).sum())
-    schema = "chunk int, weights binary, seen bigint"
+def _add_chunks(kind: type):
+    """Sum the values of each chunk as they stream in, weighted by the tokens seen."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        seen: dict[int, int] = {}
+        for batch in batches:
+            for chunk, packed, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums[chunk] = sums.get(chunk, 0.0) + np.frombuffer(packed, kind).astype(np.float64) * n
+                seen[chunk] = seen.get(chunk, 0) + n
+        yield pa.record_batch(
+            [
+                pa.array(list(sums), pa.int32()),
+                pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary()),
+                pa.array(list(seen.values()), pa.int64()),
+            ],
+            names=["chunk", "packed", "seen"],
+        )
+
+    return run
+
+
+def _summed(rows: DataFrame, task, kind: type) -> tuple[np.ndarray | None, int]:
+    """Sum over the arrays that one task for each core returns, and the tokens seen."""
+    schema = "chunk int, packed binary, seen bigint"
+    chunks = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(task, schema)
+    found = {r["chunk"]: r for r in chunks.repartition(CHUNKS, "chunk").mapInArrow(_add_chunks(kind), schema).collect()}
+    if not found:
+        return None, 0
+    return np.concatenate([np.frombuffer(found[i]["packed"], np.float32) for i in range(CHUNKS)]), found[0]["seen"]
+
+
+def _leaf_counts(size: int):
+    """Smoothed training counts of the leaves of all trees, from the packed words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(CLASSES * size)
+        for batch in batches:
+            for packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                kinds, counts = np.frombuffer(packed[0], np.uint64), np.frombuffer(packed[1], np.int64)
+                new = np.frombuffer(packed[2], bool) & (counts > 0)
+                np.add.at(sums, _classes(kinds[new]) * size + _leaves(kinds[new], size), counts[new] + 0.5)
+        yield _chunks(sums.astype(np.float32), 1)
+
+    return run
+
+
+def untrained_model(words: DataFrame, counts: Counts) -> tuple[Model, np.ndarray]:
+    """The model that follows the counts alone, sized by the distinct words, and its leaf counts."""
+    distinct = min(max(int(counts.words.sum()), CLASSES), MOST_WORDS)
+    wanted = 2 * distinct / END
+    levels = max(1, math.ceil(math.log(wanted, MOST_BRANCHES)))
+    branches = max(2, math.ceil(wanted ** (1 / levels)))
+    leaves, _ = _summed(words.select("kinds", "counts", "firsts"), _leaf_counts(branches**levels), np.float32)
+    leaves = np.zeros(CLASSES * branches**levels, np.float32) if leaves is None else leaves
+    log_counts, below = [], leaves
+    for _ in range(levels):
+        below = below.reshape(-1, branches)
+        log_counts.append(np.where(below > 0, np.log(np.maximum(below, 0.5)), EMPTY).astype(np.float32))
+        below = below.sum(axis=1)
+    log_counts.append(np.log((counts.tokens + 0.5) / (counts.tokens + 0.5).sum()).astype(np.float32)[None])
+    class_weights = np.zeros((max(6144, distinct // 16), CLASSES), np.float32)
+    word_weights = np.zeros((max(8192, distinct // 3), branches), np.float32)
+    return Model(log_counts[::-1], class_weights, word_weights), leaves
+
+
+def train(texts: DataFrame, model: Model) -> Model:
+    """The model after all rounds, from (doc_id, text) rows to learn from."""
     for turn in range(ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
-        sent = spark.sparkContext.broadcast(weights)
-        chunks = share.mapInArrow(_train(sent), schema).repartition(CHUNKS, "chunk").mapInArrow(_add_chunks, schema)
-        parts = {r["chunk"]: np.frombuffer(r["weights"], np.float64) / r["seen"] for r in chunks.collect()}
-        if parts:
-            weights = np.concatenate([parts[i] for i in range(CHUNKS)]).reshape(weights.shape).astype(np.float32)
-    return weights
+        sent = texts.sparkSession.sparkContext.broadcast(_pack(model))
+        changes, seen = _summed(share, _train(sent), np.float16)
+        sent.destroy()
+        if seen:
+            of_classes, of_words = np.split((changes / seen).astype(np.float32), [model.class_weights.size])
+            model = Model(
+                model.log_counts,
+                model.class_weights + of_classes.reshape(model.class_weights.shape),
+                model.word_weights + of_words.reshape(model.word_weights.shape),
+            )
+    return model
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +294,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(signed(group.names[part])),
                     pa.array(np.full(size, group.key)),
                     pa.array(np.arange(at, at + size, dtype=np.int32)),
-                    pa.array(kinds[part].astype(np.int32)),
+                    pa.array(signed(kinds[part])),
                     pa.array(counts[part].astype(np.int64)),
                 ],
                 names=["name", "part", "slot", "kind", "n"],
@@ -184,18 +308,18 @@ def _pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(part):
             continue
         new = is_first & (total > 0)
-        tokens = np.bincount(kind[new] % CLASSES, weights=total[new], minlength=CLASSES).astype(np.int64)
-        words = np.bincount(kind[new] % CLASSES, minlength=CLASSES)
+        tokens = np.bincount(_classes(kind[new]), weights=total[new], minlength=CLASSES).astype(np.int64)
+        words = np.bincount(_classes(kind[new]), minlength=CLASSES)
         order = np.argsort(part, kind="stable")
         cuts = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1])).tolist() + [len(order)]
         rows = []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             at = order[a:b]
-            rows.append((int(part[at[0]]), slot[at].tobytes(), kind[at].tobytes(), total[at].tobytes()))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), *[pa.binary()] * 3), strict=True)]
+            rows.append((int(part[at[0]]), slot[at].tobytes(), kind[at].tobytes(), total[at].tobytes(), is_first[at].tobytes()))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), *[pa.binary()] * 4), strict=True)]
         nothing = [None] * (len(rows) - 1)
         columns += [pa.array([x.tolist(), *nothing], pa.list_(pa.int64())) for x in (tokens, words)]
-        yield pa.record_batch(columns, names=["part", "slots", "kinds", "counts", "class_tokens", "class_words"])
+        yield pa.record_batch(columns, names=["part", "slots", "kinds", "counts", "firsts", "class_tokens", "class_words"])
 
 
 def _number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,29 +332,26 @@ def _number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-@dataclass
-class Counts:
-    """Training tokens and distinct words of each class; the end of a text is a word of its own."""
-
-    tokens: np.ndarray
-    words: np.ndarray
-
-
 def _score(sent):
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        counts, weights = sent.value
+        counts, model, leaves = _unpack(sent.value)
         size = texts["n_words"][0].as_py() if len(texts) else 0
         slots = np.frombuffer(b"".join(words["slots"].to_pylist()), np.int32)
         if len(slots) != size:
             raise RuntimeError("the texts were read in another order the second time; write them to a table first")
-        kinds, totals = np.zeros(size, np.int32), np.zeros(size, np.int64)
-        kinds[slots] = np.frombuffer(b"".join(words["kinds"].to_pylist()), np.int32)
+        kinds, totals = np.zeros(size, np.uint64), np.zeros(size, np.int64)
+        kinds[slots] = np.frombuffer(b"".join(words["kinds"].to_pylist()), np.uint64)
         totals[slots] = np.frombuffer(b"".join(words["counts"].to_pylist()), np.int64)
         all_tokens, all_words = counts.tokens.sum(), counts.words.sum()
         base = np.log10((totals + 0.5) / (all_tokens + 0.5 * (all_words + 1)))
         base_end = np.log10((counts.tokens[END] + 0.5) / (all_tokens + 0.5 * (all_words + 1)))
         room = counts.tokens + 0.5 * (counts.words + 1)
-        inside = np.log10((totals + 0.5) / room[kinds % CLASSES])
+        classes, tree = _classes(kinds), len(leaves) // CLASSES
+        # An unknown word has its class's share of one unseen word; the trees divide the rest.
+        inside = np.log10(0.5 / room[classes])
+        seen = totals > 0
+        leaf = leaves[classes[seen] * tree + _leaves(kinds[seen], tree)]
+        inside[seen] = np.log10((totals[seen] + 0.5) / leaf * (1 - 0.5 / room[classes[seen]]))
         inside_end = np.log10((counts.tokens[END] + 0.5) / room[END])
         numbers = [unpack_numbers(x.as_buffer()) for x in texts["numbers"]]
         sizes = np.array([len(n) for n in numbers], np.int64)
@@ -243,13 +364,15 @@ def _score(sent):
             text = np.repeat(np.arange(to - at), sizes[at:to])
             known[at:to] = np.bincount(text, weights=totals[flat] > 0, minlength=to - at)
             base_scores[at:to] = np.bincount(text, weights=base[flat], minlength=to - at) + base_end
-            classes, features = _context(kinds[flat], first)
-            log_odds = np.empty(len(classes))
-            for a in range(0, len(classes), STEP_WORDS):
-                wanted = classes[a : a + STEP_WORDS]
-                log_odds[a : a + STEP_WORDS] = _class_log_odds(weights, features[:, a : a + STEP_WORDS])[
-                    np.arange(len(wanted)), wanted
-                ]
+            tokens, features = _context(kinds[flat], first)
+            is_seen = np.ones(len(tokens), bool)
+            is_seen[np.arange(len(flat)) + text] = seen[flat]
+            log_odds = np.zeros(len(tokens))
+            for a in range(0, len(tokens), STEP_WORDS):
+                part = slice(a, a + STEP_WORDS)
+                for level, (which, weights, rows, log_counts, wanted) in enumerate(model.steps(tokens[part], features[:, part])):
+                    odds = _log_odds(weights, rows, log_counts)[np.arange(len(wanted)), wanted]
+                    log_odds[a + which] += odds if level == 0 else np.where(is_seen[a + which], odds, 0.0)
             token_text = np.repeat(np.arange(to - at), sizes[at:to] + 1)
             scores[at:to] = (
                 np.bincount(token_text, weights=log_odds, minlength=to - at) / np.log(10)
@@ -285,12 +408,12 @@ def score_texts(documents: DataFrame, is_held_out) -> DataFrame:
     texts = texts_of(documents).select("doc_id", is_held_out.alias("held_out"), "text")
     by_name = Window.partitionBy("name").orderBy("part")
     words = (
-        texts.mapInArrow(_count_words, "name bigint, part bigint, slot int, kind int, n bigint")
+        texts.mapInArrow(_count_words, "name bigint, part bigint, slot int, kind bigint, n bigint")
         .withColumn("total", F.sum("n").over(by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         .select("part", "slot", "kind", "total", (F.row_number().over(by_name) == 1).alias("is_first"))
         .mapInArrow(
             _pack_counts,
-            "part bigint, slots binary, kinds binary, counts binary, class_tokens array<bigint>, class_words array<bigint>",
+            "part bigint, slots binary, kinds binary, counts binary, firsts binary, class_tokens array<bigint>, class_words array<bigint>",
         )
         .checkpoint()
     )
@@ -300,14 +423,15 @@ def score_texts(documents: DataFrame, is_held_out) -> DataFrame:
     learned = texts.where(~F.col("held_out"))
     counts.tokens[END] = learned.count()
     counts.words[END] = int(counts.tokens[END] > 0)
-    weights = train_weights(learned.select("doc_id", "text"), counts.tokens)
+    model, leaves = untrained_model(words, counts)
+    model = train(learned.select("doc_id", "text"), model)
     numbers = texts.mapInArrow(
         _number_texts, "part bigint, doc_id bigint, held_out boolean, numbers binary, n_words int"
     )
     scored = (
         numbers.groupBy("part")
         .cogroup(words.select("part", "slots", "kinds", "counts").groupBy("part"))
-        .applyInArrow(_score(spark.sparkContext.broadcast((counts, weights))), _SCORES)
+        .applyInArrow(_score(spark.sparkContext.broadcast(_pack((counts, model, leaves)))), _SCORES)
     )
     return scored.withColumn("train_tokens", F.lit(int(counts.tokens.sum())).cast("bigint"))
 

@@ -13,6 +13,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import bpe, chat_snapshots, decontamination, language_id, language_model, main_text
 from shoplens.llm import near_duplicates, quality_classifier, quality_rules, repeated_passages
@@ -151,6 +152,17 @@ def test_text_scores_count_tokens_and_are_finite(odd_rows, rows, no_rows):
     assert language_model.score_texts(no_rows, held_out(5, 1)).count() == 0
 
 
+def test_text_scores_know_which_word_follows(spark):
+    words = [f"{w}ing" for w in "go sleep walk read sing talk cook play".split()]
+    texts = [" ".join((words[i % 8 :] + words[: i % 8]) * 20) for i in range(100)]
+    rows = [*enumerate(texts), (100, " ".join(words * 20)), (101, " ".join(words[::-1] * 20))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") >= 100).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 40
+    assert found[100]["score"] > found[100]["base_score"] + 40
+
+
 def test_quality_measurements_match_plain_python(odd_rows, rows, spark):
     extra = [(20, "a b c a b c\nsame\nsame\n\n\n", None, None), (21, "x x x x | # $", None, None)]
     docs = odd_rows.unionByName(spark.createDataFrame(extra, DOCS))
