@@ -315,13 +315,13 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each component the smallest id stays.
 
-    Repeated rows of a kept document stay once.  Rows without a doc_id cannot be told apart and
-    all stay.
+    Rows that repeat the id and text of a kept document stay once; another text under the same id
+    stays too.  Rows without a doc_id cannot be told apart and all stay.
     """
     found = near_duplicate_components(documents, shingle_words, percent)
     dropped = found.where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
     key, turn = documents["doc_id"].cast("bigint"), free_name(documents, "turn")
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    order = Window.partitionBy("doc_id", "text").orderBy("doc_id")
     named = documents.where("doc_id is not null").join(dropped, key == dropped["dropped"], "left_anti")
     named = named.withColumn(turn, F.row_number().over(order)).where(F.col(turn) == 1).drop(turn)
     return named.unionByName(documents.where("doc_id is null"))

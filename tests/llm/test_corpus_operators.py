@@ -91,6 +91,13 @@ def test_near_duplicates_match_brute_force(odd_rows, rows, no_rows):
     assert near_duplicates.near_duplicate_components(no_rows).count() == 0
 
 
+def test_texts_that_share_an_id_all_stay(spark):
+    one, other = sentence(600, 60), sentence(601, 60)
+    docs = spark.createDataFrame([(1, one), (1, other), (1, one), (2, one), (3, None), (3, None)], "doc_id bigint, text string")
+    kept = [(r["doc_id"], r["text"]) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, other), (3, None)], key=str)
+
+
 def test_benchmark_passages_are_found_with_edits(spark, odd_rows):
     passage = sentence(50, 30)
     edited = passage[:60] + "zz" + passage[63:]
