@@ -7,7 +7,8 @@ dictionary's share alive in long texts, which would otherwise become their own d
 A-Z are compressed in lower case, and ASCII digits and symbols are left out on both sides.
 
 The dictionaries are the only thing learned.  They hold ``SAMPLE_SLOTS`` excerpts of
-``EXCERPT_CHARS`` a language: the texts with the smallest hash in each slot.
+``EXCERPT_CHARS`` a language: from the texts with the smallest hash in each slot, each at a place that
+another hash of the text picks, so a header that many texts share does not fill the dictionary.
 """
 
 from __future__ import annotations
@@ -46,9 +47,11 @@ def language_dictionaries(examples: DataFrame) -> dict[str, bytes]:
     order of their number of examples, which decides ties.
     """
     turn = F.xxhash64("text")
+    places = F.greatest(F.char_length("text") - EXCERPT_CHARS + 1, F.lit(1))
+    excerpt = F.col("text").substr(F.pmod(F.hash("text"), places) + 1, F.lit(EXCERPT_CHARS))
     rows = (
         examples.where("lang is not null and text is not null and text rlike '\\\\p{L}'")
-        .select("lang", F.substring("text", 1, EXCERPT_CHARS).alias("excerpt"), turn.alias("turn"))
+        .select("lang", excerpt.alias("excerpt"), turn.alias("turn"))
         .groupBy("lang", F.pmod("turn", F.lit(SAMPLE_SLOTS)).alias("slot"))
         .agg(F.min_by("excerpt", F.struct("turn", "excerpt")).alias("excerpt"), F.count("*").alias("examples"))
         .orderBy("lang", "slot")

@@ -151,6 +151,19 @@ def test_languages_are_told_apart(spark, odd_rows):
     assert {r["lang_pred"] for r in odd if r["doc_id"] in (5, 6, 7)} == {"und"}
 
 
+def test_languages_are_learned_below_a_shared_header(spark):
+    def text(seed: int, letters: str) -> str:
+        words = sentence(0, 150).translate(str.maketrans("abcdefgh", letters)).split()
+        return " ".join(random.Random(seed).choices(words, k=300))
+
+    header = sentence(700, 100)
+    rows = [(i, text(i, "etaoinsh" if i % 2 else "qwxzkvjp"), "one" if i % 2 else "two") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    examples = docs.where("doc_id < 80").withColumn("text", F.concat(F.lit(header + " "), "text"))
+    found = language_id.identify_language(docs.where("doc_id >= 80"), language_id.language_dictionaries(examples)).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in found)
+
+
 def test_text_scores_count_tokens_and_are_finite(odd_rows, rows, no_rows):
     found = language_model.score_texts(odd_rows, held_out(5, 1)).collect()
     assert len(found) == len(rows)
