@@ -28,8 +28,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import load
+from shoplens.llm.text_blocks import column_bytes
+from shoplens.llm.word_groups import word_groups
 
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What each byte of a text becomes: letters in lower case, bytes outside ASCII as they are, others a space.
+TERM_BYTES = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], np.uint8)
+#: Texts counted at once, and rows sent to Spark at once.
+GROUP_BYTES, BATCH_ROWS = 16 << 20, 1 << 16
 MIN_TEXTS = 10
 TOP_TERMS = 10
 #: Terms of a stripe, groups of a block, and cells of a leaf; powers of two.
@@ -41,8 +46,6 @@ LEAF_PAIRS = 64
 #: The audit of the table ``documents`` in DuckDB SQL.
 SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql")
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 def _points(count: str, total: str, terms: str) -> Column:
     """A term's share of a billion points, exact for counts of any size."""
@@ -54,22 +57,44 @@ def _difference(p: str, q: str) -> Column:
     return F.expr(f"(({p}) - ({q})) * (({p}) - ({q})) div (({p}) + ({q}))")
 
 
+def _only_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with its texts in lower case and a space for every character between terms."""
+    data, offsets = column_bytes(batch.column(2))
+    texts = pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(offsets), pa.py_buffer(TERM_BYTES[data]))
+    return batch.set_column(2, "text", texts)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, source, term, count, texts) of some megabytes of texts at a time."""
+    for group in word_groups(map(_only_terms, batches), with_words=True, group_bytes=GROUP_BYTES):
+        terms = group.words()
+        width = max(1, len(terms))
+        rows = pa.Table.from_batches([block.rows for block in group.blocks]).combine_chunks()
+        langs, sources = (rows[name].combine_chunks().dictionary_encode() for name in ("lang", "source"))
+        owner = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+        found = np.concatenate([block.in_group[block.numbers] for block in group.blocks]).astype(np.int64)
+        lengths = np.concatenate([np.diff(block.first) for block in group.blocks])
+        in_text, times = np.unique(np.repeat(np.arange(len(rows)), lengths) * width + found, return_counts=True)
+        cells, place = np.unique(owner[in_text // width] * width + in_text % width, return_inverse=True)
+        owners, numbers = np.divmod(cells, width)
+        counted = pa.record_batch(
+            [langs.dictionary.take(pa.array(owners // len(sources.dictionary))),
+             sources.dictionary.take(pa.array(owners % len(sources.dictionary))),
+             terms.take(pa.array(numbers)).cast(pa.string()),
+             pa.array(np.bincount(place, times, len(cells)).astype(np.int64)), pa.array(np.bincount(place, minlength=len(cells)))],
+            names=["lang", "source", "term", "count", "texts"],
+        )
+        for first in range(0, len(counted), BATCH_ROWS):
+            yield counted.slice(first, BATCH_ROWS)
+
+
 def term_counts(documents: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """(lang, source, term, count, lang_count) of the terms in at least ``min_texts`` texts of their language."""
-    terms = F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS)
-    ordered = documents.select("lang", "source", F.sort_array(terms).alias("terms"))
-    # In sorted order the first of equal terms counts the text, all of them count the occurrences.
-    marked = F.transform(
-        "terms",
-        lambda term, i: F.struct(
-            term.alias("term"), F.when((i > 0) & (term == F.get("terms", i - 1)), 0).otherwise(1).alias("texts")
-        ),
-    )
     per_group = (
-        ordered.select("lang", "source", F.inline(marked))
-        .where("term <> ''")
+        documents.select("lang", "source", "text")
+        .mapInArrow(_count_terms, "lang string, source string, term string, count bigint, texts bigint")
         .groupBy("lang", "source", "term")
-        .agg(F.count("*").alias("count"), F.sum("texts").alias("texts"))
+        .agg(F.sum("count").alias("count"), F.sum("texts").alias("texts"))
     )
     same_term = Window.partitionBy("lang", "term")
     return (
