@@ -170,33 +170,42 @@ def fit_toxicity_model(sample: DataFrame) -> ToxicityModel | None:
                                   names=["doc_id", "label", "features"])
 
     rows = sample.select("doc_id", "label", "text").mapInArrow(select, "doc_id bigint, label int, features binary")
-    share = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SHARES)).cast("int")
-    rows = rows.withColumn("share", share).checkpoint()
+    # Each share lies in one partition, so the rounds read it without moving it again.
+    rows = rows.withColumn("share", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SHARES)).cast("int"))
+    rows = rows.repartition(SHARES, "share").sortWithinPartitions("share", F.xxhash64("doc_id"), "doc_id").checkpoint()
     state = Ftrl.new(len(slots))
-    for number in range(ROUNDS):
-        state = _learn_round(rows, state, costs, number)
+    for _ in range(ROUNDS):
+        state = _learn_round(rows, state, costs)
     weights = state.weights(slice(None))
     used = np.flatnonzero(weights[1:])
     return ToxicityModel(slots[used], weights[1:][used].astype(np.float32), float(weights[0]))
 
 
-def _learn_round(rows: DataFrame, state: Ftrl, costs: dict[int, float], number: int) -> Ftrl:
+def _learn_round(rows: DataFrame, state: Ftrl, costs: dict[int, float]) -> Ftrl:
     """Let every share learn from the common state, and average what they changed."""
     sent = rows.sparkSession.sparkContext.broadcast(state)
 
-    def learn(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Ftrl(sent.value.z.copy(), sent.value.n.copy())
-        for batch in batches:
-            for label, features in zip(batch["label"].to_pylist(), batch["features"].to_pylist(), strict=True):
-                own.learn(np.frombuffer(features, np.int32), label, costs[label])
-        changed = np.flatnonzero(own.n != sent.value.n)
-        yield pa.record_batch(
-            [pa.array(changed), pa.array((own.z - sent.value.z)[changed]), pa.array((own.n - sent.value.n)[changed])],
+    def changed(own: Ftrl) -> pa.RecordBatch:
+        at = np.flatnonzero(own.n != sent.value.n)
+        return pa.record_batch(
+            [pa.array(at), pa.array((own.z - sent.value.z)[at]), pa.array((own.n - sent.value.n)[at])],
             names=["feature", "z", "n"],
         )
 
-    ordered = rows.repartition(SHARES, "share").sortWithinPartitions("share", F.xxhash64("doc_id", F.lit(number)), "doc_id")
-    changes = ordered.groupBy("share").applyInArrow(learn, "feature bigint, z double, n double")
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, own = None, None
+        for batch in batches:
+            columns = (batch[name].to_pylist() for name in ("share", "label", "features"))
+            for row_share, label, features in zip(*columns, strict=True):
+                if row_share != share:
+                    if own:
+                        yield changed(own)
+                    share, own = row_share, Ftrl(sent.value.z.copy(), sent.value.n.copy())
+                own.learn(np.frombuffer(features, np.int32), label, costs[label])
+        if own:
+            yield changed(own)
+
+    changes = rows.mapInArrow(learn, "feature bigint, z double, n double")
     changes = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
     at = changes["feature"].to_numpy()  # at most one row per feature
     state = Ftrl(state.z.copy(), state.n.copy())
