@@ -284,6 +284,17 @@ INTEGER_LIMITS: dict[str, tuple[int, int]] = {
     "confirmation_page": (0, INT_MAX),
 }
 
+def column_type(name: str) -> str:
+    """SQL type of a canonical column."""
+    if name in MONEY_COLUMNS:
+        return "decimal(18,2)"
+    if name in DATE_COLUMNS:
+        return "timestamp_ntz"
+    if name in INTEGER_COLUMNS:
+        return "bigint" if name in ("impressions", "clicks") else "int"
+    return "string"
+
+
 # Maximum characters of text fields; any other text field allows 64.
 TEXT_LIMITS: dict[str, int] = {
     "user_name": 255, "email": 255, "product_name": 255,

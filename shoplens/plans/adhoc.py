@@ -80,8 +80,3 @@ def file_identity(spark: SparkSession, path: str, glob: str = "*", max_bytes: in
         F.sha2(F.col("content"), 256).alias("file_hash"),
         (F.col("length") > max_bytes).alias("too_large"),
     )
-
-
-def upload_file_identity(spark: SparkSession, root: str) -> DataFrame:
-    """Identity of every file landed in the store folder."""
-    return file_identity(spark, root, "*.parquet")

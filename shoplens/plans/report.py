@@ -3,14 +3,18 @@
 Every part of the report is a DataFrame: metric rows of the four domains, the GMV
 baselines, valuable anomalies, section availability, data-quality warnings, the four
 recommendation rules and the key findings.  The full report is their union in one long
-table, computed without collecting anything to the driver.  When tables are missing the
-dependent metrics keep their rows with a ``missing_<table>`` reason, and the missing
-dependencies are read back from those reasons.
+table, computed without collecting anything to the driver.  Each metric declares the columns it
+needs.  Where a table or column is missing, the metrics that need it keep their rows with a
+``missing_<name>`` reason, the others are computed all the same, and the missing dependencies
+are read back from those reasons.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from shoplens.contracts import (
     STORED_TABLES,
     TIME_COLUMNS,
     MetricConfig,
+    column_type,
 )
 from shoplens.functions.columns import METRIC_VALUE
 from shoplens.functions.metrics import METRIC_SCHEMA
@@ -29,58 +34,104 @@ from shoplens.operators.windows import check_period, fmt
 from shoplens.plans import ads, anomaly, compare, products, sales, users
 from shoplens.sources.store import Store, Tables
 
-USER_METRICS = ("uv", "pv", "new_visitors", "old_visitors", "order_conversion", "payment_conversion",
-                "overall_conversion", "cart_rate", "repeat_rate", "new_customer_share")
-AD_METRICS = ("spend", "ctr", "cpm", "cpc", "direct_roi", "indirect_roi", "roi_7d")
+Needs = tuple[tuple[str, str], ...]
 
 
-def _missing(tables: Tables, names) -> str | None:
-    for n in names:
-        if n not in tables:
-            return f"missing_{n}"
-    return None
-
-
-def _unavailable_rows(spark: SparkSession, names, reason: str) -> DataFrame:
-    return spark.createDataFrame([(n, None, False, reason) for n in names], METRIC_SCHEMA)
+@dataclass(frozen=True)
+class MetricJob:
+    """A job that computes several metrics, and the (table, column) pairs that each of them needs.
 
+    ``refines`` lists columns that only make the metrics finer: without them the job treats their values as blank.
+    """
 
-def _guarded(spark: SparkSession, tables: Tables, needs, names, build) -> DataFrame:
-    reason = _missing(tables, needs)
-    return _unavailable_rows(spark, names, reason) if reason else build()
+    build: Callable[[Tables, object, object], DataFrame]
+    needs: dict[str, Needs]
+    refines: Needs = ()
+
+    def rows(self, spark: SparkSession, tables: Tables, start, end) -> DataFrame:
+        """Metric rows; a metric without one of its inputs is unavailable, the others are computed."""
+        reasons = {metric: missing_input(tables, needs) for metric, needs in self.needs.items()}
+        lacking = [(metric, None, False, reason) for metric, reason in reasons.items() if reason]
+        rows = spark.createDataFrame(lacking, METRIC_SCHEMA)
+        if len(lacking) == len(reasons):
+            return rows
+        inputs = {pair for needs in self.needs.values() for pair in needs} | set(self.refines)
+        computed = self.build(with_blank_inputs(spark, tables, inputs), start, end)
+        present = [metric for metric, reason in reasons.items() if not reason]
+        return rows.unionByName(computed.where(F.col("metric").isin(present)))
+
+
+def missing_input(tables: Tables, needs: Needs) -> str | None:
+    """``missing_<table>`` or ``missing_<column>`` for the first input that the tables lack."""
+    for table, column in needs:
+        if table not in tables:
+            return f"missing_{table}"
+        if column not in tables[table].columns:
+            return f"missing_{column}"
+    return None
 
 
-def user_metric_rows(spark: SparkSession, tables: Tables, start, end) -> DataFrame:
-    traffic = _guarded(spark, tables, ["traffic_visit"], USER_METRICS[:4],
-                       lambda: users.compute_traffic_metrics(tables, start, end))
-    conversion = _guarded(spark, tables, ["traffic_visit", "order_info", "payment_info"], USER_METRICS[4:7],
-                          lambda: users.compute_conversion_metrics(tables, start, end))
-    cart = _guarded(spark, tables, ["traffic_visit", "behavior_info"], ["cart_rate"],
-                    lambda: users.compute_cart_rate(tables, start, end))
-    customers = _guarded(spark, tables, ["order_info", "payment_info"], USER_METRICS[8:],
-                         lambda: users.compute_customer_metrics(tables, start, end))
-    return traffic.unionByName(conversion).unionByName(cart).unionByName(customers)
+def with_blank_inputs(spark: SparkSession, tables: Tables, inputs: Iterable[tuple[str, str]]) -> dict[str, DataFrame]:
+    """The tables with every absent input column as null, and absent tables empty."""
+    filled = dict(tables)
+    for table, column in sorted(inputs):
+        if table not in filled:
+            filled[table] = spark.createDataFrame([], "_none string")
+        if column not in filled[table].columns:
+            filled[table] = filled[table].withColumn(column, F.lit(None).cast(column_type(column)))
+    return filled
 
 
-def ad_metric_rows(spark: SparkSession, tables: Tables, start, end) -> DataFrame:
-    base = _guarded(spark, tables, ["ads_info", "ad_attribution"], AD_METRICS[:6],
-                    lambda: ads.compute_ad_metrics(tables, start, end))
-    roi = _guarded(spark, tables, ["ads_info", "ad_attribution"], ["roi_7d"],
-                   lambda: ads.compute_roi_lookback(tables, start, end))
-    return base.unionByName(roi)
+VISIT_TIME, VISITOR = ("traffic_visit", "visited_at"), ("traffic_visit", "user_id")
+ORDERING: Needs = (("order_info", "order_time"), ("order_info", "user_id"))
+PAYING: Needs = (
+    ("payment_info", "paid_at"), ("payment_info", "payment_status"), ("payment_info", "order_id"),
+    ("order_info", "order_id"), *ORDERING,
+)
+AD_DAY, AD_COST = ("ads_info", "ad_date"), ("ads_info", "cost")
+ATTRIBUTED: Needs = (
+    AD_DAY, AD_COST, ("ads_info", "ad_id"), ("ad_attribution", "ad_id"), ("ad_attribution", "attributed_at"),
+    ("ad_attribution", "attribution_amount"),
+)
+DEVICE, ATTRIBUTION_TYPE = ("traffic_visit", "device_id"), ("ad_attribution", "attribution_type")
+
+USER_JOBS = (
+    MetricJob(
+        users.compute_traffic_metrics,
+        {"pv": (VISIT_TIME,)} | dict.fromkeys(("uv", "new_visitors", "old_visitors"), (VISIT_TIME, VISITOR)),
+        refines=(DEVICE,),
+    ),
+    MetricJob(
+        users.compute_conversion_metrics,
+        {"order_conversion": (VISIT_TIME, VISITOR, *ORDERING), "payment_conversion": PAYING,
+         "overall_conversion": (VISIT_TIME, VISITOR, *PAYING)},
+        refines=(DEVICE,),
+    ),
+    MetricJob(
+        users.compute_cart_rate,
+        {"cart_rate": (VISIT_TIME, VISITOR, ("behavior_info", "occurred_at"), ("behavior_info", "event_type"))},
+        refines=(DEVICE, ("traffic_visit", "visit_id"), ("behavior_info", "visit_id"), ("behavior_info", "user_id")),
+    ),
+    MetricJob(users.compute_customer_metrics, {"repeat_rate": PAYING, "new_customer_share": PAYING}),
+)
+AD_JOBS = (
+    MetricJob(
+        ads.compute_ad_metrics,
+        {"spend": (AD_DAY, AD_COST), "ctr": (AD_DAY, ("ads_info", "clicks"), ("ads_info", "impressions")),
+         "cpm": (AD_DAY, AD_COST, ("ads_info", "impressions")), "cpc": (AD_DAY, AD_COST, ("ads_info", "clicks")),
+         "direct_roi": ATTRIBUTED, "indirect_roi": ATTRIBUTED},
+        refines=(ATTRIBUTION_TYPE,),
+    ),
+    MetricJob(ads.compute_roi_lookback, {"roi_7d": ATTRIBUTED}, refines=(ATTRIBUTION_TYPE,)),
+)
 
 
 def all_metric_rows(spark: SparkSession, tables: Tables, start, end) -> DataFrame:
-    """(domain, metric, value, available, reason) of every report metric."""
-    parts = [
-        sales.compute_sales_metrics(spark, tables, start, end).withColumn("domain", F.lit("sales")),
-        user_metric_rows(spark, tables, start, end).withColumn("domain", F.lit("users")),
-        ad_metric_rows(spark, tables, start, end).withColumn("domain", F.lit("ads")),
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.select("domain", "metric", "value", "available", "reason")
+    """(domain, metric, value, available, reason) of every report metric, whatever tables and columns there are."""
+    parts = [sales.compute_sales_metrics(spark, tables, start, end).withColumn("domain", F.lit("sales"))]
+    for domain, jobs in (("users", USER_JOBS), ("ads", AD_JOBS)):
+        parts += [job.rows(spark, tables, start, end).withColumn("domain", F.lit(domain)) for job in jobs]
+    return reduce(DataFrame.unionByName, parts).select("domain", "metric", "value", "available", "reason")
 
 
 def missing_dependencies(metric_rows: DataFrame) -> DataFrame:

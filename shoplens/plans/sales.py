@@ -43,6 +43,8 @@ SALES_METRICS = (
     "average_order_value", "item_unit_price", "refund_rate", "return_rate",
 )
 
+SALES_TABLES = ("order_info", "order_item", "payment_info", "refund_info")
+
 DISCOUNTS = ("coupon_discount", "promotion_discount", "shipping_fee")
 
 
@@ -366,7 +368,7 @@ def gmv_daily_dense(spark: SparkSession, root: str, start=SERIES_START, end=SERI
 
 def sales_metrics(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """The eight sales metrics over the committed store."""
-    tables = Store(spark, root).tables(["order_info", "order_item", "payment_info", "refund_info"])
+    tables = Store(spark, root).tables(SALES_TABLES)
     return compute_sales_metrics(spark, tables, start, end)
 
 

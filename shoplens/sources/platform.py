@@ -1,56 +1,88 @@
-"""Commerce-platform page pulls, landed as files and read back as a batch.
-
-A platform connector returns pages of loosely typed rows for one resource at a time:
-``(resource, cursor, next_cursor, rows array<map<string,string>>)``.  Pulling is an
-outside-world side effect; what belongs on Spark is reading the landed pages: every row
-of every page is exploded with its position, kept when its resource time lies in the
-requested range, and deduplicated on ``(resource, cursor, position)`` so a page landed
-twice (a retried pull) counts once.  The cursor chain replaces the platform cursor as
-the checkpoint: a pull resumes from the last landed ``next_cursor``.
+"""Records of commerce platforms, read from the pages that a connector fetched.
+
+A platform hands out the records of an account and resource (orders, payments, refunds) page by page:
+each page names the cursor that asks for the next.  What was fetched is not one clean chain.  A page
+may have been fetched again, with newer statuses; it may repeat the last record of the page before; pages of an
+abandoned sync lie about; and a page may be missing.
+
+``reachable_pages`` follows all chains at once from their first pages.  Every turn doubles how far a pointer
+leads, so a chain of a million pages takes some twenty joins.  Of pages with the same cursor the one fetched last
+counts.  ``missing_pages`` lists the cursors that a chain leads to but no page answers: there a pull has to go on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.contracts import TIME_COLUMNS
+from shoplens.functions.columns import in_period
 from shoplens.operators.windows import check_period, fmt
+from shoplens.session import work_path
+from shoplens.sources.store import Store
 
-PAGE_SCHEMA = "resource string, cursor string, next_cursor string, rows array<map<string,string>>"
+CHAIN = ["account_id", "resource"]
+RESOURCES = ("orders", "payments", "refunds")
 
 
-def validate_request(resources: list[str], start, end) -> None:
-    """A pull names at least one resource and a non-empty range."""
-    if not resources:
-        raise ValueError("at least one resource is required")
-    check_period(start, end)
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """Per chain and cursor (null on the first page) the page fetched last, without its rows."""
+    return pages.groupBy(*CHAIN, F.struct("cursor").alias("at")).agg(
+        F.max(F.struct("page_id", "next_cursor")).alias("page")
+    ).select(*CHAIN, "at", "page.page_id", F.when(F.col("page.next_cursor").isNotNull(), F.struct(
+        F.col("page.next_cursor").alias("cursor"))).alias("next"))
 
 
-def landed_rows(pages: DataFrame, resources: list[str], start, end) -> DataFrame:
-    """(resource, cursor, position, row) of landed pages inside [start, end), once each."""
-    validate_request(resources, start, end)
-    s, e = check_period(start, end)
-    exploded = pages.where(F.col("resource").isin(resources)).select(
-        "resource", "cursor", F.posexplode("rows").alias("position", "row")
-    ).dropDuplicates(["resource", "cursor", "position"])
-    time_key = F.create_map(*[x for kv in TIME_COLUMNS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    ts = F.try_element_at(F.col("row"), time_key[F.col("resource")]).try_cast("timestamp_ntz")
-    in_range = (ts >= F.lit(fmt(s)).cast("timestamp_ntz")) & (ts < F.lit(fmt(e)).cast("timestamp_ntz"))
-    return exploded.where(F.coalesce(in_range, F.lit(False)))
+def reached_places(latest: DataFrame) -> DataFrame:
+    """(chain, at) of every cursor that a chain leads to from its first page, with or without a page there."""
+    reached = latest.where("at.cursor is null").select(*CHAIN, "at").checkpoint()
+    leads = latest.where("next is not null").select(*CHAIN, "at", "next").checkpoint()
+    known = reached.count()
+    while True:
+        found = reached.join(leads, [*CHAIN, "at"]).select(*CHAIN, F.col("next").alias("at"))
+        reached = reached.unionByName(found).distinct().checkpoint()
+        count = reached.count()
+        if count == known:
+            return reached
+        known = count
+        further = leads.select(*CHAIN, F.col("at").alias("next"), F.col("next").alias("after"))
+        leads = leads.join(further, [*CHAIN, "next"]).select(*CHAIN, "at", F.col("after").alias("next")).checkpoint()
 
 
-def resume_cursor(pages: DataFrame) -> DataFrame:
-    """Per resource, the cursor a resumed pull continues from: a landed ``next_cursor``
-    that no landed page has as its own cursor (null when the resource is complete)."""
-    landed = pages.select("resource", F.col("cursor").alias("next_cursor"))
-    open_ends = pages.where(F.col("next_cursor").isNotNull()).select("resource", "next_cursor").join(
-        landed, ["resource", "next_cursor"], "left_anti"
+def platform_records(pages: DataFrame, start=None, end=None) -> tuple[DataFrame, DataFrame]:
+    """Records of all reachable pages, each once, and the cursors at which a page is missing.
+
+    A record that several pages hold is taken from the page fetched last; records without an id
+    all count.  With a period, only records with ``start <= occurred_at < end`` are returned.
+    """
+    latest = latest_pages(pages).checkpoint()
+    reached = reached_places(latest)
+    missing = reached.join(latest, [*CHAIN, "at"], "left_anti").select(*CHAIN, F.col("at.cursor").alias("cursor"))
+    rows = (
+        pages.join(latest.join(reached, [*CHAIN, "at"], "left_semi").select("page_id"), "page_id", "left_semi")
+        .select(*CHAIN, "page_id", F.posexplode("rows").alias("position", "record"))
+        .where("record is not null")
+    )
+    nameless = F.when(F.col("record.record_id").isNull(), F.struct("page_id", "position"))
+    records = (
+        rows.groupBy(*CHAIN, F.col("record.record_id").alias("record_id"), nameless.alias("_place"))
+        .agg(F.max_by("record", F.struct("page_id", "position")).alias("record"), F.max("page_id").alias("page_id"))
+        .select(*CHAIN, "record.*", "page_id")
     )
-    resources = pages.select("resource").distinct()
-    return resources.join(open_ends.groupBy("resource").agg(F.min("next_cursor").alias("resume_from")), "resource", "left")
+    if start is not None:
+        s, e = check_period(start, end)
+        records = records.where(in_period("occurred_at", fmt(s), fmt(e)))
+    return records, missing
+
 
+def platform_page_pull(spark: SparkSession, root: str, start=None, end=None, landing: str | None = None) -> DataFrame:
+    """Pull the records of all accounts from the fetched pages and land them.
 
-def as_table(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Landed rows of one resource as text columns, ready for import validation."""
-    return rows.select(*[F.col("row")[c].alias(c) for c in columns])
+    ``landing`` (by default a new folder) gets the tables ``platform_record`` and ``missing_page``.
+    """
+    landing = landing or work_path(spark, "platform", uuid.uuid4().hex)
+    records, missing = platform_records(Store(spark, root).raw("platform_page"), start, end)
+    records.write.mode("overwrite").parquet(f"{landing}/platform_record.parquet")
+    missing.write.mode("overwrite").parquet(f"{landing}/missing_page.parquet")
+    return spark.read.parquet(f"{landing}/platform_record.parquet")

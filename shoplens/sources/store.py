@@ -4,6 +4,9 @@ A stored row counts only when its ``import_batch_id`` names a manifest row with
 ``completed``.  Re-deliveries of the same row by several batches are collapsed so that a
 row differing from another only in ``import_batch_id`` counts once (the copy from the
 smallest batch is kept).
+
+Imports may be written to a folder of their own, laid out like the store.  A store opened
+with that folder reads both as one, so every job sees the imported batches.
 """
 
 from __future__ import annotations
@@ -18,31 +21,49 @@ from shoplens.session import path_exists
 
 MANIFEST = "import_batch"
 BATCH_COLUMN = "import_batch_id"
+#: A mark that the import sets on rows; it does not tell two copies of a row apart.
+OUTLIER_MARK = "is_outlier"
 
 Tables = Mapping[str, DataFrame]
 
 
 class Store:
-    """Parquet tables under one folder, one ``<name>.parquet`` file or folder each."""
+    """Parquet tables under one folder, one ``<name>.parquet`` file or folder each.
+
+    ``imports`` names a second folder with batches that were imported later.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, imports: str | None = None):
         self.spark = spark
         self.root = root
+        self.imports = imports
         self._cache: dict[str, DataFrame] = {}
         self._present: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return "/".join([self.root.rstrip("/"), f"{name}.parquet"])
 
+    def import_path(self, name: str) -> str | None:
+        """Where later imports keep a table; None if there are none."""
+        path = f"{self.imports.rstrip('/')}/{name}.parquet" if self.imports else None
+        return path if path and path_exists(self.spark, path) else None
+
     def has(self, name: str) -> bool:
         if name not in self._present:
-            self._present[name] = path_exists(self.spark, self.path(name))
+            self._present[name] = path_exists(self.spark, self.path(name)) or self.import_path(name) is not None
         return self._present[name]
 
     def raw(self, name: str) -> DataFrame:
         """Every stored row of a table, whatever its batch."""
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            imported = self.import_path(name)
+            parts = [self.spark.read.parquet(self.path(name))] if path_exists(self.spark, self.path(name)) else []
+            if imported:
+                parts.append(self.spark.read.parquet(imported))
+            rows = parts[0] if parts else self.spark.read.parquet(self.path(name))
+            for part in parts[1:]:
+                rows = rows.unionByName(part, allowMissingColumns=True)
+            self._cache[name] = rows
         return self._cache[name]
 
     def manifest(self) -> DataFrame:
@@ -79,10 +100,13 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     A hash aggregate with map-side partial aggregation, so a row delivered many times is
     reduced before the shuffle.
     """
-    content = [c for c in rows.columns if c != BATCH_COLUMN]
+    content = [c for c in rows.columns if c not in (BATCH_COLUMN, OUTLIER_MARK)]
     if BATCH_COLUMN not in rows.columns:
         return rows.dropDuplicates()
-    return rows.groupBy(*content).agg(F.min(BATCH_COLUMN).alias(BATCH_COLUMN)).select(*rows.columns)
+    kept = [F.min(BATCH_COLUMN).alias(BATCH_COLUMN)]
+    if OUTLIER_MARK in rows.columns:
+        kept.append(F.max(OUTLIER_MARK).alias(OUTLIER_MARK))
+    return rows.groupBy(*content).agg(*kept).select(*rows.columns)
 
 
 def align_to_contract(rows: DataFrame, columns: Iterable[str], types: Mapping[str, str] | None = None) -> DataFrame:

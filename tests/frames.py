@@ -8,8 +8,36 @@ from decimal import Decimal
 
 import duckdb
 
+from shoplens.contracts import TABLES, column_type
+
 TOLERANCE = 1e-6
 
+MANIFEST = """batch_id bigint, dataset_id string, source_name string, file_hash string, file_size bigint, table_name string,
+    status string, processed_rows bigint, written_rows bigint, skipped_rows bigint, error_code string,
+    created_at timestamp_ntz, completed_at timestamp_ntz"""
+UPLOADS = """upload_id bigint, source_name string, file_hash string, uploaded_at timestamp_ntz, line_no bigint,
+    cells array<string>"""
+
+
+def table_frame(spark, name: str, rows: list[dict]):
+    """Rows of a canonical table, given as the columns that matter; batch 1 unless they say otherwise."""
+    fields = TABLES[name].fields
+    schema = ", ".join([*(f"{f} {column_type(f)}" for f in fields), "import_batch_id bigint"])
+    return spark.createDataFrame([(*(r.get(f) for f in fields), r.get("import_batch_id", 1)) for r in rows], schema)
+
+
+def write_store(spark, folder: str, tables: dict[str, list[dict]], files: list[list[list[str]]]) -> None:
+    """A made-up store: one completed batch with the given rows, and uploaded files numbered from 1."""
+    for name, rows in tables.items():
+        table_frame(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
+    batch = (1, "d", "old.csv", "old", 1, "order_info", "completed", 1, 1, 0, None, None, None)
+    spark.createDataFrame([batch], MANIFEST).write.parquet(f"{folder}/import_batch.parquet")
+    lines = [
+        (number, f"{number}.csv", f"hash {number}", None, line_no, cells)
+        for number, lines in enumerate(files, 1) for line_no, cells in enumerate(lines, 1)
+    ]
+    spark.createDataFrame(lines, UPLOADS).write.parquet(f"{folder}/upload_rows.parquet")
+
 
 def _norm(value):
     if value is None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from shoplens.plans import adhoc, funnel, ingest, retrieval
 from shoplens.sources.csv_landing import land_csv_files
 from shoplens.sources.markdown import markdown_files
-from shoplens.sources.platform import PAGE_SCHEMA, landed_rows, resume_cursor
+from shoplens.sources.platform import platform_page_pull, platform_records
 from shoplens.sources.store import align_to_contract, read_batches
 
 
@@ -38,19 +40,59 @@ def test_old_batches_gain_new_columns(spark, tmp_path):
     assert aligned.columns == ["order_id", "import_batch_id", "order_status"]
 
 
-def test_pages_land_once_within_range(spark):
-    # Made-up pages of one resource; the second page is landed twice.
+PAGES = """page_id bigint, account_id bigint, resource string, cursor string, next_cursor string, rows array<struct<
+    record_id: string, occurred_at: timestamp_ntz, order_id: string, buyer_id: string, amount: decimal(18,2), status: string>>"""
+
+
+def page(page_id, cursor, following, *records, account=1):
+    """A made-up page; each record is (id, day of March, status)."""
+    rows = [(name, datetime(2026, 3, day) if day else None, None, None, None, status) for name, day, status in records]
+    return page_id, account, "orders", cursor, following, rows
+
+
+def test_chains_of_platform_pages(spark):
     pages = spark.createDataFrame([
-        ("order_info", "c1", "c2", [{"order_id": "a", "order_time": "2026-03-02 10:00:00"},
-                                    {"order_id": "b", "order_time": "2026-05-01 00:00:00"}]),
-        ("order_info", "c2", "c3", [{"order_id": "c", "order_time": "2026-03-03 00:00:00"}]),
-        ("order_info", "c2", "c3", [{"order_id": "c", "order_time": "2026-03-03 00:00:00"}]),
-    ], PAGE_SCHEMA)
-    rows = landed_rows(pages, ["order_info"], "2026-03-01", "2026-04-01")
-    assert sorted(r["row"]["order_id"] for r in rows.collect()) == ["a", "c"]
-    assert resume_cursor(pages).first()["resume_from"] == "c3"
-    with pytest.raises(ValueError):
-        landed_rows(pages, [], "2026-03-01", "2026-04-01")
+        page(9, None, "a", ("r1", 1, "paid"), ("r2", 2, "paid")),
+        page(2, "a", "b", ("r3", 3, "pending")),
+        page(3, "a", "b", ("r3", 3, "paid"), (None, 4, "x"), (None, 4, "x")),  # fetched again
+        page(1, "b", "c", ("r3", 3, "pending"), ("r4", None, "paid")),  # repeats r3 from an older fetch
+        page(5, "c", None, ("r5", 9, "paid")),
+        page(20, "lost", "b", ("r9", 1, "paid")),  # no cursor leads here
+        page(6, None, "p", ("r1", 5, "paid"), account=2),
+        page(7, "q", None, ("r2", 5, "paid"), account=2),  # behind the missing page "p"
+        page(8, None, "x", ("r1", 6, "paid"), account=3),
+        page(10, "x", "y", ("r2", 6, "paid"), account=3),
+        page(11, "y", "x", ("r3", 6, "paid"), account=3),  # leads back
+        page(12, "z", None, account=4),
+    ], PAGES)
+    records, missing = platform_records(pages)
+    found = sorted((r.account_id, r.record_id or "", r.status, r.page_id) for r in records.collect())
+    assert found == [
+        (1, "", "x", 3), (1, "", "x", 3), (1, "r1", "paid", 9), (1, "r2", "paid", 9), (1, "r3", "paid", 3),
+        (1, "r4", "paid", 1), (1, "r5", "paid", 5), (2, "r1", "paid", 6),
+        (3, "r1", "paid", 8), (3, "r2", "paid", 10), (3, "r3", "paid", 11),
+    ]
+    assert [tuple(r) for r in missing.collect()] == [(2, "orders", "p")]
+    some, _ = platform_records(pages, "2026-03-02", "2026-03-04")
+    assert sorted(r.record_id for r in some.collect()) == ["r2", "r3"]
+
+
+def test_pages_of_the_store_follow_every_chain(spark, small_store):
+    pages = spark.read.parquet(f"{small_store}/platform_page.parquet").collect()
+    latest = {}
+    for p in sorted(pages, key=lambda p: p.page_id):
+        latest[p.account_id, p.resource, p.cursor] = p
+    expected = {}
+    for account, resource in {(p.account_id, p.resource) for p in pages}:
+        at, first = None, True
+        while (first or at is not None) and (p := latest.get((account, resource, at))):
+            for r in p.rows:
+                known = expected.get((account, resource, r.record_id), (0,))
+                expected[account, resource, r.record_id] = max(known, (p.page_id, r.status), key=lambda x: x[0])
+            at, first = p.next_cursor, False
+    found = {(r.account_id, r.resource, r.record_id): (r.page_id, r.status)
+             for r in platform_page_pull(spark, small_store).collect()}
+    assert found == expected
 
 
 def test_read_only_questions(spark, small_store):
