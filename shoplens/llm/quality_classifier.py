@@ -6,9 +6,10 @@ feature indicator is scaled by its log-count ratio: how much more often the feat
 labelled 1 than in those labelled 0.  A linear model with hinge loss is then fitted on these
 scaled vectors by dual coordinate descent.
 
-The ratios come from every labelled text, counted by Spark.  The linear model is fitted on at
-most ``max_rows`` labelled texts, which bounds the memory of the fit; they are those with the
-smallest hashes of their ids, so the choice is the same in every run.  Scoring is a map over
+The ratios come from at most ``LABELLED_ROWS`` labelled texts, counted by Spark, and the linear model from at
+most ``max_rows`` of them, which bounds the memory of the fit; they are those with the
+smallest hashes of their ids, so the choice is the same in every run.  The labels are chosen first and sent to the
+tasks that read the texts, so texts are never moved to meet their labels.  Scoring is a map over
 all texts with the model (one number per feature) sent to the tasks.
 """
 
@@ -31,6 +32,7 @@ LENGTHS, SHARES = 24, 16
 FEATURES = STRINGS + LENGTHS * SHARES
 #: Weight of the variety feature beside the hundreds of string features of a text.
 VARIETY_WEIGHT = 4.0
+LABELLED_ROWS = 200_000
 FIT_ROWS = 4_000
 EPOCHS = 12
 COST = 1.0
@@ -124,7 +126,9 @@ def fit_quality_model(labelled: DataFrame, max_rows: int = FIT_ROWS) -> QualityM
     good, bad = np.ones(FEATURES), np.ones(FEATURES)
     good[counts["feature"]] += counts["good"]
     bad[counts["feature"]] += counts["bad"]
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label", F.xxhash64("text")).limit(max_rows)
+    first = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    sample = usable.join(F.broadcast(first), "doc_id", "left_semi")  # at most max_rows ids
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "label", F.xxhash64("text")).limit(max_rows)
     rows = sample.select("text", "label").toArrow()
     labels = rows["label"].to_numpy()
     if not 0 < labels.sum() < len(labels):
@@ -169,8 +173,10 @@ def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .where("label = other")
         .select("doc_id", "label")
         .where(~held_out(3, 1))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(LABELLED_ROWS)
     )
-    return texts_of(documents).where(~held_out(3, 1)).join(marks, "doc_id")
+    return texts_of(documents).where(~held_out(3, 1)).join(F.broadcast(marks), "doc_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
