@@ -1,4 +1,4 @@
-"""Wide tables for analysts: every order with its sums, and customers by the month they came.
+"""Wide tables for analysts: every order and every customer with their sums, and customers by the month they came.
 
 Each side table is summed up by order before it is joined, so sums over one table never grow by
 rows of another, and what is shuffled for the join is one row an order.
@@ -7,12 +7,13 @@ rows of another, and what is shuffled for the join is one row an order.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.contracts import PAYMENT_SUCCESS, REFUND_SUCCESS
-from shoplens.functions.columns import MONEY, identifier, ratio, status_in, strip
+from shoplens.contracts import CART_EVENTS, PAYMENT_SUCCESS, REFUND_SUCCESS
+from shoplens.functions.columns import MONEY, identifier, normalize, ratio, status_in, strip
 from shoplens.plans.audits import dedup_orders
 from shoplens.session import work_path
 from shoplens.sources.store import Store, Tables
@@ -55,6 +56,47 @@ def order_fact_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# -- one row a customer -----------------------------------------------------------------------
+
+
+def compute_customer_profiles(order_facts: DataFrame, tables: Tables) -> DataFrame:
+    """Each customer's registration, orders, money, visits and cart events; zeros where there are none.
+
+    Every table is summed up by customer on its own, and the sums are then added up together, so a
+    customer known from a single table has a row too.
+    """
+    uid = identifier("user_id").alias("user_id")
+    cart = normalize("event_type").isin(list(CART_EVENTS))
+    parts = [
+        tables["user_info"].groupBy(uid).agg(F.min("register_time").alias("registered_at")),
+        order_facts.groupBy(uid).agg(
+            F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("paid").alias("paid"),
+            F.sum("refunded").alias("refunded"), F.min("first_paid_at").alias("first_paid_at"),
+            F.max("order_time").alias("last_order_at"),
+        ),
+        tables["traffic_visit"].groupBy(uid).agg(F.count("*").alias("visits"), F.max("visited_at").alias("last_visit_at")),
+        tables["behavior_info"].groupBy(uid).agg(F.count_if(cart).alias("cart_events")),
+    ]
+    known = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).where("user_id is not null")
+    kinds = {"registered_at": None, "orders": "bigint", "units": "bigint", "paid": MONEY, "refunded": MONEY,
+             "first_paid_at": None, "last_order_at": None, "visits": "bigint", "last_visit_at": None, "cart_events": "bigint"}
+    # A time comes from one table only, so any aggregate returns it.
+    return known.groupBy("user_id").agg(*[
+        F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) if kind else F.max(name).alias(name)
+        for name, kind in kinds.items()
+    ])
+
+
+def customer_profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide customer table to the shared work folder and return it as stored."""
+    store = Store(spark, root)
+    tables = store.tables(["order_item", "payment_info", "refund_info", "ad_attribution", "user_info", "traffic_visit",
+                           "behavior_info"])
+    path = work_path(spark, "customer-profiles", uuid.uuid4().hex)
+    compute_customer_profiles(compute_order_facts(store.committed("order_info"), tables), tables).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- customers by month --------------------------------------------------------------------
 
 
