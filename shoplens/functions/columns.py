@@ -107,11 +107,6 @@ def label_missing(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(MISSING_LABEL)).otherwise(c)
 
 
-def money_text(c: Column) -> Column:
-    """Money as display text with thousands separators and two decimals (1,234.50)."""
-    return F.format_number(c, 2)
-
-
 def key_text(columns: Sequence[str | Column]) -> Column:
     """One text for a tuple of values: equal for equal tuples only, nulls and microseconds included."""
     full_times = {

@@ -7,6 +7,7 @@ audit is a single Spark job whose stages run side by side.
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 from functools import reduce
 
@@ -29,6 +30,7 @@ from shoplens.functions.columns import in_period, is_blank, strip
 from shoplens.operators.dedup import count_distinct_keys, greedy_dual_key, keep_first
 from shoplens.operators.outliers import batch_fences
 from shoplens.operators.windows import check_period, fmt
+from shoplens.session import work_path
 from shoplens.sources.store import BATCH_COLUMN, Store, only_committed
 
 # Child column -> parent column relations checked by the orphan audit.
@@ -46,9 +48,6 @@ RELATIONS: tuple[tuple[str, str, str, str], ...] = (
 )
 
 ATTRIBUTION_LOOKAHEAD_DAYS = 7
-PAYMENT_ORDER = (
-    BATCH_COLUMN, "paid_at", "order_id", "payment_amount", "payment_id", "payment_status", "payment_method",
-)
 
 
 # -- committed period load -----------------------------------------------------------------
@@ -297,9 +296,13 @@ def write_deduplicated_tables(store: Store, out_root: str) -> list[str]:
     return written
 
 
-def dedup_committed_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Committed rows, kept rows and removed rows per keyed table after business-key dedup."""
+def dedup_committed_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every keyed table with one row per business key; committed, kept and removed rows of each.
+
+    ``out`` is the folder for the tables (by default a new one).
+    """
     store = Store(spark, root)
+    write_deduplicated_tables(store, out or work_path(spark, "deduplicated", uuid.uuid4().hex))
     return compute_dedup_counts({t: store.committed(t) for t in BUSINESS_KEYS if store.has(t)})
 
 

@@ -7,7 +7,8 @@ import re
 import numpy as np
 import pandas as pd
 
-from shoplens.plans import audits
+from shoplens.contracts import BUSINESS_KEYS
+from shoplens.plans import audits, compare
 from shoplens.sources.store import Store
 
 UUID = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
@@ -56,3 +57,19 @@ def test_column_profile_counts_cells(spark, small_store):
     assert channel["row_count"] == len(orders)
     assert channel["non_empty"] == int(orders["channel"].map(lambda v: isinstance(v, str) and v.strip() != "").sum())
     assert profile[("order_info", "import_batch_id")]["non_empty"] == len(orders)
+
+
+def test_deduplicated_tables_hold_each_key_once(spark, small_store, tmp_path):
+    counts = {r.table_name: r.kept_rows for r in audits.dedup_committed_tables(spark, small_store, str(tmp_path)).collect()}
+    for table in ("order_info", "user_info"):
+        rows = spark.read.parquet(f"{tmp_path}/{table}.parquet")
+        keys = rows.select(*BUSINESS_KEYS[table])
+        assert rows.count() == keys.distinct().count() == counts[table]
+
+
+def test_daily_kpis_keep_other_days(spark, small_store, tmp_path):
+    out = str(tmp_path)
+    first = compare.sales_metrics_daily_backfill(spark, small_store, "2026-03-01", "2026-03-03", out).collect()
+    both = compare.sales_metrics_daily_backfill(spark, small_store, "2026-03-02", "2026-03-04", out).collect()
+    assert (len(first), len(both)) == (16, 24)
+    assert {tuple(r) for r in first} <= {tuple(r) for r in both}
