@@ -25,6 +25,15 @@ def _small_star(links: DataFrame) -> DataFrame:
     return down.unionByName(low.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one node only, and nothing hangs below it."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("hangs"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.count("*").alias("n"))
+    return nodes.where("hangs > 0 and n > 1").isEmpty()
+
+
 def connected_components(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Merge the components of ``labels`` (id, component) that ``links`` (a, b) connect.
 
@@ -42,13 +51,7 @@ def connected_components(links: DataFrame, labels: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    state = None
-    while True:
-        # Every node below one smallest node, and no node that is both: the stars are final.
-        seen = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state or seen[0] == 0:
-            break
-        state = seen
+    while not _settled(stars):
         stars = _small_star(_large_star(stars)).checkpoint()
     root = stars.select(F.col("a").alias("component"), F.col("b").alias("root"))
     return (

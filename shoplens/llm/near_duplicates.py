@@ -40,9 +40,11 @@ PARITY_BITS = 2048
 #: Sketches of sets with similarity 0.8 differ in 46 bits on average, 8 standard deviation.
 MAX_SKETCH_DISTANCE = 86
 #: Rounds in which each document meets only its closest pivot, and pivots of a band.
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 PIVOTS = 4
-#: Members of a crowded band that meet as many others in one task.
+#: Members up to which a band is joined with itself, and members of a more crowded band that meet
+#: as many others in one task.
+SMALL_BAND = 50
 BLOCK_MEMBERS = 2_500
 
 _RANDOM = np.random.Generator(np.random.PCG64(77))
@@ -169,6 +171,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _bands_to_compare(members: DataFrame) -> DataFrame:
+    """The bands with several members; of those with the same members only one.
+
+    Near copies agree in many bands, which would all yield the same pairs.
+    """
+    same = [F.min("id").alias("low"), F.count("*").alias("n"), F.bit_xor("name").alias("names")]
+    bands = members.groupBy("band").agg(*same).where("n > 1")
+    return bands.groupBy("low", "n", "names").agg(F.min("band").alias("band")).select("band")
+
+
 def _placed(candidates: DataFrame, labels: DataFrame, active: DataFrame) -> DataFrame:
     """The members of the bands whose members are not all in one component yet."""
     placed = candidates.join(labels, "id")
@@ -204,9 +216,11 @@ def _compare_blocks(percent: int):
         size, component, ids = ([t[c].to_numpy() for t in (first, second)] for c in ("size", "component", "id"))
         found = []
         for row in range(len(first)):
-            differ = np.bitwise_count(parity[1] ^ parity[0][row]).sum(axis=1, dtype=np.int64)
-            close = differ * (100 + percent) <= (size[1].astype(np.int64) + size[0][row]) * (100 - percent)
-            other = ids[1][close & (component[1] != component[0][row])]
+            most = (size[1] + size[0][row]) * (100 - percent)
+            apart = (component[1] != component[0][row]) & (np.abs(size[1] - size[0][row]) * (100 + percent) <= most)
+            left = np.flatnonzero(apart)
+            differ = np.bitwise_count(parity[1][left] ^ parity[0][row]).sum(axis=1, dtype=np.int64)
+            other = ids[1][left[differ * (100 + percent) <= most[left]]]
             found.append(np.stack([np.minimum(other, ids[0][row]), np.maximum(other, ids[0][row])]))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
@@ -222,20 +236,27 @@ def _pairs_still_apart(placed: DataFrame, percent: int) -> DataFrame:
     """All pairs of one band that are in different components and may be similar enough.
 
     The parity bitmaps of two sets differ in no more bits than the sets differ in shingles, so
-    no linked pair is lost here, and hardly any other pair is left.  Small bands are joined
-    with themselves; the members of crowded ones are dealt into blocks, and every two blocks
-    meet in a task of their own.
+    no linked pair is lost here, and hardly any other pair is left.  In small bands, the members
+    outside the band's largest component meet all others; the members of crowded bands are dealt
+    into blocks, and every two blocks meet in a task of their own.
     """
-    members = placed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    placed = placed.join(members, "band").select("band", "blocks", "id", "component", "parity", "size")
+    shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    bands = shares.groupBy("band").agg(
+        F.when(F.sum("n") <= SMALL_BAND, 0).otherwise(F.ceil(F.sum("n") / BLOCK_MEMBERS)).cast("int").alias("blocks"),
+        F.max_by("component", "n").alias("main"),
+    )
+    placed = placed.join(bands, "band").select("band", "blocks", "main", "id", "component", "parity", "size")
 
-    small = placed.where("blocks = 1")
-    a = small.select("band", *(F.col(c).alias(f"a_{c}") for c in ("id", "component", "parity", "size")))
-    b = small.select("band", *(F.col(c).alias(f"b_{c}") for c in ("id", "component", "parity", "size")))
+    small = placed.where("blocks = 0")
+    columns = ("id", "component", "parity", "size")
+    a = small.where("component <> main").select("band", "main", *(F.col(c).alias(f"a_{c}") for c in columns))
+    b = small.select("band", *(F.col(c).alias(f"b_{c}") for c in columns))
+    apart = (F.col("b_component") == F.col("main")) | (F.col("a_component") < F.col("b_component"))
     differ = _sketch_distance("a_parity", "b_parity", PARITY_BITS)
     close = differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
-    apart = F.col("a_component") < F.col("b_component")
-    few = a.join(b, (a["band"] == b["band"]) & apart & close).select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    few = a.join(b, (a["band"] == b["band"]) & apart & close).select(
+        F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")
+    )
 
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     meetings = F.transform(
@@ -247,7 +268,7 @@ def _pairs_still_apart(placed: DataFrame, percent: int) -> DataFrame:
         ),
     )
     many = (
-        placed.where("blocks > 1")
+        placed.where("blocks > 0")
         .withColumn("own", own)
         .select("band", "id", "component", "parity", "size", F.inline(meetings))
         .groupBy("band", "low", "high")
@@ -277,9 +298,8 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
         .groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("s"))
     )
-    members = classes.select(F.col("id"), F.explode("s.bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    candidates = members.join(crowded.select("band"), "band").checkpoint()
+    members = classes.select("id", F.xxhash64("set_a", "set_b").alias("name"), F.explode("s.bands").alias("band"))
+    candidates = members.select("id", "band").join(_bands_to_compare(members), "band").checkpoint()
     sketches = classes.select("id", F.col("s.sketch").alias("sketch"))
     active = candidates.select("id").distinct().join(sketches, "id").groupBy("id").agg(F.min("sketch").alias("sketch"))
     active = active.checkpoint()
@@ -291,7 +311,7 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
         .select("id", "s.*")
         .checkpoint()
     )
-    parities = sets.select("id", "parity", F.size("shingles").alias("size"))
+    parities = sets.select("id", "parity", F.size("shingles").cast("bigint").alias("size"))
 
     labels = active.select("id", F.col("id").alias("component"))
     for step in range(PIVOT_ROUNDS):
