@@ -16,14 +16,14 @@ from shoplens.functions.columns import MONEY
 from shoplens.operators.dedup import keep_first
 from shoplens.session import path_exists
 from shoplens.sources.store import BATCH_COLUMN, Store
-from shoplens.streaming.sources import job_folder, read_or_empty, stream_table
+from shoplens.streaming.sources import job_folder, read_or_empty, start_stream, stream_table
 
 EVENT_ORDER = [BATCH_COLUMN, ("occurred_at", "nulls_last"), ("event_type", "nulls_last"),
                ("user_id", "nulls_last"), ("product_id", "nulls_last"), ("visit_id", "nulls_last")]
 
 
-def _committed_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    rows = stream_table(spark, root, table)
+def _committed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    rows = stream_table(spark, root, table, max_files_per_trigger)
     completed = Store(spark, root).completed_batches()
     return rows.join(completed, rows[BATCH_COLUMN] == completed["batch_id"], "left_semi")
 
@@ -32,14 +32,15 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
-def start_daily_gmv(spark: SparkSession, root: str, folder: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_gmv(spark: SparkSession, root: str, folder: str, available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running daily GMV: exact dedup of re-delivered rows, then a per-day sum in update mode.
 
     The dedup state holds every distinct order row ever seen (late copies must still be
     recognised, so no watermark may evict it); the sum state holds one row per day.  Each
     micro-batch overwrites only the day partitions whose totals changed.
     """
-    orders = _committed_stream(spark, root, "order_info")
+    orders = _committed_stream(spark, root, "order_info", max_files_per_trigger)
     content = [c for c in orders.columns if c != BATCH_COLUMN]
     daily = orders.dropDuplicates(content).groupBy(F.to_date("order_time").alias("day")).agg(
         F.sum("order_amount").alias("gmv")
@@ -49,9 +50,7 @@ def start_daily_gmv(spark: SparkSession, root: str, folder: str, available_now:
     def publish(batch: DataFrame, epoch: int) -> None:
         _overwrite_partitions(batch.select("day", F.coalesce("gmv", F.lit(0)).cast(MONEY).alias("gmv")), out, "day")
 
-    writer = daily.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(daily.writeStream.outputMode("update").foreachBatch(publish), folder, available_now)
 
 
 def daily_gmv_table(spark: SparkSession, folder: str) -> DataFrame:
