@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.columns import MONEY
-from shoplens.operators.dedup import keep_first
-from shoplens.session import path_exists
+from shoplens.operators.dedup import keep_first, order_key
 from shoplens.sources.store import BATCH_COLUMN, Store
 from shoplens.streaming.sources import job_folder, read_or_empty, start_stream, stream_table
 
 EVENT_ORDER = [BATCH_COLUMN, ("occurred_at", "nulls_last"), ("event_type", "nulls_last"),
                ("user_id", "nulls_last"), ("product_id", "nulls_last"), ("visit_id", "nulls_last")]
+EVENT_COLUMNS = ("event_id", "event_type", "occurred_at", "user_id", "product_id", "visit_id", BATCH_COLUMN)
+EVENT_SCHEMA = ("event_id string, event_type string, occurred_at timestamp_ntz, user_id string, product_id string, "
+                "visit_id string, import_batch_id bigint, replaces bigint, epoch bigint")
 
 
 def _committed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,34 +66,45 @@ def stream_daily_gmv(spark: SparkSession, root: str, run_id: str | None = None)
     return daily_gmv_table(spark, folder)
 
 
-def start_event_dedup(spark: SparkSession, root: str, folder: str, available_now: bool = True) -> StreamingQuery:
+def start_event_dedup(spark: SparkSession, root: str, folder: str, available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each event id once: the first row per id of its earliest batch.
 
-    Within a micro-batch the smallest row per id wins (a ``min`` aggregate); ids already
-    written by earlier epochs are removed with an anti join against the output table,
-    which is the durable set of seen ids.  Each epoch writes its own partition.
+    Within a micro-batch the smallest row per id wins (a ``min`` aggregate).  Ids already in the
+    output table, which is the durable set of seen ids, are not written again, unless a row of an
+    earlier batch arrives late: it is appended with the epoch of the row that it replaces.  Each
+    epoch writes its own partition.
     """
-    events = _committed_stream(spark, root, "behavior_info")
+    events = _committed_stream(spark, root, "behavior_info", max_files_per_trigger)
     out = f"{folder}/events"
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        first = keep_first(batch, ["event_id"], EVENT_ORDER)
-        if path_exists(spark, out):
-            seen = spark.read.parquet(out).where(F.col("epoch") < epoch).select("event_id")
-            first = first.join(seen, "event_id", "left_anti")
-        _overwrite_partitions(first.withColumn("epoch", F.lit(epoch).cast("bigint")), out, "epoch")
-
-    writer = events.writeStream.foreachBatch(publish).option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        first = keep_first(batch.select(*EVENT_COLUMNS), ["event_id"], EVENT_ORDER).withColumn("_order", F.struct(*order_key(EVENT_ORDER)))
+        seen = event_table(batch.sparkSession, folder, epoch).select(
+            F.col("event_id").alias("_seen_id"), F.struct(*order_key(EVENT_ORDER)).alias("_seen"), F.col("epoch").alias("replaces")
+        )
+        new = first.join(seen, F.col("event_id").eqNullSafe(F.col("_seen_id")), "left").where(
+            F.col("replaces").isNull() | (F.col("_order") < F.col("_seen"))
+        )
+        _overwrite_partitions(new.select(*EVENT_COLUMNS, "replaces", F.lit(epoch).cast("bigint").alias("epoch")), out, "epoch")
+
+    return start_stream(events.writeStream.foreachBatch(publish), folder, available_now)
+
+
+def event_table(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The kept events and the epoch that wrote each, on request only of the epochs before one."""
+    rows = read_or_empty(spark, f"{folder}/events", EVENT_SCHEMA)
+    if before is not None:
+        rows = rows.where(F.col("epoch") < before)
+    replaced = rows.where(F.col("replaces").isNotNull()).select(
+        F.col("event_id").alias("_id"), F.col("replaces").alias("_epoch")
+    )
+    gone = F.col("event_id").eqNullSafe(F.col("_id")) & (F.col("epoch") == F.col("_epoch"))
+    return rows.join(replaced, gone, "left_anti")
 
 
 def stream_event_dedup(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Run (or, with the same ``run_id``, resume) the event dedup stream; return the events."""
     folder = job_folder(spark, "event_dedup", root, run_id)
     start_event_dedup(spark, root, folder).awaitTermination()
-    schema = ("event_id string, event_type string, occurred_at timestamp_ntz, user_id string, "
-              "product_id string, visit_id string, import_batch_id bigint, epoch bigint")
-    return read_or_empty(spark, f"{folder}/events", schema).select(
-        "event_id", "event_type", "occurred_at", "user_id", "product_id", "visit_id", BATCH_COLUMN
-    )
+    return event_table(spark, folder).select(*EVENT_COLUMNS)

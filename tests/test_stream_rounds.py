@@ -35,6 +35,24 @@ def store(spark, scratch_dir):
     return scratch_dir
 
 
+@pytest.mark.parametrize(("files", "expected"), [(None, 1), (1, 3)])
+def test_each_event_is_kept_from_its_earliest_batch(spark, store, files, expected):
+    def event(name, kind, batch):
+        return (name, kind, NOON, "u", None, None, batch)
+
+    write_table(spark, store, "behavior_info", [
+        [event("a", "view", 2), event("b", "view", 3), event("z", "view", 9)],
+        [event("a", "view", 3), event("b", "click", 1), event("c", "view", 4)],
+        [event("b", "view", 2), event("c", "click", 4), event("a", "view", 5)],
+    ], EVENTS)
+    folder = f"{store}/job"
+    for _ in range(2):  # the second run finds nothing new
+        store_streams.start_event_dedup(spark, store, folder, max_files_per_trigger=files).awaitTermination()
+        kept = store_streams.event_table(spark, folder).select("event_id", "event_type", "import_batch_id").collect()
+        assert sorted(tuple(r) for r in kept) == [("a", "view", 2), ("b", "click", 1), ("c", "click", 4)]
+        assert rounds(folder) == expected
+
+
 @pytest.mark.parametrize(("files", "expected"), [(None, 1), (1, 3)])
 def test_daily_totals_count_an_order_once(spark, store, files, expected):
     from decimal import Decimal
