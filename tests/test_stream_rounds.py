@@ -9,6 +9,7 @@ import time
 import pytest
 
 from shoplens.streaming import store_streams
+from shoplens.streaming.upload_streams import UploadStream
 
 NOON = dt.datetime(2025, 3, 4, 12)
 EVENTS = "event_id string, event_type string, occurred_at timestamp_ntz, user_id string, product_id string, visit_id string, import_batch_id bigint"
@@ -72,3 +73,25 @@ def test_daily_totals_count_an_order_once(spark, store, files, expected):
     assert totals == [("2025-03-04", "6.10"), ("2025-03-05", "4.50")]
     assert rounds(folder) == expected
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+@pytest.mark.parametrize(("files", "expected"), [(None, 1), (1, 3)])
+def test_repeated_uploads_and_lines_count_once(spark, store, files, expected):
+    # Made-up funnel exports; upload 3 repeats upload 1, and one line of upload 2 arrives twice.
+    header = ["total_pages_visited", "new_user", "age", "sex", "market", "device", "operative_system", "source",
+              "home_page", "listing_page", "product_page", "payment_page", "confirmation_page"]
+    line = ["3", "1", "30", "f", "1", "web", "x", "ads", "1", "1", "0", "0", "0"]
+
+    def upload(number, mark, lines):
+        return [(number, f"{number}.csv", mark, NOON, n, header if n == 1 else line) for n in lines]
+
+    write_table(spark, store, "upload_rows", [
+        upload(1, "h1", [1, 2, 3]) + upload(2, "h2", [1, 2]), upload(2, "h2", [2, 3]) + upload(3, "h1", [1, 2, 3]),
+        upload(4, "h4", [1, 2]),
+    ], LINES)
+    stream = UploadStream(spark, store, f"{store}/job", products={"funnel"})
+    stream.start(max_files_per_trigger=files).awaitTermination()
+    assert rounds(stream.folder) == expected
+    stream.process(final=True)
+    stages = {r["stage"]: (r["visitors"], r["total_lines"]) for r in stream.funnel_counts().collect()}
+    assert stages["home_page"] == (5, 5) and stages["product_page"] == (0, 5)
