@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from shoplens.operators import dedup
 from shoplens.operators.claims import greedy_claims
 from shoplens.operators.dedup import greedy_dual_key, keep_first
 
@@ -46,6 +47,19 @@ def test_blank_ids_use_natural_key_only(spark):
     assert run_dual(spark, rows) == [(1, " ", "n1"), (2, None, "n2"), (3, "", "n3")]
 
 
+def test_only_rows_with_shared_keys_go_through_the_rounds(spark, monkeypatch):
+    claimed = []
+
+    def spy(claims):
+        claimed.append({r["token"] for r in claims.where("token is not null").select("token").collect()})
+        return greedy_claims(claims)
+
+    monkeypatch.setattr(dedup, "greedy_claims", spy)
+    rows = [(n, f"id{n}", f"n{n}") for n in range(20)] + [(30, "id3", "other"), (31, None, "lone"), (32, " ", "blank")]
+    assert run_dual(spark, rows) == sorted(sequential_dual_key(rows))
+    assert len(claimed[0]) == 3
+
+
 def test_random_inputs_match_sequential_rule(spark):
     rng = random.Random(7)
     rows = []
