@@ -5,10 +5,10 @@ forms, reader comments and the like inside them.  Pages without an article keep
 after the text that the host repeats has gone:
 
 The text outside articles is a token stream for each page, and a host's streams together
-are searched for long repeated strings the way a suffix array shows them: suffixes are
-sorted by their first ``SHARED_TOKENS`` tokens, and suffixes of many pages that agree there
-are boilerplate.  Spark groups the suffixes by host and opening tokens, which yields the same runs
-without holding one host's order in one task, so a host may have any share of the pages.
+are searched for long repeated strings by their suffix array: Spark sorts the suffixes of all
+pages by host and text, as far as their first ``SHARED_TOKENS`` tokens, and neighbours in this
+order that agree so far belong to one repeated string.  The order is cut into ranges that may
+also end between two pages with the same string, so a host may have any share of the pages.
 Whole blocks are counted the same way whatever their length, which finds menu items and short
 notices.  Tokens under a repeated string or block go, the others stay.
 
@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,21 +186,59 @@ def _without_article(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct names of each page's text outside articles, and PAGE once for every page."""
+def _openings(blocks: list[str]) -> list[str]:
+    """The text that each name of ``_names`` sorts by: the suffix's first tokens, or nothing for short ones and blocks."""
+    out = []
+    for block in blocks:
+        tokens = block.split(" ")
+        whole = max(len(tokens) - SHARED_TOKENS + 1, 0)
+        out += [" ".join(tokens[i : i + SHARED_TOKENS]) for i in range(whole)] + [""] * (len(tokens) - whole)
+    return out + [""] * len(blocks)
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct suffixes and blocks of each page's text outside articles, and PAGE once for every page."""
     warnings.simplefilter("ignore", RuntimeWarning)
     for batch in batches:
-        hosts, found, contents = [], [], []
+        hosts, openings, found, contents = [], [], [np.zeros(0, np.uint64)], []
         for source, host in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
             page = read_page(source or "")
-            names = np.unique(np.append(_names(page.loose + page.beside), np.uint64(PAGE)))
+            blocks = page.loose + page.beside
+            names, first = np.unique(np.append(_names(blocks), np.uint64(PAGE)), return_index=True)
+            texts = [*_openings(blocks), ""]
             hosts += [host] * len(names)
+            openings += [texts[i] for i in first.tolist()]
             found.append(names)
             contents += [xxhash.xxh3_64_intdigest("\n".join(page.article + page.loose)) >> 1] * len(names)
-        names = np.concatenate(found) if found else np.zeros(0, np.uint64)
         yield pa.record_batch(
-            [pa.array(hosts, pa.string()), pa.array(signed(names)), pa.array(contents, pa.int64())],
-            names=["host", "name", "content"],
+            [pa.array(hosts, pa.string()), pa.array(openings, pa.string()), pa.array(signed(np.concatenate(found))),
+             pa.array(contents, pa.int64())],
+            names=["host", "opening", "name", "content"],
+        )
+
+
+def _agreeing_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, name, n) for each run of sorted suffixes that agree, with the number of its distinct pages.
+
+    A run that goes on in the next batch or range comes in several rows.
+    """
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        differs = [pc.not_equal(c.slice(1), c.slice(0, len(rows) - 1)).to_numpy() for c in rows.columns]
+        opens = np.logical_or.reduce(differs[:3])
+        is_page = opens | differs[3]
+        if last is None:
+            opens, is_page = np.append(True, opens), np.append(True, is_page)
+        last = batch.slice(batch.num_rows - 1)
+        opens[0] = True
+        starts = np.flatnonzero(opens)
+        runs = batch.take(pa.array(starts))
+        yield pa.record_batch(
+            [runs.column(0), runs.column(2), pa.array(np.add.reduceat(is_page.astype(np.int64), starts))],
+            names=["host", "name", "n"],
         )
 
 
@@ -231,11 +270,15 @@ def _repeated_names(source: DataFrame) -> DataFrame:
     PAGE stays among them: a filter on it would give the two uses of the counts different plans,
     and Spark would read all pages twice.
     """
+    order = ["host", "opening", "name", "content"]
     counts = (
-        source.mapInArrow(_strings, "host string, name bigint, content bigint")
+        source.mapInArrow(_suffixes, "host string, opening string, name bigint, content bigint")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(_agreeing_neighbours, "host string, name bigint, n bigint")
         .where("host is not null and name is not null")
         .groupBy("host", "name")
-        .agg(F.count_distinct("content").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     pages = counts.groupBy("host").agg(F.max(F.when(F.col("name") == PAGE, F.col("n"))).alias("pages"))
     few = F.least(F.floor(F.col("pages") / 2) + 1, F.lit(MIN_PAGES))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 
-from shoplens.llm.main_text import page_texts, read_page
+from shoplens.llm.main_text import SHARED_TOKENS, _agreeing_neighbours, _openings, page_texts, read_page
 
 TEXT = "<p>First words.</p><p>More words.</p>"
 
@@ -31,3 +34,22 @@ def test_articles_of_the_table_equal_a_plain_parse(spark, small_store):
     for row in page_texts(spark, small_store).collect():
         assert row.text == "\n".join(read_page(pages[row.page_id] or "").article)
         assert row.n_chars == len(row.text)
+
+
+def test_suffixes_sort_by_their_first_tokens():
+    words = [f"w{i}" for i in range(SHARED_TOKENS + 1)]
+    assert _openings([" ".join(words), "short one"]) == [
+        " ".join(words[:-1]), " ".join(words[1:]), *[""] * (SHARED_TOKENS - 1), "", "", "", ""
+    ]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 9])
+def test_neighbours_that_agree_are_counted_by_page(size):
+    rows = [("a", "", 0, 1), ("a", "", 0, 2), ("a", "x y", 7, 1), ("a", "x y", 7, 1), ("a", "x y", 7, 3), ("b", "x y", 7, 3)]
+    columns = [pa.array(c) for c in zip(*rows, strict=True)]
+    table = pa.record_batch(columns, names=["host", "opening", "name", "content"])
+    found = Counter()
+    for batch in _agreeing_neighbours(table.slice(at, size) for at in range(0, len(rows), size)):
+        for r in batch.to_pylist():
+            found[r["host"], r["name"]] += r["n"]
+    assert found == {("a", 0): 2, ("a", 7): 2, ("b", 7): 1}
