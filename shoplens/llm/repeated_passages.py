@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from shoplens.llm.tables import free_name, load, texts_of
 from shoplens.llm.text_blocks import TextBlock, column_bytes, mix, signed, text_blocks
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import checkpointed, ensure_checkpoint_dir
 
 MIN_BYTES = 100
 CORE_BYTES = 24
@@ -223,7 +223,7 @@ def repeated_windows(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     texts = texts_of(documents).where(f"doc_id is not null and octet_length(text) >= {int(min_bytes)}")
     by_core = Window.partitionBy("core")
     by_content = Window.partitionBy("core", "content").orderBy("doc_id", "start")
-    runs = (
+    runs = checkpointed(
         texts.mapInArrow(_find_runs(min_bytes), _RUNS)
         .withColumn("shared", F.min("content").over(by_core) != F.max("content").over(by_core))
         .withColumn("places", F.count("*").over(by_core))
@@ -231,17 +231,15 @@ def repeated_windows(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
         .withColumn("earlier", F.rank().over(by_content) > 1)
         .where("earlier or shared")
         .select("doc_id", "start", "windows", "core", "places", "earlier")
-        .checkpoint()
     )
     edges = (
         runs.where("not earlier")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "windows", "core", "places")).alias("runs"))
     )
-    passages = (
+    passages = checkpointed(
         texts.join(edges, "doc_id").select("doc_id", "text", "runs")
         .mapInArrow(_cut_passages(min_bytes), _PASSAGES)
-        .checkpoint()
     )
     in_place = (
         passages.where(f"places <= {CROWDED_CORE}")
