@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import checkpointed, shuffles_removed
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest of the node and its neighbours."""
@@ -31,7 +33,8 @@ def _settled(links: DataFrame) -> bool:
         links.select(F.col("b").alias("node"), F.lit(0).alias("hangs"))
     )
     nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.count("*").alias("n"))
-    return nodes.where("hangs > 0 and n > 1").isEmpty()
+    with shuffles_removed(links.sparkSession):
+        return nodes.where("hangs > 0 and n > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def connected_components(links: DataFrame, labels: DataFrame) -> DataFrame:
     """
     of_a = labels.select(F.col("id").alias("a"), F.col("component").alias("a_component"))
     of_b = labels.select(F.col("id").alias("b"), F.col("component").alias("b_component"))
-    stars = (
+    stars = checkpointed(
         links.join(of_a, "a")
         .join(of_b, "b")
         .where("a_component <> b_component")
@@ -49,13 +52,10 @@ def connected_components(links: DataFrame, labels: DataFrame) -> DataFrame:
             F.greatest("a_component", "b_component").alias("a"), F.least("a_component", "b_component").alias("b")
         )
         .distinct()
-        .checkpoint()
     )
     while not _settled(stars):
-        stars = _small_star(_large_star(stars)).checkpoint()
+        stars = checkpointed(_small_star(_large_star(stars)))
     root = stars.select(F.col("a").alias("component"), F.col("b").alias("root"))
-    return (
-        labels.join(root, "component", "left")
-        .select("id", F.coalesce("root", "component").alias("component"))
-        .checkpoint()
+    return checkpointed(
+        labels.join(root, "component", "left").select("id", F.coalesce("root", "component").alias("component"))
     )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.components import connected_components
 from shoplens.llm.tables import free_name, load, texts_of
 from shoplens.llm.text_blocks import TextBlock, mix, signed, text_blocks
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import checkpointed, ensure_checkpoint_dir
 
 BANDS = 32
 BAND_SAMPLES = 4
@@ -299,17 +299,16 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
         .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("s"))
     )
     members = classes.select("id", F.xxhash64("set_a", "set_b").alias("name"), F.explode("s.bands").alias("band"))
-    candidates = members.select("id", "band").join(_bands_to_compare(members), "band").checkpoint()
+    candidates = checkpointed(members.select("id", "band").join(_bands_to_compare(members), "band"))
     sketches = classes.select("id", F.col("s.sketch").alias("sketch"))
     active = candidates.select("id").distinct().join(sketches, "id").groupBy("id").agg(F.min("sketch").alias("sketch"))
-    active = active.checkpoint()
-    sets = (
+    active = checkpointed(active)
+    sets = checkpointed(
         texts.join(active.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         .mapInArrow(_shingle_lists(shingle_words), "id bigint, shingles array<bigint>, parity array<bigint>")
         .groupBy("id")
         .agg(F.min(F.struct("shingles", "parity")).alias("s"))
         .select("id", "s.*")
-        .checkpoint()
     )
     parities = sets.select("id", "parity", F.size("shingles").cast("bigint").alias("size"))
 

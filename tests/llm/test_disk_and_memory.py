@@ -10,7 +10,7 @@ import time
 
 import pytest
 
-from shoplens.llm import repeated_passages
+from shoplens.llm import near_duplicates, repeated_passages
 
 
 @pytest.fixture
@@ -42,3 +42,9 @@ def test_search_for_passages_removes_its_shuffles(documents, new_shuffle_files):
     found = repeated_passages.repeated_windows(documents)
     assert not new_shuffle_files()
     assert {r["doc_id"] for r in found.collect()} == set(range(20))
+
+
+def test_search_for_near_copies_removes_its_shuffles(documents, new_shuffle_files):
+    found = near_duplicates.near_duplicate_components(documents)
+    assert not new_shuffle_files()
+    assert found.count() == 20
