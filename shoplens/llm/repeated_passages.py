@@ -140,12 +140,14 @@ def _cut_passages(size: int):
 
 def _windows_of(passages: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Passage index, offset in the passage and full-length rank of every window."""
-    data, offsets = column_bytes(passages.cast(pa.large_binary()).view(pa.large_string()))
-    counts = np.diff(offsets) - size + 1
-    index = np.repeat(np.arange(len(counts)), counts)
-    within = np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = offsets[index] + within
-    return index, within, TextBlock(0, data, offsets).byte_names(starts, starts + size)
+    found = []
+    for block in text_blocks(passages.cast(pa.large_binary()).view(pa.large_string())):
+        counts = np.diff(block.offsets) - size + 1
+        index = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        within = np.arange(len(index), dtype=np.int32) - np.repeat(np.cumsum(counts) - counts, counts).astype(np.int32)
+        starts = block.offsets[index] + within
+        found.append((index + np.int32(block.first), within, block.byte_names(starts, starts + size)))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _repeats_in_order(table: pa.Table, size: int) -> pa.RecordBatch:
@@ -299,6 +301,11 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -
     doc_id are neither searched nor changed.  An exact copy of a row, id included, is the same
     document and gets the same result; other texts under the same id are documents of their own.
     """
+    return _without_repeats(documents, min_bytes)
+
+
+def _without_repeats(documents: DataFrame, min_bytes: int, then=None) -> DataFrame:
+    """The rows of ``remove_repeated_passages``; ``then`` may change their batches in the same task."""
     ensure_checkpoint_dir(documents.sparkSession)
     found = repeated_windows(documents, min_bytes).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "windows")).alias("found")
@@ -317,7 +324,8 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -
             T.StructField(free_name(documents, "n_spans"), T.LongType()),
         ]
     )
-    return joined.mapInArrow(_rename(_remove(min_bytes, documents.columns.index("text")), schema.names), schema)
+    run = _rename(_remove(min_bytes, documents.columns.index("text")), schema.names)
+    return joined.mapInArrow(run if then is None else lambda batches: then(run(batches)), schema)
 
 
 def without_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -326,8 +334,6 @@ def without_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES)
     A character of which a cut left only some bytes goes too.  ``n_chars``, where there is such
     a column, is the new length of texts that were cut.
     """
-    cleaned = remove_repeated_passages(documents, min_bytes)
-    kept, removed, _ = cleaned.columns[-3:]
     text_at, kept_at = documents.columns.index("text"), len(documents.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -340,7 +346,8 @@ def without_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES)
             columns[text_at] = pa.array(texts, columns[text_at].type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    cut = cleaned.mapInArrow(run, cleaned.schema)
+    cut = _without_repeats(documents, min_bytes, run)
+    removed = cut.columns[-2]
     if "n_chars" in documents.columns:
         length = F.char_length("text").cast(documents.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col(removed) > 0, length).otherwise(F.col("n_chars")))

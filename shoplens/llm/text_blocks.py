@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, _BASE, dtype=np.uint64)
     down = np.full(size, _BASE_INVERSE, dtype=np.uint64)
@@ -50,8 +48,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+#: The longest tables so far, up to those for a block; shorter ranges use their first part.
+_KEPT_POWERS = [_powers(1 << 16)]
+
+
 def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(16, int(n + 1).bit_length()))
+    """Tables of more than n powers.  Tasks stay alive between jobs, so those of very long texts are not kept."""
+    if n < len(_KEPT_POWERS[0][0]):
+        return _KEPT_POWERS[0]
+    found = _powers(1 << int(n + 1).bit_length())
+    if n <= BLOCK_BYTES:
+        _KEPT_POWERS[0] = found
+    return found
 
 
 def names_of_ranges(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

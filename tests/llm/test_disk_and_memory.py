@@ -8,9 +8,10 @@ from __future__ import annotations
 import os
 import time
 
+import numpy as np
 import pytest
 
-from shoplens.llm import near_duplicates, repeated_passages
+from shoplens.llm import near_duplicates, repeated_passages, text_blocks
 
 
 @pytest.fixture
@@ -48,3 +49,20 @@ def test_search_for_near_copies_removes_its_shuffles(documents, new_shuffle_file
     found = near_duplicates.near_duplicate_components(documents)
     assert not new_shuffle_files()
     assert found.count() == 20
+
+
+def test_passages_are_cut_by_one_python_worker_a_task(documents):
+    def steps(frame):
+        return frame._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+
+    assert steps(repeated_passages.without_repeated_passages(documents)) == steps(
+        repeated_passages.remove_repeated_passages(documents)
+    )
+
+
+def test_long_texts_leave_no_long_tables():
+    data = np.full(5 * text_blocks.BLOCK_BYTES, 97, np.uint8)
+    block = text_blocks.TextBlock(0, data, np.array([0, len(data)]))
+    first, second = block.byte_names(np.array([0, len(data) - 9]), np.array([9, len(data)]))
+    assert first == second
+    assert text_blocks._powers_for(9)[0].size <= 2 * text_blocks.BLOCK_BYTES
