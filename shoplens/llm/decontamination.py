@@ -34,6 +34,7 @@ EDIT_SHARE = 0.10
 MIN_PASSAGE_BYTES = 32
 BENCHMARK_BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
+BAND_BITS = 18
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -96,12 +97,10 @@ def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, in
     steps = np.arange(len(region) + 1, dtype=np.int32)
     for i, byte in enumerate(passage, 1):
         change = cost[:-1] + (region != byte)
-        down = cost + 1
-        new = down.copy()
+        new = cost + 1
         source = begin.copy()
-        better = change < new[1:]
-        new[1:][better] = change[better]
-        source[1:][better] = begin[:-1][better]
+        np.copyto(source[1:], begin[:-1], where=change < new[1:])
+        np.minimum(new[1:], change, out=new[1:])
         # Insertions run along the row: the smallest (value - column) so far decides.
         shifted = new - steps
         lowest = np.minimum.accumulate(shifted)
@@ -132,6 +131,15 @@ def _regions(index: PassageIndex, block: TextBlock, data: np.ndarray) -> Iterato
     pair = np.concatenate([item, item]).astype(np.int64)
     both_at, both_text = np.concatenate([at, at]), np.concatenate([text, text])
     both_position = np.concatenate([position, position])
+    # Most hits are chance ones in bands of a few; counts of hashed bands, never too low, rule these out.
+    slot = (both_text * len(lengths) + pair) * np.int64(0x2545F4914F6CDD1D) + key * np.int64(0x5851F42D4C957F2D)
+    slot = slot.view(np.uint64) >> np.uint64(64 - BAND_BITS)
+    crowded = np.flatnonzero(np.bincount(slot.view(np.int64), minlength=1 << BAND_BITS)[slot] >= needed[pair])
+    if not len(crowded):
+        return
+    key, pair, both_at, both_text, both_position = (
+        x[crowded] for x in (key, pair, both_at, both_text, both_position)
+    )
     order = np.lexsort((both_position, key, pair, both_text))
     key, pair, both_at, both_text, both_position = (x[order] for x in (key, pair, both_at, both_text, both_position))
     opens = np.append(True, (key[1:] != key[:-1]) | (pair[1:] != pair[:-1]) | (both_text[1:] != both_text[:-1]))

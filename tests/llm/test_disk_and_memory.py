@@ -9,9 +9,10 @@ import os
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shoplens.llm import near_duplicates, repeated_passages, text_blocks
+from shoplens.llm import decontamination, near_duplicates, repeated_passages, text_blocks
 
 
 @pytest.fixture
@@ -66,3 +67,15 @@ def test_long_texts_leave_no_long_tables():
     first, second = block.byte_names(np.array([0, len(data) - 9]), np.array([9, len(data)]))
     assert first == second
     assert text_blocks._powers_for(9)[0].size <= 2 * text_blocks.BLOCK_BYTES
+
+
+def test_chance_hits_are_not_sorted(monkeypatch):
+    passage = "every word of this question stands in the text, though never one after the other"
+    # Pieces of the passage in reverse order, far apart: many shared strings, but none in line.
+    text = ("-" * 200).join(passage[i : i + 12] for i in range(0, len(passage), 12)[::-1])
+    index = decontamination.PassageIndex.build([1], [passage])
+    block = next(text_blocks.text_blocks(pa.array([text])))
+    assert len(index.hits(block.data)[0])
+
+    monkeypatch.setattr(np, "lexsort", lambda keys: pytest.fail("sorted hits that cannot match"))
+    assert decontamination._matches(index, block) == []
