@@ -24,6 +24,7 @@ groups of ``word_groups``: one row for each distinct word of a group, not one fo
 
 from __future__ import annotations
 
+import io
 import math
 import pickle
 import warnings
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.tables import held_out, load, texts_of
 from shoplens.llm.text_blocks import TextBlock, column_bytes, mix, signed, text_blocks
 from shoplens.llm.word_groups import unpack_numbers, word_groups
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import checkpointed, ensure_checkpoint_dir
 
 CLASSES = 32
 END = CLASSES - 1
@@ -143,11 +144,15 @@ def _log_odds(weights: np.ndarray, rows: np.ndarray, log_counts: np.ndarray) ->
 
 def _pack(value: object) -> bytes:
     """A value to broadcast; log counts repeat and new weights are zero, so they pack well."""
-    return zstandard.compress(pickle.dumps(value, protocol=5), 1)
+    packed = io.BytesIO()
+    with zstandard.ZstdCompressor(level=1).stream_writer(packed, closefd=False) as stream:
+        pickle.dump(value, stream, protocol=5)
+    return packed.getvalue()
 
 
 def _unpack(packed: bytes) -> object:
-    return pickle.loads(zstandard.decompress(packed))
+    with zstandard.ZstdDecompressor().stream_reader(packed) as stream:
+        return pickle.load(io.BufferedReader(stream))
 
 
 def _train(sent):
@@ -266,11 +271,15 @@ def train(texts: DataFrame, model: Model) -> Model:
         changes, seen = _summed(share, _train(sent), np.float16)
         sent.destroy()
         if seen:
-            of_classes, of_words = np.split((changes / seen).astype(np.float32), [model.class_weights.size])
+            # The changes become the new weights in place, as these may be large.
+            changes /= seen
+            of_classes, of_words = np.split(changes, [model.class_weights.size])
+            of_classes += model.class_weights.ravel()
+            of_words += model.word_weights.ravel()
             model = Model(
                 model.log_counts,
-                model.class_weights + of_classes.reshape(model.class_weights.shape),
-                model.word_weights + of_words.reshape(model.word_weights.shape),
+                of_classes.reshape(model.class_weights.shape),
+                of_words.reshape(model.word_weights.shape),
             )
     return model
 
@@ -407,7 +416,7 @@ def score_texts(documents: DataFrame, is_held_out) -> DataFrame:
     ensure_checkpoint_dir(spark)
     texts = texts_of(documents).select("doc_id", is_held_out.alias("held_out"), "text")
     by_name = Window.partitionBy("name").orderBy("part")
-    words = (
+    words = checkpointed(
         texts.mapInArrow(_count_words, "name bigint, part bigint, slot int, kind bigint, n bigint")
         .withColumn("total", F.sum("n").over(by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         .select("part", "slot", "kind", "total", (F.row_number().over(by_name) == 1).alias("is_first"))
@@ -415,7 +424,6 @@ def score_texts(documents: DataFrame, is_held_out) -> DataFrame:
             _pack_counts,
             "part bigint, slots binary, kinds binary, counts binary, firsts binary, class_tokens array<bigint>, class_words array<bigint>",
         )
-        .checkpoint()
     )
     sums = [F.coalesce(F.sum(F.get(c, F.lit(i))), F.lit(0)) for c in ("class_tokens", "class_words") for i in range(CLASSES)]
     row = np.array(words.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first(), np.int64)

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import os
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoplens.llm import decontamination, near_duplicates, repeated_passages, text_blocks
+from shoplens.llm import decontamination, language_model, near_duplicates, repeated_passages, text_blocks
 
 
 @pytest.fixture
@@ -79,3 +80,13 @@ def test_chance_hits_are_not_sorted(monkeypatch):
 
     monkeypatch.setattr(np, "lexsort", lambda keys: pytest.fail("sorted hits that cannot match"))
     assert decontamination._matches(index, block) == []
+
+
+def test_a_model_is_packed_without_a_copy():
+    weights = np.zeros(10_000_000, np.float32)
+    tracemalloc.start()
+    packed = language_model._pack(weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < weights.nbytes / 2
+    assert np.array_equal(language_model._unpack(packed), weights)
