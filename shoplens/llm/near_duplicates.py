@@ -182,10 +182,14 @@ def _bands_to_compare(members: DataFrame) -> DataFrame:
 
 
 def _placed(candidates: DataFrame, labels: DataFrame, active: DataFrame) -> DataFrame:
-    """The members of the bands whose members are not all in one component yet."""
+    """The members of the bands whose members are not all in one component yet.
+
+    They are used several times in one query, so they are checkpointed: repeated in its plan, the
+    joins would take much memory and time of Spark's driver.
+    """
     placed = candidates.join(labels, "id")
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(apart.where("low < high").select("band"), "band").join(active, "id")
+    return checkpointed(placed.join(apart.where("low < high").select("band"), "band")).join(active, "id")
 
 
 def _pairs_with_pivots(placed: DataFrame, step: int) -> DataFrame:

@@ -89,25 +89,26 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of the linear hinge-loss model, by dual coordinate descent."""
+    """Weights and bias of the linear hinge-loss model, by dual coordinate descent.
+
+    Each text's scaled vector is made when it is needed, so only the feature numbers are in memory.
+    """
     signs = np.where(labels > 0, 1.0, -1.0)
     weights, bias = np.zeros(len(ratios)), 0.0
     duals = np.zeros(len(rows))
-    vectors = []
-    for found in rows:
-        values = ratios[found]
-        vectors.append(values / (np.sqrt(np.square(values).sum()) or 1.0))
-    squares = np.array([v @ v for v in vectors]) + 1.0
+    lengths = np.array([np.sqrt(np.square(ratios[found]).sum()) or 1.0 for found in rows])
+    squares = np.array([(v := ratios[found] / n) @ v for found, n in zip(rows, lengths, strict=True)]) + 1.0
     order = np.random.Generator(np.random.PCG64(5))
     # Each class gets the same total cost, so the rarer one is not drowned.
     costs = np.where(labels > 0, len(labels) / max(1, 2 * labels.sum()), len(labels) / max(1, 2 * (1 - labels).sum()))
     for _ in range(EPOCHS):
         for i in order.permutation(len(rows)):
-            slope = signs[i] * (weights[rows[i]] @ vectors[i] + bias) - 1.0
+            found, vector = rows[i], ratios[rows[i]] / lengths[i]
+            slope = signs[i] * (weights[found] @ vector + bias) - 1.0
             dual = min(max(duals[i] - slope / squares[i], 0.0), COST * costs[i])
             step = (dual - duals[i]) * signs[i]
             if step:
-                weights[rows[i]] += step * vectors[i]
+                weights[found] += step * vector
                 bias += step
                 duals[i] = dual
     return weights, bias
@@ -121,11 +122,11 @@ def fit_quality_model(labelled: DataFrame, max_rows: int = FIT_ROWS) -> QualityM
         .mapInArrow(_count_features, "feature bigint, bad bigint, good bigint")
         .groupBy("feature")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .toPandas()  # at most one row per feature
+        .toArrow()  # at most one row per feature
     )
     good, bad = np.ones(FEATURES), np.ones(FEATURES)
-    good[counts["feature"]] += counts["good"]
-    bad[counts["feature"]] += counts["bad"]
+    good[counts["feature"].to_numpy()] += counts["good"].to_numpy()
+    bad[counts["feature"].to_numpy()] += counts["bad"].to_numpy()
     first = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = usable.join(F.broadcast(first), "doc_id", "left_semi")  # at most max_rows ids
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "label", F.xxhash64("text")).limit(max_rows)
@@ -136,8 +137,8 @@ def fit_quality_model(labelled: DataFrame, max_rows: int = FIT_ROWS) -> QualityM
     ratios = np.log((good / good.sum()) / (bad / bad.sum()))
     ratios[(good == 1) & (bad == 1)] = 0.0
     ratios[STRINGS:] *= VARIETY_WEIGHT
-    vectors = [found for _, found in features_of(rows["text"].combine_chunks())]
-    weights, bias = fit_hinge(vectors, labels, ratios)
+    found = [found.astype(np.int32) for _, found in features_of(rows["text"].combine_chunks())]
+    weights, bias = fit_hinge(found, labels, ratios)
     return QualityModel((weights * ratios).astype(np.float32), ratios.astype(np.float32), float(bias))
 
 

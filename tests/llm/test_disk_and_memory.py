@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoplens.llm import decontamination, language_model, near_duplicates, repeated_passages, text_blocks
+from shoplens.llm import decontamination, language_model, near_duplicates, quality_classifier, repeated_passages
+from shoplens.llm import text_blocks
 
 
 @pytest.fixture
@@ -90,3 +91,23 @@ def test_a_model_is_packed_without_a_copy():
     tracemalloc.stop()
     assert peak < weights.nbytes / 2
     assert np.array_equal(language_model._unpack(packed), weights)
+
+
+def test_quality_fit_holds_no_second_copy_of_its_texts():
+    draw = np.random.Generator(np.random.PCG64(1))
+    rows = [np.sort(draw.choice(20_000, 5_000, replace=False)).astype(np.int32) for _ in range(200)]
+    ratios = draw.normal(size=20_000)
+    tracemalloc.start()
+    weights, _ = quality_classifier.fit_hinge(rows, np.arange(200) % 2, ratios)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights.any()
+    assert peak < sum(r.nbytes for r in rows) / 2
+
+
+def test_members_of_bands_are_joined_once(spark):
+    candidates = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 8)], "id long, band long")
+    labels = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 3)], "id long, component long")
+    placed = near_duplicates._placed(candidates, labels, candidates.select("id"))
+    assert sorted(r["id"] for r in placed.collect()) == [1, 2]
+    assert placed._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
