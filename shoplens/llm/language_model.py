@@ -15,7 +15,8 @@ that meet in a leaf share its probability by their counts.
 
 Training runs in rounds of distributed gradient updates.  In a round every task starts from the
 same weights, takes gradient steps over its texts, and returns the changes; Spark averages them
-by the number of words seen.  Each round uses its own share of the training texts, all rounds
+by the number of words seen.  The model is kept in pieces, each averaged by a task, so Spark's driver never
+holds more than one of them.  Each round uses its own share of the training texts, all rounds
 together every text once.
 
 Counts cover every distinct word of the training texts.  They reach the texts through the word
@@ -29,11 +30,13 @@ import math
 import pickle
 import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +125,8 @@ class Model:
         for level in range(1, levels + 1):
             branch = leaf // branches ** (levels - level) % branches
             rows = mix(features + (node * MOST_BRANCHES + level).astype(np.uint64)) % np.uint64(len(self.word_weights))
-            yield words, self.word_weights, rows.astype(np.int64), self.log_counts[level][node], branch
+            log_counts = self.log_counts[level].take(node, axis=0)
+            yield words, self.word_weights, rows.astype(np.int64), log_counts, branch
             node = node * branches + branch
 
 
@@ -133,17 +137,38 @@ def _leaves(kinds: np.ndarray, size: int) -> np.ndarray:
 
 def _log_odds(weights: np.ndarray, rows: np.ndarray, log_counts: np.ndarray) -> np.ndarray:
     """Log probabilities of all branches for some tokens."""
-    scores = weights[rows[0]]
-    scores += weights[rows[1]]
-    scores += weights[rows[2]]
+    scores = weights.take(rows[0], axis=0)
+    scores += weights.take(rows[1], axis=0)
+    scores += weights.take(rows[2], axis=0)
     scores += log_counts
-    scores -= scores.max(axis=1, keepdims=True)
+    scores -= reduce(np.maximum, scores.T)[:, None]
     scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
     return scores
 
 
+def _step(weights: np.ndarray, row: np.ndarray, slope: np.ndarray) -> None:
+    """Move the weights of one feature of some tokens against the slope; equal rows move once, by their sum."""
+    order = np.argsort(row)
+    placed = row.take(order)
+    opens = np.flatnonzero(np.append(True, placed[1:] != placed[:-1]))
+    count = np.diff(opens, append=len(row))
+    change = slope.take(order.take(opens), axis=0)
+    # Most rows occur once; only the others need a sum.
+    several = count > 1
+    if several.any():
+        sizes = count[several]
+        together = slope.take(order[np.repeat(several, count)], axis=0)
+        change[several] = np.add.reduceat(together, np.cumsum(sizes) - sizes, axis=0)
+    change *= np.float32(RATE)
+    change /= (count + 4).astype(np.float32)[:, None]
+    at = placed.take(opens)
+    moved = weights.take(at, axis=0)
+    moved -= change
+    weights[at] = moved
+
+
 def _pack(value: object) -> bytes:
-    """A value to broadcast; log counts repeat and new weights are zero, so they pack well."""
+    """A value to broadcast; leaf counts repeat and many weights are zero, so they pack well."""
     packed = io.BytesIO()
     with zstandard.ZstdCompressor(level=1).stream_writer(packed, closefd=False) as stream:
         pickle.dump(value, stream, protocol=5)
@@ -155,50 +180,83 @@ def _unpack(packed: bytes) -> object:
         return pickle.load(io.BufferedReader(stream))
 
 
-def _train(sent):
+def _joined(pieces: list[Broadcast], size: int) -> np.ndarray:
+    """The numbers that the pieces hold; zeros without any."""
+    values, at = np.zeros(size, np.float32), 0
+    for piece in pieces:
+        part = _unpack(piece.value)
+        values[at : at + len(part)] = part
+        at += len(part)
+    return values
+
+
+@dataclass
+class SentModel:
+    """A model on its way to the tasks: its sizes, and its leaf counts and weights in packed pieces."""
+
+    counts: Counts
+    levels: int
+    branches: int
+    class_rows: int
+    word_rows: int
+    leaves: list[Broadcast] = field(default_factory=list)
+    weights: list[Broadcast] = field(default_factory=list)
+
+    def load(self) -> tuple[Model, np.ndarray, np.ndarray]:
+        """The model, all its weights in one array that it shares, and its leaf counts."""
+        leaves = _joined(self.leaves, CLASSES * self.branches**self.levels)
+        log_counts, below = [], leaves
+        for _ in range(self.levels):
+            below = below.reshape(-1, self.branches)
+            logs = np.maximum(below, np.float32(0.5))
+            np.log(logs, out=logs)
+            logs[below <= 0] = EMPTY
+            log_counts.append(logs)
+            below = below.sum(axis=1)
+        tokens = self.counts.tokens + 0.5
+        log_counts.append(np.log(tokens / tokens.sum()).astype(np.float32)[None])
+        cut = self.class_rows * CLASSES
+        weights = _joined(self.weights, cut + self.word_rows * self.branches)
+        of_classes, of_words = weights[:cut].reshape(-1, CLASSES), weights[cut:].reshape(-1, self.branches)
+        return Model(log_counts[::-1], of_classes, of_words), weights, leaves
+
+
+def _train(sent: SentModel):
     """Gradient steps over a task's texts; the changes of the weights leave in chunks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         warnings.simplefilter("ignore", RuntimeWarning)
-        start, seen = _unpack(sent.value), 0
-        model = Model(start.log_counts, start.class_weights.copy(), start.word_weights.copy())
+        model, weights, _ = sent.load()
+        seen = 0
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 tokens, features = _context(*_block_kinds(block))
                 for at in range(0, len(tokens), STEP_WORDS):
                     part = slice(at, at + STEP_WORDS)
-                    for _, weights, rows, log_counts, wanted in model.steps(tokens[part], features[:, part]):
+                    for _, table, rows, log_counts, wanted in model.steps(tokens[part], features[:, part]):
                         if not len(wanted):
                             continue
-                        slope = np.exp(_log_odds(weights, rows, log_counts))
+                        slope = _log_odds(table, rows, log_counts)
+                        np.exp(slope, out=slope)
                         slope[np.arange(len(wanted)), wanted] -= 1.0
                         for row in rows:
-                            order = np.argsort(row)
-                            placed = row[order]
-                            opens = np.flatnonzero(np.append(True, placed[1:] != placed[:-1]))
-                            count = np.diff(np.append(opens, len(row)))[:, None].astype(np.float32)
-                            weights[placed[opens]] -= RATE * np.add.reduceat(slope[order], opens, axis=0) / (count + 4)
+                            _step(table, row, slope)
                 seen += len(tokens)
         if seen:
-            changes = [model.class_weights - start.class_weights, model.word_weights - start.word_weights]
-            yield _chunks(np.concatenate([c.ravel() for c in changes]).astype(np.float16), seen)
+            for i, new in enumerate(np.array_split(weights, CHUNKS)):
+                change = new - _unpack(sent.weights[i].value) if sent.weights else new
+                yield _chunk(i, change.astype(np.float16).tobytes(), seen)
 
     return run
 
 
-def _chunks(values: np.ndarray, seen: int) -> pa.RecordBatch:
-    return pa.record_batch(
-        [
-            pa.array(range(CHUNKS), pa.int32()),
-            pa.array([v.tobytes() for v in np.array_split(values, CHUNKS)], pa.binary()),
-            pa.array([seen] * CHUNKS, pa.int64()),
-        ],
-        names=["chunk", "packed", "seen"],
-    )
+def _chunk(number: int, packed: bytes, seen: int) -> pa.RecordBatch:
+    columns = [pa.array([number], pa.int32()), pa.array([packed], pa.binary()), pa.array([seen], pa.int64())]
+    return pa.record_batch(columns, names=["chunk", "packed", "seen"])
 
 
-def _add_chunks(kind: type):
-    """Sum the values of each chunk as they stream in, weighted by the tokens seen."""
+def _add_chunks(kind: type, finish):
+    """Sum the values of each chunk as they stream in, weighted by the tokens seen, and pack what ``finish`` makes of it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -207,26 +265,20 @@ def _add_chunks(kind: type):
             for chunk, packed, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 sums[chunk] = sums.get(chunk, 0.0) + np.frombuffer(packed, kind).astype(np.float64) * n
                 seen[chunk] = seen.get(chunk, 0) + n
-        yield pa.record_batch(
-            [
-                pa.array(list(sums), pa.int32()),
-                pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary()),
-                pa.array(list(seen.values()), pa.int64()),
-            ],
-            names=["chunk", "packed", "seen"],
-        )
+        for chunk, total in sums.items():
+            yield _chunk(chunk, _pack(finish(chunk, total.astype(np.float32), seen[chunk])), seen[chunk])
 
     return run
 
 
-def _summed(rows: DataFrame, task, kind: type) -> tuple[np.ndarray | None, int]:
-    """Sum over the arrays that one task for each core returns, and the tokens seen."""
+def _summed(rows: DataFrame, task, kind: type, finish) -> list[Broadcast]:
+    """The sum over the arrays that one task for each core returns, sent on piece by piece."""
+    context = rows.sparkSession.sparkContext
     schema = "chunk int, packed binary, seen bigint"
-    chunks = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(task, schema)
-    found = {r["chunk"]: r for r in chunks.repartition(CHUNKS, "chunk").mapInArrow(_add_chunks(kind), schema).collect()}
-    if not found:
-        return None, 0
-    return np.concatenate([np.frombuffer(found[i]["packed"], np.float32) for i in range(CHUNKS)]), found[0]["seen"]
+    chunks = rows.coalesce(context.defaultParallelism).mapInArrow(task, schema)
+    summed = chunks.repartition(CHUNKS, "chunk").mapInArrow(_add_chunks(kind, finish), schema)
+    sent = {row["chunk"]: context.broadcast(bytes(row["packed"])) for row in summed.toLocalIterator()}
+    return [sent[chunk] for chunk in sorted(sent)]
 
 
 def _leaf_counts(size: int):
@@ -239,48 +291,42 @@ def _leaf_counts(size: int):
                 kinds, counts = np.frombuffer(packed[0], np.uint64), np.frombuffer(packed[1], np.int64)
                 new = np.frombuffer(packed[2], bool) & (counts > 0)
                 np.add.at(sums, _classes(kinds[new]) * size + _leaves(kinds[new], size), counts[new] + 0.5)
-        yield _chunks(sums.astype(np.float32), 1)
+        for i, part in enumerate(np.array_split(sums, CHUNKS)):
+            yield _chunk(i, part.astype(np.float32).tobytes(), 1)
 
     return run
 
 
-def untrained_model(words: DataFrame, counts: Counts) -> tuple[Model, np.ndarray]:
-    """The model that follows the counts alone, sized by the distinct words, and its leaf counts."""
+def untrained_model(words: DataFrame, counts: Counts) -> SentModel:
+    """The model that follows the counts alone, sized by the distinct words."""
     distinct = min(max(int(counts.words.sum()), CLASSES), MOST_WORDS)
     wanted = 2 * distinct / END
     levels = max(1, math.ceil(math.log(wanted, MOST_BRANCHES)))
     branches = max(2, math.ceil(wanted ** (1 / levels)))
-    leaves, _ = _summed(words.select("kinds", "counts", "firsts"), _leaf_counts(branches**levels), np.float32)
-    leaves = np.zeros(CLASSES * branches**levels, np.float32) if leaves is None else leaves
-    log_counts, below = [], leaves
-    for _ in range(levels):
-        below = below.reshape(-1, branches)
-        log_counts.append(np.where(below > 0, np.log(np.maximum(below, 0.5)), EMPTY).astype(np.float32))
-        below = below.sum(axis=1)
-    log_counts.append(np.log((counts.tokens + 0.5) / (counts.tokens + 0.5).sum()).astype(np.float32)[None])
-    class_weights = np.zeros((max(6144, distinct // 16), CLASSES), np.float32)
-    word_weights = np.zeros((max(8192, distinct // 3), branches), np.float32)
-    return Model(log_counts[::-1], class_weights, word_weights), leaves
-
-
-def train(texts: DataFrame, model: Model) -> Model:
+    packs = words.select("kinds", "counts", "firsts")
+    leaves = _summed(packs, _leaf_counts(branches**levels), np.float32, lambda chunk, total, seen: total)
+    return SentModel(counts, levels, branches, max(6144, distinct // 16), max(8192, distinct // 3), leaves)
+
+
+def _averaged(weights: list[Broadcast]):
+    """New weights of a chunk: the earlier ones and the mean change."""
+
+    def finish(chunk: int, total: np.ndarray, seen: int) -> np.ndarray:
+        total /= seen
+        return total + _unpack(weights[chunk].value) if weights else total
+
+    return finish
+
+
+def train(texts: DataFrame, model: SentModel) -> SentModel:
     """The model after all rounds, from (doc_id, text) rows to learn from."""
     for turn in range(ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
-        sent = texts.sparkSession.sparkContext.broadcast(_pack(model))
-        changes, seen = _summed(share, _train(sent), np.float16)
-        sent.destroy()
-        if seen:
-            # The changes become the new weights in place, as these may be large.
-            changes /= seen
-            of_classes, of_words = np.split(changes, [model.class_weights.size])
-            of_classes += model.class_weights.ravel()
-            of_words += model.word_weights.ravel()
-            model = Model(
-                model.log_counts,
-                of_classes.reshape(model.class_weights.shape),
-                of_words.reshape(model.word_weights.shape),
-            )
+        weights = _summed(share, _train(model), np.float16, _averaged(model.weights))
+        if weights:
+            for piece in model.weights:
+                piece.destroy()
+            model = replace(model, weights=weights)
     return model
 
 
@@ -341,9 +387,13 @@ def _number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _score(sent):
+def _score(sent: SentModel):
+    loaded = []  # by the first group of a task, for all its groups
+
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        counts, model, leaves = _unpack(sent.value)
+        if not loaded:
+            loaded.append(sent.load())
+        counts, (model, _, leaves) = sent.counts, loaded[0]
         size = texts["n_words"][0].as_py() if len(texts) else 0
         slots = np.frombuffer(b"".join(words["slots"].to_pylist()), np.int32)
         if len(slots) != size:
@@ -431,15 +481,14 @@ def score_texts(documents: DataFrame, is_held_out) -> DataFrame:
     learned = texts.where(~F.col("held_out"))
     counts.tokens[END] = learned.count()
     counts.words[END] = int(counts.tokens[END] > 0)
-    model, leaves = untrained_model(words, counts)
-    model = train(learned.select("doc_id", "text"), model)
+    model = train(learned.select("doc_id", "text"), untrained_model(words, counts))
     numbers = texts.mapInArrow(
         _number_texts, "part bigint, doc_id bigint, held_out boolean, numbers binary, n_words int"
     )
     scored = (
         numbers.groupBy("part")
         .cogroup(words.select("part", "slots", "kinds", "counts").groupBy("part"))
-        .applyInArrow(_score(spark.sparkContext.broadcast(_pack((counts, model, leaves)))), _SCORES)
+        .applyInArrow(_score(model), _SCORES)
     )
     return scored.withColumn("train_tokens", F.lit(int(counts.tokens.sum())).cast("bigint"))
 

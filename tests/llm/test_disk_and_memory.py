@@ -111,3 +111,29 @@ def test_members_of_bands_are_joined_once(spark):
     placed = near_duplicates._placed(candidates, labels, candidates.select("id"))
     assert sorted(r["id"] for r in placed.collect()) == [1, 2]
     assert placed._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_a_model_passes_the_driver_in_pieces(spark):
+    size = 1 << 18
+
+    def task(batches):
+        draw = np.random.Generator(np.random.PCG64(1))
+        for i in range(language_model.CHUNKS if sum(b.num_rows for b in batches) else 0):
+            yield language_model._chunk(i, draw.random(size, np.float32).tobytes(), 1)
+
+    tracemalloc.start()
+    pieces = language_model._summed(spark.range(1), task, np.float32, lambda chunk, total, seen: total)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(pieces) == language_model.CHUNKS
+    assert peak < len(pieces) * size * 4
+    expected = np.random.Generator(np.random.PCG64(1)).random(size, np.float32)
+    assert np.array_equal(language_model._unpack(pieces[0].value), expected)
+
+
+def test_equal_rows_move_by_their_sum():
+    weights, slope = np.zeros((5, 2), np.float32), np.arange(8, dtype=np.float32).reshape(4, 2)
+    language_model._step(weights, np.array([3, 1, 3, 4]), slope)
+    expected = np.zeros((5, 2))
+    expected[1], expected[3], expected[4] = slope[1] / 5, (slope[0] + slope[2]) / 6, slope[3] / 5
+    assert np.allclose(weights, -language_model.RATE * expected)
