@@ -137,3 +137,30 @@ def test_equal_rows_move_by_their_sum():
     expected = np.zeros((5, 2))
     expected[1], expected[3], expected[4] = slope[1] / 5, (slope[0] + slope[2]) / 6, slope[3] / 5
     assert np.allclose(weights, -language_model.RATE * expected)
+
+
+def test_rows_that_occur_once_move_without_sorting(monkeypatch):
+    sorted_sizes = []
+    argsort = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda values, *a, **k: sorted_sizes.append(len(values)) or argsort(values, *a, **k))
+    weights, slope = np.zeros((9, 2), np.float32), np.ones((6, 2), np.float32)
+    language_model._step(weights, np.array([8, 1, 3, 4, 1, 0]), slope)
+    assert sum(sorted_sizes) <= 1
+    moved = np.array([1, 2 * 5 / 6, 0, 1, 1, 0, 0, 0, 1]) / 5
+    assert np.allclose(weights, -language_model.RATE * moved[:, None])
+
+
+def test_chances_of_words_follow_the_softmax_of_each_choice():
+    draw = np.random.Generator(np.random.PCG64(1))
+    classes, branches = language_model.CLASSES, 3
+    shares = [draw.random((n, width), np.float32) for n, width in ((1, classes), (classes, branches), (classes * branches, branches))]
+    weights = [draw.normal(size=(50, width)).astype(np.float32) for width in (classes, branches)]
+    tokens, features = language_model._context(draw.integers(0, 2**63, 40).astype(np.uint64), np.array([0, 15, 40]))
+    is_seen = np.arange(len(tokens)) % 4 > 0
+    expected = np.zeros(len(tokens))
+    for level, (which, table, rows, share, branch) in enumerate(language_model.Model(shares, *weights).steps(tokens, features)):
+        odds = share * np.exp(table[rows].sum(axis=0))
+        chance = np.log(odds[np.arange(len(which)), branch] / odds.sum(axis=1))
+        expected[which] += np.where(is_seen[which] | (level == 0), chance, 0)
+    found = language_model._log_chances(language_model.Model(shares, *map(np.exp, weights)), tokens, features, is_seen)
+    assert np.allclose(found, expected, atol=1e-4)
