@@ -55,8 +55,8 @@ CHUNKS = 16
 MOST_WORDS = 1 << 22
 #: Branches of a tree node at most.
 MOST_BRANCHES = 20
-#: Log count of a branch without words.
-EMPTY = -1e4
+#: Sums of weights count up to this size, far beyond what training reaches, so their exponentials stay finite.
+MOST_WEIGHT = 60
 
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -104,67 +104,97 @@ def _context(kinds: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class Model:
-    """Log counts and weights of the softmax over classes and of those in the word trees.
+    """Shares of the counts and weights of the softmax over classes and of those in the word trees.
 
-    ``log_counts`` has one row for each node of a level; the first level is the classes.
+    ``shares`` has one row for each node of a level; the first level is the classes.
     """
 
-    log_counts: list[np.ndarray]
+    shares: list[np.ndarray]
     class_weights: np.ndarray
     word_weights: np.ndarray
 
     def steps(self, tokens: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The choices that lead to each token: which tokens make one, weights, their rows, log counts, branch."""
+        """The choices that lead to each token: which tokens make one, weights, their rows, shares, branch."""
         classes = _classes(tokens)
-        rows = (features >> np.uint64(20)) % np.uint64(len(self.class_weights))
-        yield np.arange(len(tokens)), self.class_weights, rows.astype(np.int64), self.log_counts[0], classes
+        rows = _remainders(features >> np.uint64(20), len(self.class_weights))
+        yield np.arange(len(tokens)), self.class_weights, rows, self.shares[0], classes
         words = np.flatnonzero(classes != END)
         features, node = features[:, words], classes[words]
-        branches, levels = self.word_weights.shape[1], len(self.log_counts) - 1
+        branches, levels = self.word_weights.shape[1], len(self.shares) - 1
         leaf = _leaves(tokens[words], branches**levels)
         for level in range(1, levels + 1):
             branch = leaf // branches ** (levels - level) % branches
-            rows = mix(features + (node * MOST_BRANCHES + level).astype(np.uint64)) % np.uint64(len(self.word_weights))
-            log_counts = self.log_counts[level].take(node, axis=0)
-            yield words, self.word_weights, rows.astype(np.int64), log_counts, branch
+            rows = _remainders(mix(features + (node * MOST_BRANCHES + level).view(np.uint64)), len(self.word_weights))
+            yield words, self.word_weights, rows, self.shares[level].take(node, axis=0), branch
             node = node * branches + branch
 
 
+def _remainders(values: np.ndarray, size: int) -> np.ndarray:
+    """Remainders of unsigned numbers; numpy divides by one number much faster than it takes remainders."""
+    parts = values // np.uint64(size)
+    parts *= np.uint64(size)
+    return np.subtract(values, parts, out=parts).view(np.int64)
+
+
 def _leaves(kinds: np.ndarray, size: int) -> np.ndarray:
     """Leaf of each word in the tree of its class."""
-    return ((kinds >> np.uint64(8)) % np.uint64(size)).astype(np.int64)
-
-
-def _log_odds(weights: np.ndarray, rows: np.ndarray, log_counts: np.ndarray) -> np.ndarray:
-    """Log probabilities of all branches for some tokens."""
-    scores = weights.take(rows[0], axis=0)
-    scores += weights.take(rows[1], axis=0)
-    scores += weights.take(rows[2], axis=0)
-    scores += log_counts
-    scores -= reduce(np.maximum, scores.T)[:, None]
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
-
-
-def _step(weights: np.ndarray, row: np.ndarray, slope: np.ndarray) -> None:
-    """Move the weights of one feature of some tokens against the slope; equal rows move once, by their sum."""
-    order = np.argsort(row)
-    placed = row.take(order)
-    opens = np.flatnonzero(np.append(True, placed[1:] != placed[:-1]))
-    count = np.diff(opens, append=len(row))
-    change = slope.take(order.take(opens), axis=0)
-    # Most rows occur once; only the others need a sum.
-    several = count > 1
-    if several.any():
-        sizes = count[several]
-        together = slope.take(order[np.repeat(several, count)], axis=0)
-        change[several] = np.add.reduceat(together, np.cumsum(sizes) - sizes, axis=0)
-    change *= np.float32(RATE)
-    change /= (count + 4).astype(np.float32)[:, None]
-    at = placed.take(opens)
-    moved = weights.take(at, axis=0)
-    moved -= change
-    weights[at] = moved
+    return _remainders(kinds >> np.uint64(8), size)
+
+
+def _odds(weights: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of all branches for some tokens, and their sums, from the weights of each token's three features."""
+    odds = weights[0] + weights[1]
+    odds += weights[2]
+    np.clip(odds, -MOST_WEIGHT, MOST_WEIGHT, out=odds)
+    np.exp(odds, out=odds)
+    odds *= shares
+    return odds, odds @ np.ones(odds.shape[1], np.float32)
+
+
+def _places(odds: np.ndarray, branch: np.ndarray) -> np.ndarray:
+    """Where each token's branch lies in the flat array of all odds."""
+    return np.arange(0, odds.size, odds.shape[1]) + branch
+
+
+def _step(weights: np.ndarray, rows: np.ndarray, slope: np.ndarray, moved: np.ndarray | None = None) -> None:
+    """Move the weights of some tokens' features against the slope; a feature's equal rows move once, by their sum.
+
+    ``rows`` has a line for each feature, or is the only one.  ``moved`` may bring the weights of these rows; it is
+    used up.
+    """
+    row, tokens = rows.reshape(-1), len(slope)
+    if moved is None:
+        moved = weights.take(row, axis=0)
+    moved.reshape(-1, *slope.shape)[:] -= slope * np.float32(RATE / 5)
+    places = np.arange(len(row), dtype=np.min_scalar_type(len(row)))
+    last = np.empty(len(weights), places.dtype)
+    last.put(row, places)
+    leader = last.take(row)
+    others = np.flatnonzero(leader != places)
+    if len(others):
+        # Most rows occur once.  Of equal ones the last is written last, so only that one needs the sum.
+        leaders = leader.take(others)
+        order = np.argsort(leaders, kind="stable")
+        leaders = leaders.take(order)
+        opens = np.flatnonzero(np.append(True, leaders[1:] != leaders[:-1]))
+        leads = leaders.take(opens).astype(np.int64)
+        groups = np.arange(len(opens))
+        ends = np.append(opens[1:], len(others)) + groups
+        equal = np.empty(len(others) + len(leads), np.int64)
+        equal[np.arange(len(others)) + np.repeat(groups, np.diff(opens, append=len(others)))] = others.take(order)
+        equal[ends] = leads
+        opens += groups
+        # Each feature moves a row by its own mean, also where two features share the row.
+        feature = equal // tokens
+        cuts = np.append(True, feature[1:] != feature[:-1])
+        cuts[opens] = True
+        sizes = np.diff(np.flatnonzero(cuts), append=len(equal))
+        change = slope.take(equal - feature * tokens, axis=0)
+        change *= np.repeat((RATE / (sizes + 4)).astype(np.float32), sizes)[:, None]
+        moved[leads] = weights.take(row.take(leads), axis=0) - np.add.reduceat(change, opens, axis=0)
+    # Whole rows as single items are written faster.
+    item = np.dtype((np.void, weights.itemsize * weights.shape[1]))
+    weights.view(item).reshape(-1).put(row, moved.view(item))
 
 
 def _pack(value: object) -> bytes:
@@ -180,6 +210,11 @@ def _unpack(packed: bytes) -> object:
         return pickle.load(io.BufferedReader(stream))
 
 
+def _free_unused() -> None:
+    """Give back what Arrow keeps from earlier tasks, as Python workers stay alive between stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def _joined(pieces: list[Broadcast], size: int) -> np.ndarray:
     """The numbers that the pieces hold; zeros without any."""
     values, at = np.zeros(size, np.float32), 0
@@ -204,21 +239,20 @@ class SentModel:
 
     def load(self) -> tuple[Model, np.ndarray, np.ndarray]:
         """The model, all its weights in one array that it shares, and its leaf counts."""
+        _free_unused()
         leaves = _joined(self.leaves, CLASSES * self.branches**self.levels)
-        log_counts, below = [], leaves
+        shares, below = [], leaves
         for _ in range(self.levels):
             below = below.reshape(-1, self.branches)
-            logs = np.maximum(below, np.float32(0.5))
-            np.log(logs, out=logs)
-            logs[below <= 0] = EMPTY
-            log_counts.append(logs)
-            below = below.sum(axis=1)
+            total = below.sum(axis=1)
+            shares.append(below / np.maximum(total, np.float32(0.5))[:, None])
+            below = total
         tokens = self.counts.tokens + 0.5
-        log_counts.append(np.log(tokens / tokens.sum()).astype(np.float32)[None])
+        shares.append((tokens / tokens.sum()).astype(np.float32)[None])
         cut = self.class_rows * CLASSES
         weights = _joined(self.weights, cut + self.word_rows * self.branches)
         of_classes, of_words = weights[:cut].reshape(-1, CLASSES), weights[cut:].reshape(-1, self.branches)
-        return Model(log_counts[::-1], of_classes, of_words), weights, leaves
+        return Model(shares[::-1], of_classes, of_words), weights, leaves
 
 
 def _train(sent: SentModel):
@@ -233,14 +267,14 @@ def _train(sent: SentModel):
                 tokens, features = _context(*_block_kinds(block))
                 for at in range(0, len(tokens), STEP_WORDS):
                     part = slice(at, at + STEP_WORDS)
-                    for _, table, rows, log_counts, wanted in model.steps(tokens[part], features[:, part]):
+                    for _, table, rows, shares, wanted in model.steps(tokens[part], features[:, part]):
                         if not len(wanted):
                             continue
-                        slope = _log_odds(table, rows, log_counts)
-                        np.exp(slope, out=slope)
-                        slope[np.arange(len(wanted)), wanted] -= 1.0
-                        for row in rows:
-                            _step(table, row, slope)
+                        found = table.take(rows.reshape(-1), axis=0)
+                        slope, total = _odds(found.reshape(len(rows), len(wanted), -1), shares)
+                        slope /= total[:, None]
+                        slope.reshape(-1)[_places(slope, wanted)] -= 1.0
+                        _step(table, rows, slope, found)
                 seen += len(tokens)
         if seen:
             for i, new in enumerate(np.array_split(weights, CHUNKS)):
@@ -378,6 +412,7 @@ def _pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _free_unused()
     for group in word_groups(batches, fold_case=True):
         for rows, packed in group.packed_texts():
             sizes = np.full(len(packed), len(group.names), np.int32)
@@ -387,12 +422,35 @@ def _number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _log_chances(model: Model, tokens: np.ndarray, features: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
+    """Log probabilities of each token's class and, if it was seen, its leaf.
+
+    The weights of this model are exponentials already, so that none are taken for each token.
+    """
+    chances = []
+    for which, factors, rows, odds, branch in model.steps(tokens, features):
+        for row in rows:
+            found = factors.take(row, axis=0)
+            found *= odds
+            odds = found
+        with np.errstate(invalid="ignore"):  # unseen words may lead to branches without counts
+            chances.append(odds.take(_places(odds, branch)) / (odds @ np.ones(odds.shape[1], np.float32)))
+    logs = np.log(chances[0], dtype=np.float64)
+    inside = reduce(np.multiply, chances[1:], np.ones(len(which)))
+    inside[~is_seen[which]] = 1.0
+    logs[which] += np.log(inside)
+    return logs
+
+
 def _score(sent: SentModel):
     loaded = []  # by the first group of a task, for all its groups
 
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
         if not loaded:
             loaded.append(sent.load())
+            weights = loaded[0][1]
+            np.clip(weights, -MOST_WEIGHT / 3, MOST_WEIGHT / 3, out=weights)
+            np.exp(weights, out=weights)
         counts, (model, _, leaves) = sent.counts, loaded[0]
         size = texts["n_words"][0].as_py() if len(texts) else 0
         slots = np.frombuffer(b"".join(words["slots"].to_pylist()), np.int32)
@@ -429,9 +487,7 @@ def _score(sent: SentModel):
             log_odds = np.zeros(len(tokens))
             for a in range(0, len(tokens), STEP_WORDS):
                 part = slice(a, a + STEP_WORDS)
-                for level, (which, weights, rows, log_counts, wanted) in enumerate(model.steps(tokens[part], features[:, part])):
-                    odds = _log_odds(weights, rows, log_counts)[np.arange(len(wanted)), wanted]
-                    log_odds[a + which] += odds if level == 0 else np.where(is_seen[a + which], odds, 0.0)
+                log_odds[part] = _log_chances(model, tokens[part], features[:, part], is_seen[part])
             token_text = np.repeat(np.arange(to - at), sizes[at:to] + 1)
             scores[at:to] = (
                 np.bincount(token_text, weights=log_odds, minlength=to - at) / np.log(10)

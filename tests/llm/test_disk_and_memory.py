@@ -150,6 +150,15 @@ def test_rows_that_occur_once_move_without_sorting(monkeypatch):
     assert np.allclose(weights, -language_model.RATE * moved[:, None])
 
 
+def test_all_features_of_a_choice_move_together():
+    weights, slope = np.zeros((9, 2), np.float32), np.array([[1, 2], [3, 4]], np.float32)
+    language_model._step(weights, np.array([[1, 1], [2, 3], [4, 2]]), slope)
+    expected = np.zeros((9, 2))
+    expected[1], expected[2] = (slope[0] + slope[1]) / 6, (slope[0] + slope[1]) / 5
+    expected[3], expected[4] = slope[1] / 5, slope[0] / 5
+    assert np.allclose(weights, -language_model.RATE * expected)
+
+
 def test_chances_of_words_follow_the_softmax_of_each_choice():
     draw = np.random.Generator(np.random.PCG64(1))
     classes, branches = language_model.CLASSES, 3
