retrieval_eval: cut documents into words once

Symptom: The evaluation read the documents five times, cut their texts into words in three of these scans, and ran out of disk on 0.51 GB.
Evidence: On 0.10 GB two scans spent 34 CPU seconds each on words alone, one of them shuffled 200 MB of words, and the join of questions and chunks lower-cased a chunk's text again for every question it met.
Fix: Words that passages share with documents are kept on disk until the candidates are known, the index for passages of one or two words is only built if there are such passages, and texts are lower-cased before the join.
Effect: at 1 GB of input CPU 1914 -> 896 s, shuffle 5.19 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.23 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 9462 -> 5039 s, shuffle 30.63 -> 18.58 GB, spill 2.26 -> 1.81 GB, read 29.40 -> 19.63 GB, longest task 54 -> 53 s, peak JVM execution memory of a task 1342 -> 1409 MB; with hot keys, at 1 GB of input CPU 587 -> 469 s, shuffle 1.25 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.61 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -15,11 +15,12 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import strip
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import checkpointed, ensure_checkpoint_dir
 from shoplens.sources.store import Store
 
 HEADING = r"^#{1,3}\s+"
@@ -98,10 +99,11 @@ def rank_chunks(chunks: DataFrame, questions: DataFrame, k: int = TOP_K) -> Data
     overlap = hits.groupBy("item_id", "n_q", "chunk_id").agg(
         F.sum("in_c").alias("n_c"), F.sum("in_t").alias("n_t")
     ).where(F.col("n_c") > 0)
-    detail = overlap.join(chunks.select("chunk_id", "source", "title", "content"), "chunk_id").join(
-        q.select("item_id", "question"), "item_id"
+    # Texts are lower-cased before the join: a chunk meets many questions there.
+    detail = overlap.join(chunks.select("chunk_id", "source", "title", F.lower("content").alias("folded")), "chunk_id").join(
+        q.select("item_id", F.lower("question").alias("asked")), "item_id"
     )
-    bonus = F.when(F.lower(F.col("content")).contains(F.lower(F.col("question"))), F.lit(0.2)).otherwise(F.lit(0.0))
+    bonus = F.when(F.col("folded").contains(F.col("asked")), F.lit(0.2)).otherwise(F.lit(0.0))
     scored = detail.select(
         "item_id", "chunk_id", "source", "title",
         (F.lit(0.7) * (F.col("n_c") / F.col("n_q")) + F.lit(0.3) * (F.col("n_t") / F.col("n_q")) + bonus).alias("score"),
@@ -147,15 +149,21 @@ def passages_in_documents(documents: DataFrame, passages: DataFrame) -> DataFram
     d = documents.select(F.col("doc_id").cast("string").alias("source"), F.lower("text").alias("d_text"))
     doc_words = d.select("source", F.explode(F.array_distinct(F.regexp_extract_all("d_text", F.lit(WORD), 0))).alias("word"))
     anchors_all = inner.select("item_id", F.explode(F.array_distinct("inner")).alias("word"))
-    df = doc_words.join(anchors_all.select("word").distinct(), "word", "left_semi").groupBy("word").agg(
-        F.count(F.lit(1)).alias("df")
-    )
+    # The words that documents share with passages give both the count of documents per word and
+    # the candidates.  They are kept on disk meanwhile, so the texts are cut into words once.
+    ensure_checkpoint_dir(documents.sparkSession)
+    held = doc_words.join(anchors_all.select("word").distinct(), "word", "left_semi").persist(StorageLevel.DISK_ONLY)
+    df = held.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     # The rarest inner word of each passage; a passage absent from every document may have
     # an inner word no document holds (df 0), and then it has no candidates at all.
     scored = anchors_all.join(df, "word", "left").select("item_id", "word", F.coalesce("df", F.lit(0)).alias("df"))
-    anchor = scored.groupBy("item_id").agg(F.min(F.struct("df", "word"))["word"].alias("word"))
+    anchor = scored.groupBy("item_id").agg(F.min(F.struct("df", "word"))["word"].alias("word")).persist(StorageLevel.DISK_ONLY)
+    anchor.count()  # once it is kept, the planner knows its size when it joins it
+    anchored = checkpointed(held.join(anchor, "word").select("item_id", "source"))
+    anchor.unpersist()
+    held.unpersist()
     short = p.where(F.size("words").between(1, 2))
-    candidates = doc_words.join(anchor, "word").select("item_id", "source").unionByName(_holding_part(doc_words, short))
+    candidates = anchored.unionByName(_holding_part(doc_words, short))
     verified = candidates.join(p.select("item_id", "p_text"), "item_id").join(d, "source").where(
         F.col("d_text").contains(F.col("p_text"))
     ).select("item_id", "source")
@@ -169,8 +177,11 @@ def _holding_part(doc_words: DataFrame, short: DataFrame) -> DataFrame:
     """(item_id, source) of documents with a word that contains the longest word of the passage.
 
     A passage of one or two words may begin and end inside words of a document.  Pieces of up to
-    three characters lead from the passage's word to the distinct words of the corpus.
+    three characters lead from the passage's word to the distinct words of the corpus.  Without
+    such passages the documents are not read for them.
     """
+    if short.isEmpty():
+        return short.select("item_id", F.lit("").alias("source")).limit(0)
     longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
     asked = short.select("item_id", longest.alias("part")).withColumn("piece", F.substring("part", 1, 3))
     places = F.sequence(F.lit(1), F.length("word"))

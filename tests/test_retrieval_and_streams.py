@@ -40,6 +40,21 @@ def test_short_passages_are_still_found(spark):
     assert found == [(10, "1"), (11, "2")]
 
 
+def test_documents_are_cut_into_words_once(spark):
+    # Made-up texts: a passage given twice, one without text, one that only shares its rare word.
+    docs = spark.createDataFrame(
+        [(1, "So the Quick fox ran home."), (2, "the quick fox"), (2, "the quick fox"), (3, None)], "doc_id bigint, text string"
+    )
+    passages = spark.createDataFrame(
+        [(10, "the quick fox"), (10, "the quick fox"), (11, None), (12, "a quick end"), (13, "no such words")],
+        "item_id bigint, text string",
+    )
+    found = retrieval.passages_in_documents(docs, passages)
+    assert sorted(tuple(r) for r in found.collect()) == [(10, "1"), (10, "2")]
+    # The candidates are known by now; what is left only looks passages up in texts.
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stream_jobs_equal_batch_jobs(spark, small_store):
     st = Store(spark, small_store)
 
