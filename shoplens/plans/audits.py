orphan_audit: look parents up by distinct keys, not whole rows

Symptom: The audit shuffled 3.5 times its input.
Evidence: On 0.11 GB, visits were shuffled as whole rows (70 MB) to collapse copies, though only their ids are looked up. Orders were shuffled whole a second time for the same reason (21 MB).
Fix: Each parent table is reduced to distinct keys before the tables are united. The planner then sees that copies of rows don't matter there, and leaves out collapsing them.
Effect: at 1 GB of input CPU 962 -> 739 s, shuffle 4.25 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.82 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4189 -> 3339 s, shuffle 26.12 -> 20.63 GB, spill 0.63 -> 1.16 GB, read 7.28 -> 4.90 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 840 -> 840 MB; with hot keys, at 1 GB of input CPU 878 -> 798 s, shuffle 4.16 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.82 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -112,8 +112,9 @@ def dataset_identity_backfill(spark: SparkSession, root: str) -> DataFrame:
 def compute_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows checked and rows without a parent, per relation.
 
-    Each table is read once, whatever the number of its references.  Equal references are
-    counted before the join, so a hot value is one row there.
+    A table is read once for all of its references.  Equal references are counted before the
+    join, so a hot value is one row there.  Parents are reduced to distinct keys one by one:
+    copies of whole rows don't matter there, and so the planner leaves out collapsing them.
     """
     known = [r for r in RELATIONS if r[0] in tables and r[2] in tables]
     references, parents = [], []
@@ -124,11 +125,12 @@ def compute_orphans(tables: dict[str, DataFrame]) -> DataFrame:
         ]
         references.append(tables[child].select(F.inline(F.array(*own))))
     for parent, pcol in dict.fromkeys(r[2:] for r in known):
-        parents.append(tables[parent].select(F.lit(parent).alias("parent"), F.col(pcol).alias("v")))
+        keys = tables[parent].select(F.col(pcol).alias("v")).distinct()
+        parents.append(keys.select(F.lit(parent).alias("parent"), "v"))
     values = reduce(DataFrame.unionByName, references).where("v is not null").groupBy("relation", "parent", "v").agg(
         F.count(F.lit(1)).alias("n")
     )
-    found = reduce(DataFrame.unionByName, parents).distinct().withColumn("hit", F.lit(True))
+    found = reduce(DataFrame.unionByName, parents).withColumn("hit", F.lit(True))
     counts = values.join(found, ["parent", "v"], "left").groupBy("relation").agg(
         F.sum(F.when(F.col("hit").isNull(), F.col("n"))).alias("missing_parent"), F.sum("n").alias("checked_rows")
     )

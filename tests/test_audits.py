@@ -7,9 +7,10 @@ import re
 import numpy as np
 import pandas as pd
 
+from frames import table_frame
 from shoplens.contracts import BUSINESS_KEYS
 from shoplens.plans import audits, compare
-from shoplens.sources.store import Store
+from shoplens.sources.store import Store, collapse_copies
 
 UUID = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
 
@@ -50,6 +51,21 @@ def test_approximate_fences_are_within_one_percent_of_rank(spark, small_store):
         assert f["threshold"] == f["q3"] + 3 * (f["q3"] - f["q1"])
 
 
+def test_orphans_compare_keys_of_parents_only(spark):
+    # Made-up members and orders: a member and an order delivered twice, two rows without a member.
+    members = [{"user_id": "a", "user_name": "x"}, {"user_id": "a", "user_name": "y"}, {"user_id": None}]
+    orders = [{"order_id": "1", "user_id": "a"}, {"order_id": "1", "user_id": "a", "import_batch_id": 2},
+              {"order_id": "2", "user_id": "A"}, {"order_id": "3", "user_id": None}, {"order_id": "4", "user_id": "a"}]
+    tables = {"user_info": members, "order_info": orders, "payment_info": [{"order_id": "1"}, {"order_id": "9"}], "refund_info": []}
+    found = audits.compute_orphans({t: collapse_copies(table_frame(spark, t, rows)) for t, rows in tables.items()})
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("order_info.user_id", 1, 3), ("payment_info.order_id", 1, 2), ("refund_info.order_id", 0, 0)
+    ]
+    # Members are not compared as whole rows.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "user_name" in line]
+
+
 def test_column_profile_counts_cells(spark, small_store):
     profile = {(r["table_name"], r["column_name"]): r for r in audits.column_profile(spark, small_store).collect()}
     orders = pd.read_parquet(f"{small_store}/order_info.parquet")
